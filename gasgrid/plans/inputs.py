@@ -25,3 +25,16 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
+
+
+class StoreTables:
+    """The same readers over a table store, so jobs see their own earlier writes."""
+
+    def __init__(self, store):
+        self.store = store
+        self.spark = store.spark
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        return self.store.read(name)

@@ -92,17 +92,23 @@ class TableStore:
         writer.parquet(path)
         return path
 
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Append rows as one commit; returns the number of rows written."""
-        path = self._write(name, df, "append", partition_by)
-        return self.spark.read.parquet(path).count()
-
-    def append_new(self, name: str, batch: DataFrame, keys: list[str]) -> int:
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Append rows as one commit; returns the commit folder."""
+        return self._write(name, df, "append", partition_by)
+
+    def committed(self, name: str, path: str) -> DataFrame:
+        """The rows of one commit."""
+        reader = self.spark.read
+        if name in self.schemas:
+            reader = reader.schema(self.schemas[name])
+        return reader.parquet(path)
+
+    def append_new(self, name: str, batch: DataFrame, keys: list[str]) -> str:
         """Insert-if-absent on ``keys``: rows whose key is already stored are skipped."""
-        current = self.read(name).select(*keys)
+        current = self.read(name).select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
         cond = None
         for k in keys:
-            c = batch[k].eqNullSafe(current[k])
+            c = F.col(k).eqNullSafe(F.col(f"_stored_{k}"))
             cond = c if cond is None else cond & c
         fresh = batch.join(current, cond, "left_anti")
         return self.append(name, fresh)
