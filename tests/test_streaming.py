@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gasgrid.operators import accuracy, bias, grid
@@ -19,8 +20,7 @@ from tests.oracle import _norm
 def _land(df, order_col, n, folder, start=0):
     """Write ``df`` as ``n`` files in ``order_col`` order, with increasing modification times."""
     os.makedirs(folder, exist_ok=True)
-    chunked = df.withColumn("_chunk", F.ntile(n).over(__import__("pyspark.sql", fromlist=["Window"])
-                                                      .Window.orderBy(order_col)))
+    chunked = df.withColumn("_chunk", F.ntile(n).over(Window.orderBy(order_col)))
     scratch = tempfile.mkdtemp(prefix="chunks-", dir="/tmp")
     for i in range(1, n + 1):
         out = f"{scratch}/{i}"
