@@ -30,12 +30,14 @@ def percentile_regime(pct: Column, low: float = 35.0, high: float = 65.0) -> Col
             .otherwise(F.lit("Balanced")))
 
 
-def array_pop_std(arr: Column) -> Column:
-    """Population deviation of a non-empty double array."""
-    n = F.size(arr).cast("double")
-    mean = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x) / n
+def array_mean(arr: Column) -> Column:
+    return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x) / F.size(arr).cast("double")
+
+
+def array_pop_std(arr: Column, mean: Column) -> Column:
+    """Population deviation of a non-empty double array around its precomputed mean column."""
     ss = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-    return F.sqrt(ss / n)
+    return F.sqrt(ss / F.size(arr).cast("double"))
 
 
 def leading_count(arr: Column, pred) -> Column:

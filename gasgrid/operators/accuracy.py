@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gasgrid.functions.stats import array_pop_std, leading_count
+from gasgrid.functions.stats import array_mean, array_pop_std, leading_count
 from gasgrid.sources.tables import as_date_col
 
 LEADS = list(range(1, 15))
@@ -123,9 +123,10 @@ def drift_monitor(residuals: DataFrame, history: int = 30, min_history: int = 5,
     w = (Window.partitionBy("model_name", "region", "lead_days").orderBy("check_date")
          .rowsBetween(-history, -1))
     h = F.reverse(F.collect_list(F.col("residual").cast("double")).over(w))
-    with_h = residuals.withColumn("_h", h)
+    # The mean is a column of its own, so the deviation fold reads it once per row.
+    with_h = residuals.withColumn("_h", h).withColumn("_mean", array_mean(F.col("_h")))
     enough = F.size("_h") >= min_history
-    sd = array_pop_std(F.col("_h"))
+    sd = array_pop_std(F.col("_h"), F.col("_mean"))
     sigma = F.when(enough, F.when(sd == 0, F.lit(1e-6)).otherwise(sd))
     with_s = with_h.withColumn("sigma", sigma)
     z = F.abs(F.col("residual")) / F.col("sigma")

@@ -45,23 +45,44 @@ def forecast_errors(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
                     (F.col("pop_weighted_cdd") - F.col("actual_cdd")).alias("cdd_error")))
 
 
+def _scaled(errors: DataFrame, col: str) -> tuple[Column, float]:
+    """A summable form of an error column and the factor that undoes it.
+
+    Decimal errors (3 decimals at rest) are summed as exact scaled longs, which
+    the window frames add far faster than wide decimals; other types as doubles.
+    """
+    dtype = dict(errors.dtypes)[col]
+    if dtype.startswith("decimal"):
+        scale = int(dtype.rstrip(")").split(",")[1])
+        return (F.col(col) * F.lit(10 ** scale)).cast("bigint"), float(10 ** scale)
+    return F.col(col).cast("double"), 1.0
+
+
+def error_scale(errors: DataFrame) -> tuple[float, float]:
+    """Factors that undo the scaling of the HDD and CDD error sums."""
+    return _scaled(errors, "hdd_error")[1], _scaled(errors, "cdd_error")[1]
+
+
 def daily_error_sums(errors: DataFrame) -> DataFrame:
-    """Error sums and counts per model, region, lead and valid day."""
+    """Error sums and counts per model, region, lead and valid day; see ``error_scale``."""
+    h, c = _scaled(errors, "hdd_error")[0], _scaled(errors, "cdd_error")[0]
     return (errors.groupBy(*SERIES_KEYS, "valid_date")
             .agg(F.count(F.lit(1)).alias("_n"),
-                 F.sum("hdd_error").alias("_sh"), F.count("hdd_error").alias("_ch"),
-                 F.sum("cdd_error").alias("_sc"), F.count("cdd_error").alias("_cc")))
+                 F.sum(h).alias("_sh"), F.count("hdd_error").alias("_ch"),
+                 F.sum(c).alias("_sc"), F.count("cdd_error").alias("_cc")))
 
 
 def attach_rolling_bias(probes: DataFrame, daily: DataFrame, windows: dict[str, int] | None = None,
-                        actuals_lag_days: int = 0, day_col: str = "forecast_date") -> DataFrame:
+                        actuals_lag_days: int = 0, day_col: str = "forecast_date", *,
+                        scale: tuple[float, float]) -> DataFrame:
     """Add ``bias_hdd{suffix}``, ``bias_cdd{suffix}`` and ``n_errors{suffix}`` to each probe.
 
     ``windows`` maps a column suffix to a window length in days; the frame is
     [day - window, day - actuals_lag_days] on valid dates. No errors gives a
-    bias of 0 and a count of 0.
+    bias of 0 and a count of 0. ``scale`` comes from ``error_scale`` of the errors.
     """
     windows = windows or {"": 30}
+    fh, fc = scale
     err = daily.select(*SERIES_KEYS, F.col("valid_date").alias("_day"),
                        "_n", "_sh", "_ch", "_sc", "_cc", F.lit(False).alias("_probe"))
     prb = probes.withColumn("_day", F.col(day_col)).withColumn("_probe", F.lit(True))
@@ -73,8 +94,8 @@ def attach_rolling_bias(probes: DataFrame, daily: DataFrame, windows: dict[str,
         sh, ch = F.sum("_sh").over(w), F.sum("_ch").over(w)
         sc, cc = F.sum("_sc").over(w), F.sum("_cc").over(w)
         cols += [
-            F.coalesce(sh.cast("double") / F.when(ch > 0, ch), F.lit(0.0)).alias(f"bias_hdd{suffix}"),
-            F.coalesce(sc.cast("double") / F.when(cc > 0, cc), F.lit(0.0)).alias(f"bias_cdd{suffix}"),
+            F.coalesce(sh.cast("double") / F.lit(fh) / F.when(ch > 0, ch), F.lit(0.0)).alias(f"bias_hdd{suffix}"),
+            F.coalesce(sc.cast("double") / F.lit(fc) / F.when(cc > 0, cc), F.lit(0.0)).alias(f"bias_cdd{suffix}"),
             F.coalesce(F.sum("_n").over(w), F.lit(0)).cast("bigint").alias(f"n_errors{suffix}"),
         ]
     keep = [c for c in probes.columns]
@@ -85,9 +106,10 @@ def attach_rolling_bias(probes: DataFrame, daily: DataFrame, windows: dict[str,
 def rolling_bias(forecasts: DataFrame, actuals: DataFrame, window_days: int = 30,
                  actuals_lag_days: int = 0) -> DataFrame:
     """Bias per model, region, lead and issue day (every forecast date of the series)."""
-    daily = daily_error_sums(forecast_errors(forecasts, actuals))
+    errors = forecast_errors(forecasts, actuals)
     probes = forecasts.select(*SERIES_KEYS, "forecast_date").distinct()
-    return attach_rolling_bias(probes, daily, {"": window_days}, actuals_lag_days).select(
+    return attach_rolling_bias(probes, daily_error_sums(errors), {"": window_days}, actuals_lag_days,
+                               scale=error_scale(errors)).select(
         "model_name", "region", "lead_days", "forecast_date", "bias_hdd", "bias_cdd", "n_errors")
 
 
@@ -104,8 +126,9 @@ def correct_forecasts(probes: DataFrame, forecasts: DataFrame, actuals: DataFram
     ``probes`` is any subset of forecast rows (for example, one forecast date);
     the bias still sees the whole error history.
     """
-    daily = daily_error_sums(forecast_errors(forecasts, actuals))
-    with_bias = attach_rolling_bias(probes, daily, {"": window_days}, actuals_lag_days)
+    errors = forecast_errors(forecasts, actuals)
+    with_bias = attach_rolling_bias(probes, daily_error_sums(errors), {"": window_days}, actuals_lag_days,
+                                    scale=error_scale(errors))
     return with_bias.select(
         "forecast_date", "init_hour", "valid_date", "lead_days", "model_name", "model_version",
         "region", "seasonal_mask",
@@ -133,7 +156,8 @@ def adaptive_bias_correction(regional: DataFrame, checks: DataFrame, short_windo
     """
     forecasts = forecast_rows(regional)
     actuals = actual_rows(regional)
-    daily = daily_error_sums(forecast_errors(forecasts, actuals))
+    errors = forecast_errors(forecasts, actuals)
+    daily = daily_error_sums(errors)
     # As-of lookup of the governing check: forecasts sort before same-day checks.
     chk = checks.select(*SERIES_KEYS, F.col("check_date").alias("_day"),
                         F.col("alert").alias("_alert"), F.lit(1).alias("_ord"))
@@ -144,7 +168,8 @@ def adaptive_bias_correction(regional: DataFrame, checks: DataFrame, short_windo
                 .withColumn("_last_alert", F.last("_alert", ignorenulls=True).over(w))
                 .filter(F.col("_ord") == 0)
                 .drop("_day", "_ord", "_alert"))
-    with_bias = attach_rolling_bias(governed, daily, {"_s": short_window, "_l": long_window})
+    with_bias = attach_rolling_bias(governed, daily, {"_s": short_window, "_l": long_window},
+                                    scale=error_scale(errors))
     use_short = F.coalesce(F.col("_last_alert"), F.lit(False))
     bias_h = F.when(use_short, F.col("bias_hdd_s")).otherwise(F.col("bias_hdd_l"))
     bias_c = F.when(use_short, F.col("bias_cdd_s")).otherwise(F.col("bias_cdd_l"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasgrid.functions.calendar import MASK_WINTER_MONTHS, in_months
+from gasgrid.session import shared_dir
 from gasgrid.sources.tables import broadcast_if_small
 
 # Forecast box: 24..50 N, -125..-66 E at 0.25 degrees.
@@ -73,9 +74,11 @@ def demand_weight_mask(spark: SparkSession, centres: DataFrame, regions: DataFra
                        sigma: float = 3.0) -> DataFrame:
     """Winter and summer demand weights per cell, each season summing to 1."""
     rows = _centre_weights(centres, regions)
+    shared_dir(spark)
+    # Fixed-size (24,885 cells): computed once and checkpointed, then normalised from the stored copy.
     raw = cell_grid(spark).select("lat_idx", "lon_idx", "latitude", "longitude",
                                   _kernel_sum(rows, "ww", sigma).alias("_rw"),
-                                  _kernel_sum(rows, "ws", sigma).alias("_rs"))
+                                  _kernel_sum(rows, "ws", sigma).alias("_rs")).checkpoint(eager=True)
     tot = raw.agg(F.sum("_rw").alias("w"), F.sum("_rs").alias("s")).first()
     return raw.select("lat_idx", "lon_idx", "latitude", "longitude",
                       (F.col("_rw") / F.lit(tot["w"])).alias("winter_weight"),
@@ -90,10 +93,19 @@ def grid_regions(cells: DataFrame, regions: DataFrame) -> DataFrame:
     return cells.join(boxes, cond, "inner").select("lat_idx", "lon_idx", "latitude", "longitude", "region")
 
 
+MAX_MASK_REGIONS = 64
+
+
 def mask_by_region(mask: DataFrame, regions: DataFrame, names: list[str] = WRITTEN_REGIONS) -> DataFrame:
-    """Mask weights per cell and region, keyed by the stored decimal coordinates."""
-    member = grid_regions(mask.select("lat_idx", "lon_idx", "latitude", "longitude"),
-                          regions.filter(F.col("region").isin(names)))
+    """Mask weights per cell and region, keyed by the stored decimal coordinates.
+
+    At most ``MAX_MASK_REGIONS`` regions are allowed, so the result holds at most
+    24,885 x 64 small rows: a proven bound that lets the rollups broadcast it.
+    """
+    wanted = regions.filter(F.col("region").isin(names))
+    if wanted.limit(MAX_MASK_REGIONS + 1).count() > MAX_MASK_REGIONS:
+        raise ValueError(f"more than {MAX_MASK_REGIONS} weather regions")
+    member = grid_regions(mask.select("lat_idx", "lon_idx", "latitude", "longitude"), wanted)
     return (member.join(mask.select("lat_idx", "lon_idx", "winter_weight", "summer_weight"), ["lat_idx", "lon_idx"])
             .select(F.col("latitude").cast("decimal(6,3)").alias("latitude"),
                     F.col("longitude").cast("decimal(6,3)").alias("longitude"),
@@ -118,7 +130,7 @@ def weighted_rollup(cells: DataFrame, mask_regions: DataFrame, season: Column, k
     sum(w * hdd) / sum(w), with a NULL CDD counted as 0 over the same cells;
     a zero total weight gives 0.
     """
-    m = broadcast_if_small(mask_regions, 2_000_000)
+    m = F.broadcast(mask_regions)
     w = F.when(F.col("seasonal_mask") == "winter", F.col("winter_weight")).otherwise(F.col("summer_weight"))
     joined = (cells.filter(F.col("hdd_raw").isNotNull())
               .withColumn("seasonal_mask", season)
@@ -150,9 +162,10 @@ def full_grid_weighted_degree_days(grid: DataFrame, mask: DataFrame, base: float
     exactly once with a non-NULL temperature. Clamping is per cell, before weighting.
     """
     cells = dedupe_cells(grid.select(*CELL_KEY, "valid_date", "lead_days", "t2m_fahrenheit", "ingest_seq"))
-    m = broadcast_if_small(mask.select(F.col("latitude").cast("decimal(6,3)").alias("latitude"),
-                                       F.col("longitude").cast("decimal(6,3)").alias("longitude"),
-                                       "winter_weight", "summer_weight"), 2_000_000)
+    # One row per cell of the fixed grid: a proven size bound.
+    m = F.broadcast(mask.select(F.col("latitude").cast("decimal(6,3)").alias("latitude"),
+                                F.col("longitude").cast("decimal(6,3)").alias("longitude"),
+                                "winter_weight", "summer_weight"))
     season = run_season(F.col("forecast_init_date"))
     f = F.col("t2m_fahrenheit").cast("double")
     w = F.when(F.col("seasonal_mask") == "winter", F.col("winter_weight")).otherwise(F.col("summer_weight"))

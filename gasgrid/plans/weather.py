@@ -75,8 +75,9 @@ def scorecard_pivot(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT
 def recent_residual(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Mean corrected HDD error over the last week of forecast dates, per check date."""
     f, a = _inputs(spark, data_dir)
-    probes = f.filter(F.col("model_name").isin("AIFS", "EURO_HRES") & F.col("lead_days").isin(1, 3, 7))
-    return accuracy.recent_residual(bias.correct_forecasts(probes, f, a), a, as_of)
+    # The bias is per model, region and lead, so errors of other series are never needed.
+    checked = f.filter(F.col("model_name").isin("AIFS", "EURO_HRES") & F.col("lead_days").isin(1, 3, 7))
+    return accuracy.recent_residual(bias.correct_forecasts(checked, checked, a), a, as_of)
 
 
 def drift_monitor(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

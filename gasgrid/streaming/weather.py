@@ -86,8 +86,9 @@ def stream_rolling_bias(spark: SparkSession, source: str, landing: str, sink_pat
             F.col("valid_date"), F.date_add(F.col("valid_date"), window_days))).alias("forecast_date")).distinct()
         hit = probes.join(new_obs, ["region", "forecast_date"], "left_semi")
         affected = own.unionByName(hit).distinct()
-        daily = bias.daily_error_sums(bias.forecast_errors(forecasts, actuals))
-        res = bias.attach_rolling_bias(affected, daily, {"": window_days})
+        errors = bias.forecast_errors(forecasts, actuals)
+        res = bias.attach_rolling_bias(affected, bias.daily_error_sums(errors), {"": window_days},
+                                       scale=bias.error_scale(errors))
         out.write(res.select(*[f.name for f in BIAS_SCHEMA.fields]), epoch)
 
     run_available(stream, handle, checkpoint)
