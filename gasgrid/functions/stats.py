@@ -31,13 +31,14 @@ def percentile_regime(pct: Column, low: float = 35.0, high: float = 65.0) -> Col
 
 
 def array_mean(arr: Column) -> Column:
-    return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x) / F.size(arr).cast("double")
+    """Mean of a double array; NULL for an empty one."""
+    return F.try_divide(F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x), F.size(arr).cast("double"))
 
 
 def array_pop_std(arr: Column, mean: Column) -> Column:
-    """Population deviation of a non-empty double array around its precomputed mean column."""
+    """Population deviation of a double array around its precomputed mean column; NULL when empty."""
     ss = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-    return F.sqrt(ss / F.size(arr).cast("double"))
+    return F.sqrt(F.try_divide(ss, F.size(arr).cast("double")))
 
 
 def leading_count(arr: Column, pred) -> Column:
