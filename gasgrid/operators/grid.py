@@ -11,8 +11,8 @@ The raw grid is the large table; everything here reduces it in one pass:
 3. One partial + final aggregate per field and region.
 
 The mask itself is a fixed-size computation (24,885 cells) with a Gaussian
-kernel summed over the demand centres; the centres table is a small dimension
-whose size is checked before it is turned into one arithmetic expression.
+kernel summed over the demand centres, written as a matrix product of
+per-axis kernel factors (see ``demand_weight_mask``).
 """
 
 from __future__ import annotations
@@ -48,37 +48,51 @@ def cell_grid(spark: SparkSession) -> DataFrame:
         (F.lit(LON0) + F.lit(STEP) * F.col("lon_idx")).alias("longitude"))
 
 
-def _centre_weights(centres: DataFrame, regions: DataFrame) -> list:
+def _centre_weights(centres: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each demand centre with its winter and summer weight (demand x season multiplier)."""
     mult = regions.select(F.col("region").alias("region_label"), "winter_multiplier", "summer_multiplier")
-    rows = (centres.join(broadcast_if_small(mult, 1_000), "region_label", "left")
-            .select("latitude", "longitude",
+    return (centres.join(broadcast_if_small(mult, 1_000), "region_label", "left")
+            .select("centre_name", "latitude", "longitude",
                     (F.col("demand_weight") * F.coalesce("winter_multiplier", F.lit(DEFAULT_MULTIPLIER))).alias("ww"),
-                    (F.col("demand_weight") * F.coalesce("summer_multiplier", F.lit(DEFAULT_MULTIPLIER))).alias("ws"))
-            .orderBy("latitude", "longitude", "ww", "ws")
-            .limit(MAX_CENTRES + 1).collect())
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"more than {MAX_CENTRES} demand centres; the mask expression would not fit")
-    return rows
+                    (F.col("demand_weight") * F.coalesce("summer_multiplier", F.lit(DEFAULT_MULTIPLIER))).alias("ws")))
 
 
-def _kernel_sum(rows: list, weight: str, sigma: float) -> Column:
-    denom = 2.0 * sigma * sigma
-    total = F.lit(0.0)
-    for r in rows:
-        d2 = (F.col("latitude") - F.lit(r["latitude"])) ** 2 + (F.col("longitude") - F.lit(r["longitude"])) ** 2
-        total = total + F.lit(float(r[weight])) * F.exp(-d2 / F.lit(denom))
-    return total
+def _axis_factors(centres: DataFrame, coord: str, origin: float, n: int, idx: str, sigma: float) -> DataFrame:
+    """exp(-(cell - centre)^2 / (2 sigma^2)) along one axis, per centre and cell index."""
+    cell = F.lit(origin) + F.lit(STEP) * F.col(idx)
+    d = cell - F.col(coord)
+    return (centres.select("centre_name", coord, "ww", "ws", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(idx))
+            .select("centre_name", "ww", "ws", idx, F.exp(-(d * d) / F.lit(2.0 * sigma * sigma)).alias(f"_f{idx}")))
 
 
 def demand_weight_mask(spark: SparkSession, centres: DataFrame, regions: DataFrame,
                        sigma: float = 3.0) -> DataFrame:
-    """Winter and summer demand weights per cell, each season summing to 1."""
-    rows = _centre_weights(centres, regions)
+    """Winter and summer demand weights per cell, each season summing to 1.
+
+    The Gaussian kernel factors into a latitude and a longitude term, so the raw
+    weights are the matrix product of a (latitude x centre) and a (centre x
+    longitude) factor table: an equi-join on the centre and one grouped sum per
+    cell. The work is fixed by the grid (105 x 237 cells) times the number of
+    centres, whatever the forecast volume; the mask is checkpointed to the
+    shared folder and the season totals are read back as two scalars.
+    """
+    cw = _centre_weights(centres, regions)
+    n_centres = cw.limit(MAX_CENTRES + 1).count()
+    if n_centres > MAX_CENTRES:
+        raise ValueError(f"more than {MAX_CENTRES} demand centres")
+    lat_f = _axis_factors(cw, "latitude", LAT0, N_LAT, "lat_idx", sigma)
+    lon_f = _axis_factors(cw.select("centre_name", "longitude", F.lit(0.0).alias("ww"), F.lit(0.0).alias("ws")),
+                          "longitude", LON0, N_LON, "lon_idx", sigma).drop("ww", "ws")
     shared_dir(spark)
-    # Fixed-size (24,885 cells): computed once and checkpointed, then normalised from the stored copy.
-    raw = cell_grid(spark).select("lat_idx", "lon_idx", "latitude", "longitude",
-                                  _kernel_sum(rows, "ww", sigma).alias("_rw"),
-                                  _kernel_sum(rows, "ws", sigma).alias("_rs")).checkpoint(eager=True)
+    k = F.col("_flat_idx") * F.col("_flon_idx")
+    raw = (lat_f.join(lon_f, "centre_name")
+           .groupBy("lat_idx", "lon_idx")
+           .agg(F.sum(F.col("ww") * k).alias("_rw"), F.sum(F.col("ws") * k).alias("_rs"))
+           .select("lat_idx", "lon_idx",
+                   (F.lit(LAT0) + F.lit(STEP) * F.col("lat_idx")).alias("latitude"),
+                   (F.lit(LON0) + F.lit(STEP) * F.col("lon_idx")).alias("longitude"),
+                   "_rw", "_rs")
+           .checkpoint(eager=True))
     tot = raw.agg(F.sum("_rw").alias("w"), F.sum("_rs").alias("s")).first()
     return raw.select("lat_idx", "lon_idx", "latitude", "longitude",
                       (F.col("_rw") / F.lit(tot["w"])).alias("winter_weight"),
@@ -86,11 +100,14 @@ def demand_weight_mask(spark: SparkSession, centres: DataFrame, regions: DataFra
 
 
 def grid_regions(cells: DataFrame, regions: DataFrame) -> DataFrame:
-    """Range join of cells to region boxes; bounds inclusive, a cell may be in several."""
+    """Range join of cells to region boxes; bounds inclusive, a cell may be in several.
+
+    Every column of ``cells`` is kept, with ``region`` added.
+    """
     boxes = broadcast_if_small(regions.select("region", "lat_min", "lat_max", "lon_min", "lon_max"), 1_000)
     cond = (F.col("latitude").between(F.col("lat_min"), F.col("lat_max"))
             & F.col("longitude").between(F.col("lon_min"), F.col("lon_max")))
-    return cells.join(boxes, cond, "inner").select("lat_idx", "lon_idx", "latitude", "longitude", "region")
+    return cells.join(boxes, cond, "inner").select(*cells.columns, "region")
 
 
 MAX_MASK_REGIONS = 64
@@ -105,19 +122,22 @@ def mask_by_region(mask: DataFrame, regions: DataFrame, names: list[str] = WRITT
     wanted = regions.filter(F.col("region").isin(names))
     if wanted.limit(MAX_MASK_REGIONS + 1).count() > MAX_MASK_REGIONS:
         raise ValueError(f"more than {MAX_MASK_REGIONS} weather regions")
-    member = grid_regions(mask.select("lat_idx", "lon_idx", "latitude", "longitude"), wanted)
-    return (member.join(mask.select("lat_idx", "lon_idx", "winter_weight", "summer_weight"), ["lat_idx", "lon_idx"])
-            .select(F.col("latitude").cast("decimal(6,3)").alias("latitude"),
+    member = grid_regions(mask.select("latitude", "longitude", "winter_weight", "summer_weight"), wanted)
+    return (member.select(F.col("latitude").cast("decimal(6,3)").alias("latitude"),
                     F.col("longitude").cast("decimal(6,3)").alias("longitude"),
                     "region", "winter_weight", "summer_weight"))
 
 
 def dedupe_cells(grid: DataFrame) -> DataFrame:
-    """Last-written row per model, run, valid time and cell (highest ingest_seq)."""
+    """Last-written row per model, run, valid time and cell (highest ingest_seq).
+
+    Rows equal in ingest_seq are copies, so taking each column at the highest
+    ingest_seq separately gives one consistent row. With fixed-width columns
+    the buffers fit a hash aggregate, which combines copies map-side.
+    """
     others = [c for c in grid.columns if c not in CELL_KEY]
-    return (grid.groupBy(*CELL_KEY)
-            .agg(F.max_by(F.struct(*others), F.col("ingest_seq")).alias("_r"))
-            .select(*CELL_KEY, "_r.*"))
+    aggs = [(F.max(c) if c == "ingest_seq" else F.max_by(c, F.col("ingest_seq"))).alias(c) for c in others]
+    return grid.groupBy(*CELL_KEY).agg(*aggs).select(*grid.columns)
 
 
 def run_season(ts: Column) -> Column:
