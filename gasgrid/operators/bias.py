@@ -23,9 +23,13 @@ FORECAST_KEY = ["model_name", "forecast_date", "init_hour", "valid_date", "lead_
 
 
 def forecast_rows(regional: DataFrame) -> DataFrame:
-    """Regional forecast rows other than observations, each stored copy once."""
-    return (regional.filter(F.col("model_name") != F.lit(ACTUAL_MODEL))
-            .dropDuplicates(FORECAST_KEY))
+    """Regional forecast rows other than observations, each stored copy once.
+
+    Rows that share the forecast key are copies, so a plain ``distinct`` is the
+    dedup: a hash aggregate that drops copies map-side, and one the planner can
+    reuse when several branches of a job read the same forecasts.
+    """
+    return regional.filter(F.col("model_name") != F.lit(ACTUAL_MODEL)).distinct()
 
 
 def actual_rows(regional: DataFrame) -> DataFrame:
@@ -85,12 +89,15 @@ def attach_rolling_bias(probes: DataFrame, daily: DataFrame, windows: dict[str,
     fh, fc = scale
     err = daily.select(*SERIES_KEYS, F.col("valid_date").alias("_day"),
                        "_n", "_sh", "_ch", "_sc", "_cc", F.lit(False).alias("_probe"))
-    prb = probes.withColumn("_day", F.col(day_col)).withColumn("_probe", F.lit(True))
-    both = prb.unionByName(err, allowMissingColumns=True)
+    # The bias depends only on the series and the day, so the window sees one
+    # row per probe day (not per probe row) and the result is joined back.
+    days = (probes.select(*SERIES_KEYS, F.col(day_col).alias("_day")).distinct()
+            .withColumn("_probe", F.lit(True)))
+    both = days.unionByName(err, allowMissingColumns=True)
     base = Window.partitionBy(*SERIES_KEYS).orderBy(F.unix_date(F.col("_day")))
     cols = []
-    for suffix, days in windows.items():
-        w = base.rangeBetween(-days, -actuals_lag_days)
+    for suffix, n_days in windows.items():
+        w = base.rangeBetween(-n_days, -actuals_lag_days)
         sh, ch = F.sum("_sh").over(w), F.sum("_ch").over(w)
         sc, cc = F.sum("_sc").over(w), F.sum("_cc").over(w)
         cols += [
@@ -98,9 +105,9 @@ def attach_rolling_bias(probes: DataFrame, daily: DataFrame, windows: dict[str,
             F.coalesce(sc.cast("double") / F.lit(fc) / F.when(cc > 0, cc), F.lit(0.0)).alias(f"bias_cdd{suffix}"),
             F.coalesce(F.sum("_n").over(w), F.lit(0)).cast("bigint").alias(f"n_errors{suffix}"),
         ]
-    keep = [c for c in probes.columns]
-    return (both.select(*keep, "_probe", *cols)
-            .filter(F.col("_probe")).drop("_probe"))
+    per_day = both.select(*SERIES_KEYS, "_day", "_probe", *cols).filter(F.col("_probe")).drop("_probe")
+    return (probes.withColumn("_day", F.col(day_col))
+            .join(per_day, [*SERIES_KEYS, "_day"], "inner").drop("_day"))
 
 
 def rolling_bias(forecasts: DataFrame, actuals: DataFrame, window_days: int = 30,

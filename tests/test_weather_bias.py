@@ -1,4 +1,5 @@
 import datetime as dt
+import decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ def test_weather_matches_sql(spark, sf01, name):
 
 
 def _regional(spark, rows):
+    rows = [r[:8] + tuple(None if v is None else decimal.Decimal(v) for v in r[8:]) for r in rows]
     schema = ("forecast_date date, init_hour int, valid_date date, lead_days int, model_name string, "
               "model_version string, region string, seasonal_mask string, "
               "pop_weighted_hdd decimal(8,3), pop_weighted_cdd decimal(8,3)")
