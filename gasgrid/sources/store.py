@@ -82,9 +82,21 @@ class TableStore:
             out = out.unionByName(f)
         return out
 
+    def _next_seq(self, name: str) -> int:
+        """One past every numbered folder, committed or not.
+
+        A write that died before its ``_SUCCESS`` marker leaves a folder that
+        readers ignore; the next write must not reuse its number.
+        """
+        fs, p = self._fs(f"{self.root}/{name}")
+        if not fs.exists(p):
+            return 1
+        seqs = [int(st.getPath().getName().split("-", 1)[0]) for st in fs.listStatus(p)
+                if st.isDirectory() and st.getPath().getName().split("-", 1)[0].isdigit()]
+        return max(seqs, default=0) + 1
+
     def _write(self, name: str, df: DataFrame, kind: str, partition_by: list[str] | None = None) -> str:
-        commits = self._commits(name)
-        seq = (commits[-1][0] + 1) if commits else 1
+        seq = self._next_seq(name)
         path = f"{self.root}/{name}/{seq:06d}-{kind}"
         writer = self._conform(name, df).write.mode("errorifexists")
         if partition_by:
