@@ -113,13 +113,8 @@ def next_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.next_week_features(latest_corrected(spark, data_dir), Tables(spark, data_dir).supply_demand_weekly)
 
 
-def next_week_estimate(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
-                       rounds: int = TREE_ROUNDS) -> DataFrame:
-    """Model estimate for the report released next week, against the latest consensus."""
-    t = Tables(spark, data_dir)
-    feats, fit = ridge(spark, data_dir, as_of)
-    trees = models.storage_boosted_fit(feats, as_of, max_iter=rounds)
-    nxt = next_week_features(spark, data_dir)
+def with_next_report(nxt: DataFrame, as_of: dt.date, holidays: DataFrame) -> DataFrame:
+    """Seasonal terms of the as-of date and the report released next week (release date and week)."""
     d = as_date_col(as_of)
     nxt = (nxt.withColumn("is_winter", F.when(F.month(d).isin(10, 11, 12, 1, 2, 3), 1.0).otherwise(0.0))
            .withColumn("month_sin", F.sin(2 * math.pi * F.month(d) / 12.0))
@@ -128,8 +123,18 @@ def next_week_estimate(spark: SparkSession, data_dir: str, as_of: dt.date = DEFA
            .withColumn("week_cos", F.cos(2 * math.pi * F.weekofyear(d) / 52.0))
            .withColumn("_mon", week_monday(F.date_add(d, 7)))
            .withColumn("report_date", F.lit(None).cast("date")))
-    nxt = with_release_for_week(nxt, "_mon", t.exchange_holidays, "release_date")
-    nxt = nxt.withColumn("report_date", friday_strictly_before(F.col("release_date")))
+    nxt = with_release_for_week(nxt, "_mon", holidays, "release_date")
+    return nxt.withColumn("report_date", friday_strictly_before(F.col("release_date")))
+
+
+def next_week_estimate(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                       rounds: int = TREE_ROUNDS) -> DataFrame:
+    """Model estimate for the report released next week, against the latest consensus."""
+    t = Tables(spark, data_dir)
+    feats, fit = ridge(spark, data_dir, as_of)
+    trees = models.storage_boosted_fit(feats, as_of, max_iter=rounds)
+    nxt = next_week_features(spark, data_dir)
+    nxt = with_next_report(nxt, as_of, t.exchange_holidays)
     scored = models.ensemble_predict(nxt, fit, trees).join(
         nxt.select("report_date", "release_date", "forecast_date"), "report_date")
     cons = latest_consensus(t.consensus_weekly).select("report_date", F.col("mean_estimate_bcf")
@@ -143,6 +148,35 @@ def next_week_estimate(spark: SparkSession, data_dir: str, as_of: dt.date = DEFA
                       "ridge_estimate", "trees_estimate", "uncertainty")
 
 
+def weather_model_estimates(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                            rounds: int = TREE_ROUNDS) -> DataFrame:
+    """Next week's estimate from each weather model's own corrected forecast, and their blend.
+
+    Euro HRES, GEFS and AIFS each give a feature row from their newest
+    forecast; the fitted ensemble scores all three at once, the estimates are
+    pivoted to one row, and the divergence-aware blend and spread are applied.
+    """
+    t = Tables(spark, data_dir)
+    feats, fit = ridge(spark, data_dir, as_of)
+    trees = models.storage_boosted_fit(feats, as_of, max_iter=rounds)
+    forecasts = bias.forecast_rows(t.regional_forecasts)
+    members = forecasts.filter(F.col("model_name").isin(list(master.BLEND_MEMBERS)))
+    newest = members.groupBy("model_name").agg(F.max("forecast_date").alias("forecast_date"))
+    probes = members.join(newest, ["model_name", "forecast_date"], "left_semi")
+    corrected = bias.correct_forecasts(probes, forecasts, bias.actual_rows(t.regional_forecasts))
+    rows = with_next_report(master.next_week_features_by_model(corrected, t.supply_demand_weekly),
+                            as_of, t.exchange_holidays)
+    scored = models.ensemble_predict(rows, fit, trees, keep=("model_name",))
+    per_model = (scored.groupBy("report_date")
+                 .pivot("model_name", list(master.BLEND_MEMBERS)).agg(F.first("estimate"))
+                 .select("report_date", *[F.col(m).cast("decimal(10,3)").alias(c)
+                                          for m, c in master.BLEND_MEMBERS.items()]))
+    stamped = per_model.withColumn("generated_at", as_date_col(as_of).cast("timestamp"))
+    blend = models.weather_model_blend(stamped)
+    return per_model.join(blend, "report_date").select(
+        "report_date", *master.BLEND_MEMBERS.values(), "blend_bcf", "spread_bcf", "members")
+
+
 def model_artifact_roundtrip(spark: SparkSession, data_dir: str, cutoff=DEFAULT_AS_OF,
                              rounds: int = TREE_ROUNDS) -> DataFrame:
     """Save the ridge (with names and fill medians), the trees and the mask; reload and rescore."""

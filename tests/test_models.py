@@ -109,3 +109,20 @@ def test_artifacts_reload_to_identical_scores(spark, sf001):
     out = pm.model_artifact_roundtrip(spark, sf001, rounds=10).collect()
     assert len(out) > 0
     assert all(r.identical for r in out)
+
+
+def test_weather_model_estimates_blend_the_members(spark, sf001):
+    out = pm.weather_model_estimates(spark, sf001, rounds=5).collect()
+    assert len(out) == 1
+    r = out[0]
+    vals = [None if v is None else float(v) for v in (r.euro_estimate_bcf, r.aifs_estimate_bcf, r.gefs_estimate_bcf)]
+    present = [v for v in vals if v is not None]
+    assert r.members == len(present) > 0
+    e, a, g = vals
+    if len(present) == 3:
+        w = (0.4, 0.4, 0.2) if abs(g - (e + a) / 2) > 2 * abs(e - a) else (0.35, 0.35, 0.3)
+        want = w[0] * e + w[1] * a + w[2] * g
+    else:
+        want = sum(present) / len(present)
+    assert abs(r.blend_bcf - round(want, 2)) <= 0.011
+    assert abs(r.spread_bcf - round(float(np.std(present)), 2)) <= 0.011
