@@ -67,6 +67,42 @@ def model_scorecard(corrected: DataFrame, actuals: DataFrame, as_of: dt.date | s
                     "mae_hdd", "rmse_hdd", "bias_hdd", "n"))
 
 
+def scorecard_trend(corrected: DataFrame, actuals: DataFrame, as_of: dt.date | str,
+                    lookback_days: int = 90, step_days: int = 7) -> DataFrame:
+    """The scorecard at every ``step_days``-th day back from ``as_of``, per model, region and lead.
+
+    Each as-of day d scores the corrected forecasts valid in [d - 90, d] as
+    ``model_scorecard`` does. Errors are reduced to sums per series and valid
+    day, the as-of days are unioned in, and one range-frame window per series
+    adds up the sums, so a series' history is read once rather than once per
+    as-of day. As-of days run back to the series' first valid day. Metrics
+    are left unrounded.
+    """
+    end = as_date_col(as_of)
+    keys = ["model_name", "region", "lead_days"]
+    e = F.col("hdd_error")
+    daily = (corrected_errors(corrected.filter(F.col("valid_date") <= end), actuals, "left")
+             .groupBy(*keys, "valid_date")
+             .agg(F.count(F.lit(1)).alias("_n"), F.count(e).alias("_c"), F.sum(F.abs(e)).alias("_sa"),
+                  F.sum(e * e).alias("_sq"), F.sum(e).alias("_s")))
+    days = (daily.groupBy(*keys).agg(F.min("valid_date").alias("_first"))
+            .select(*keys, F.explode(F.sequence(end, F.col("_first"), F.expr(f"INTERVAL -{step_days} DAYS")))
+                    .alias("_day"))
+            .withColumn("_probe", F.lit(True)))
+    both = days.unionByName(daily.withColumnRenamed("valid_date", "_day").withColumn("_probe", F.lit(False)),
+                            allowMissingColumns=True)
+    w = Window.partitionBy(*keys).orderBy(F.unix_date(F.col("_day"))).rangeBetween(-lookback_days, 0)
+    c = F.sum("_c").over(w)
+    per = F.when(c > 0, c)
+    # Unrounded: the sums are added in window order, so rounding would make ties order-dependent.
+    scored = both.select(*keys, "_day", "_probe", F.sum("_n").over(w).alias("n"),
+                         (F.sum("_sa").over(w) / per).alias("mae_hdd"),
+                         F.sqrt(F.sum("_sq").over(w) / per).alias("rmse_hdd"),
+                         (F.sum("_s").over(w) / per).alias("bias_hdd"))
+    return (scored.filter(F.col("_probe") & (F.col("n") > 0))
+            .select(F.col("_day").alias("as_of_date"), *keys, "mae_hdd", "rmse_hdd", "bias_hdd", "n"))
+
+
 def scorecard_pivot(corrected: DataFrame, actuals: DataFrame, as_of: dt.date | str,
                     lookback_days: int = 90, min_pairs: int = 3, leads: list[int] = LEADS) -> DataFrame:
     """RMSE (2 dp) and bias (3 dp) by model and region, one column per lead."""

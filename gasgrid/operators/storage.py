@@ -19,6 +19,8 @@ from gasgrid.functions.stats import percentile_regime, rank_percentile
 from gasgrid.sources.tables import as_date_col, as_instant_col
 
 WEEK_KEY = ["report_date", "region"]
+# Measures of a storage vintage that a later vintage may revise.
+REVISED_FIELDS = ["working_gas_bcf", "net_change_bcf", "five_year_avg_bcf", "year_ago_bcf"]
 
 
 def latest_by(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -206,3 +208,29 @@ def is_trading_winter(d: Column) -> Column:
 def lookback_filter(df: DataFrame, as_of: dt.date, months: int, col: str = "report_date") -> DataFrame:
     end = as_date_col(as_of)
     return df.filter((F.col(col) >= F.add_months(end, -months)) & (F.col(col) <= end))
+
+
+def revision_history(storage: DataFrame, tolerance: str = "0.001") -> DataFrame:
+    """Every stored vintage after the first of its week and region, per field it changed.
+
+    Vintages are ordered by publication (then revision number) within a week
+    and region, and each is compared with the one before it: a field is logged
+    when both values are non-NULL and differ by more than ``tolerance`` in
+    decimals, as the landing-time revision log does. A window per week and
+    region holds only that week's few vintages.
+    """
+    w = Window.partitionBy(*WEEK_KEY).orderBy("published_at", "revision_number")
+    vint = storage.select(*WEEK_KEY, "published_at", "revision_number", *REVISED_FIELDS).distinct()
+    paired = vint.select(*WEEK_KEY, "published_at", "revision_number", F.row_number().over(w).alias("_seq"),
+                         F.array(*[F.struct(F.lit(c).alias("field_name"),
+                                            F.lag(c).over(w).cast("decimal(18,3)").alias("old_value"),
+                                            F.col(c).cast("decimal(18,3)").alias("new_value"))
+                                   for c in REVISED_FIELDS]).alias("_fields"))
+    tol = F.lit(tolerance).cast("decimal(18,3)")
+    return (paired.filter(F.col("_seq") > 1)
+            .select(*WEEK_KEY, "published_at", "revision_number", F.inline("_fields"))
+            .filter(F.col("old_value").isNotNull() & F.col("new_value").isNotNull()
+                    & (F.abs(F.col("new_value") - F.col("old_value")) > tol))
+            .select(F.lit("storage_weekly").alias("table_name"), *WEEK_KEY, "field_name", "old_value",
+                    "new_value", (F.col("new_value") - F.col("old_value")).cast("decimal(18,3)").alias("delta"),
+                    "published_at", F.col("revision_number").cast("int").alias("revision_number")))

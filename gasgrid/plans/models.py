@@ -15,6 +15,7 @@ from gasgrid.operators.consensus import latest_consensus
 from gasgrid.operators.signals import weekly_signal
 from gasgrid.operators.storage import latest_vintage, storage_history_columns
 from gasgrid.plans.inputs import DEFAULT_AS_OF, Tables
+from gasgrid.plans.storage import LATEST_VINTAGE_CTES
 from gasgrid.session import run_folder, shared_dir
 from gasgrid.sources import artifacts
 from gasgrid.sources.tables import as_date_col
@@ -99,6 +100,12 @@ def weather_model_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.weather_model_blend(Tables(spark, data_dir).estimate_log)
 
 
+def weather_blend_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest pre-release estimate per week, its blend and members, scored against the released change."""
+    t = Tables(spark, data_dir)
+    return models.blend_accuracy(t.estimate_log, storage_history_columns(latest_vintage(t.storage_weekly)))
+
+
 def latest_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected rows of the newest forecast date over all models."""
     t = Tables(spark, data_dir)
@@ -207,3 +214,29 @@ def scorecard_bias_checks(spark: SparkSession, data_dir: str, as_of: dt.date = D
     sc = model_scorecard(spark, data_dir, as_of).filter(F.col("lead_days").isin(1, 3, 7))
     return sc.select(F.col("as_of_date").alias("check_date"), "model_name", "region", "lead_days",
                      F.col("bias_hdd").alias("residual"), F.col("n"))
+
+
+WEATHER_BLEND_ACCURACY_SQL = "WITH " + LATEST_VINTAGE_CTES + """,
+e AS (SELECT * FROM estimate_log
+      QUALIFY row_number() OVER (PARTITION BY report_date ORDER BY generated_at DESC) = 1),
+m AS (SELECT report_date, generated_at, CAST(model_estimate_bcf AS DOUBLE) AS model_estimate_bcf,
+             CAST(euro_estimate_bcf AS DOUBLE) AS ee, CAST(aifs_estimate_bcf AS DOUBLE) AS ae,
+             CAST(gefs_estimate_bcf AS DOUBLE) AS ge,
+             (CASE WHEN euro_estimate_bcf IS NOT NULL THEN 1 ELSE 0 END
+              + CASE WHEN aifs_estimate_bcf IS NOT NULL THEN 1 ELSE 0 END
+              + CASE WHEN gefs_estimate_bcf IS NOT NULL THEN 1 ELSE 0 END) AS members
+      FROM e),
+b AS (SELECT *, round_even(CASE WHEN members = 3 THEN
+                   CASE WHEN ABS(ge - (ee + ae) / 2) > 2 * ABS(ee - ae) THEN 0.4 * ee + 0.4 * ae + 0.2 * ge
+                        ELSE 0.35 * ee + 0.35 * ae + 0.3 * ge END
+                 ELSE (COALESCE(ee, 0) + COALESCE(ae, 0) + COALESCE(ge, 0)) / members END, 2) AS blend_bcf
+      FROM m WHERE members > 0),
+r AS (SELECT b.*, CAST(hc.net_change_bcf AS DOUBLE) AS actual FROM b
+      JOIN hc ON hc.report_date = b.report_date AND hc.region = 'total' AND hc.net_change_bcf IS NOT NULL)
+SELECT report_date, generated_at, actual AS actual_net_change_bcf, model_estimate_bcf, blend_bcf,
+       ee AS euro_estimate_bcf, ge AS gefs_estimate_bcf, ae AS aifs_estimate_bcf,
+       round_even(model_estimate_bcf - actual, 3) AS model_estimate_error, round_even(blend_bcf - actual, 3) AS blend_error,
+       round_even(ee - actual, 3) AS euro_estimate_error, round_even(ge - actual, 3) AS gefs_estimate_error,
+       round_even(ae - actual, 3) AS aifs_estimate_error, members
+FROM r
+"""

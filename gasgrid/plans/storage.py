@@ -99,6 +99,11 @@ def next_release(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_date", "next_release_date", "week_ending")
 
 
+def storage_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored storage vintage after the first, per field it changed against the one before."""
+    return storage.revision_history(Tables(spark, data_dir).storage_weekly)
+
+
 _LATEST = """
 l AS (SELECT * FROM storage_weekly
       QUALIFY row_number() OVER (PARTITION BY report_date, region
@@ -118,6 +123,9 @@ hc AS (
   LEFT JOIN l y ON y.region = h.region AND y.report_date = h.report_date - 364)
 """
 
+# Latest vintages (l) and their derived history columns (hc), for statements of other jobs.
+LATEST_VINTAGE_CTES = _LATEST
+
 STORAGE_AS_OF_SQL = "WITH " + _LATEST + """
 SELECT report_date, region, published_at, revision_number, working_gas_bcf, net_change_bcf,
        five_year_avg_bcf, year_ago_bcf FROM l
@@ -248,3 +256,24 @@ SELECT DISTINCT report_date,
        ELSE make_date(year(report_date), 11, 1) END AS target
 FROM storage_weekly
 """
+
+STORAGE_REVISION_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT report_date, region, published_at, revision_number, working_gas_bcf, net_change_bcf,
+                  five_year_avg_bcf, year_ago_bcf FROM storage_weekly),
+p AS (SELECT *, row_number() OVER w AS seq,
+             lag(working_gas_bcf) OVER w AS o_w, lag(net_change_bcf) OVER w AS o_n,
+             lag(five_year_avg_bcf) OVER w AS o_f, lag(year_ago_bcf) OVER w AS o_y
+      FROM v WINDOW w AS (PARTITION BY report_date, region ORDER BY published_at, revision_number)),
+u AS (SELECT report_date, region, published_at, revision_number, 'working_gas_bcf' AS field_name,
+             o_w AS old_value, working_gas_bcf AS new_value FROM p WHERE seq > 1
+      UNION ALL SELECT report_date, region, published_at, revision_number, 'net_change_bcf', o_n, net_change_bcf
+      FROM p WHERE seq > 1
+      UNION ALL SELECT report_date, region, published_at, revision_number, 'five_year_avg_bcf', o_f,
+             five_year_avg_bcf FROM p WHERE seq > 1
+      UNION ALL SELECT report_date, region, published_at, revision_number, 'year_ago_bcf', o_y, year_ago_bcf
+      FROM p WHERE seq > 1)
+SELECT 'storage_weekly' AS table_name, report_date, region, field_name,
+       CAST(old_value AS DECIMAL(18,3)) AS old_value, CAST(new_value AS DECIMAL(18,3)) AS new_value,
+       CAST(new_value - old_value AS DECIMAL(18,3)) AS delta, published_at, revision_number
+FROM u WHERE old_value IS NOT NULL AND new_value IS NOT NULL AND ABS(new_value - old_value) > 0.001
+"""

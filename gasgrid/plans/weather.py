@@ -64,6 +64,12 @@ def model_scorecard(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT
     return accuracy.model_scorecard(bias.correct_forecasts(probes, f, a), a, as_of)
 
 
+def scorecard_trend(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Ninety-day corrected-HDD scorecard at each week back from the as-of date."""
+    f, a = _inputs(spark, data_dir)
+    return accuracy.scorecard_trend(bias.correct_forecasts(f, f, a), a, as_of)
+
+
 def scorecard_pivot(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """RMSE and bias grid: one row per model and region, one column per lead."""
     f, a = _inputs(spark, data_dir)
@@ -232,3 +238,18 @@ FROM d JOIN x ON x.forecast_date BETWEEN d.check_date - 7 AND d.check_date
 WHERE x.err IS NOT NULL
 GROUP BY ALL
 """
+
+SCORECARD_TREND_SQL = "WITH " + _BASE_CTES + """,
+x AS (SELECT c.model_name, c.region, c.lead_days, c.valid_date,
+             c.pop_weighted_hdd_corrected - CAST(a.actual_hdd AS DOUBLE) AS err
+      FROM c LEFT JOIN a USING (valid_date, region) WHERE c.valid_date <= DATE '2026-03-27'),
+s AS (SELECT model_name, region, lead_days, MIN(valid_date) AS first_day FROM x GROUP BY ALL),
+d AS (SELECT model_name, region, lead_days,
+             CAST(unnest(generate_series(TIMESTAMP '2026-03-27', CAST(first_day AS TIMESTAMP),
+                                         -INTERVAL 7 DAY)) AS DATE) AS as_of_date FROM s)
+SELECT d.as_of_date, d.model_name, d.region, d.lead_days,
+       AVG(ABS(x.err)) AS mae_hdd, SQRT(AVG(x.err * x.err)) AS rmse_hdd, AVG(x.err) AS bias_hdd, COUNT(*) AS n
+FROM d JOIN x ON x.model_name = d.model_name AND x.region = d.region AND x.lead_days = d.lead_days
+             AND x.valid_date BETWEEN d.as_of_date - 90 AND d.as_of_date
+GROUP BY ALL
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from gasgrid.functions.calendar import friday_strictly_before
 from gasgrid.operators.calendar import next_release
-from gasgrid.operators.storage import latest_vintage
+from gasgrid.operators.storage import REVISED_FIELDS, latest_vintage
 
 # Storage report series and the region each one reports.
 STORAGE_SERIES = {
@@ -127,9 +127,6 @@ def storage_report_ingest(landed: DataFrame, stored: DataFrame) -> DataFrame:
                     F.lit(REPORT_SOURCE).alias("data_source")))
 
 
-REVISED_FIELDS = ["working_gas_bcf", "net_change_bcf", "five_year_avg_bcf", "year_ago_bcf"]
-
-
 def storage_revision_log(new_vintages: DataFrame, stored: DataFrame, tolerance: str = "0.001") -> DataFrame:
     """One row per field a new vintage changes against the latest stored vintage.
 

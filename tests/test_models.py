@@ -14,6 +14,7 @@ from gasgrid.operators.master import FEATURES
 from gasgrid.plans import models as pm
 from gasgrid.plans import release as pr
 from gasgrid.plans.inputs import DEFAULT_AS_OF
+from tests.oracle import assert_same
 
 
 @pytest.fixture(scope="module")
@@ -126,3 +127,7 @@ def test_weather_model_estimates_blend_the_members(spark, sf001):
         want = sum(present) / len(present)
     assert abs(r.blend_bcf - round(want, 2)) <= 0.011
     assert abs(r.spread_bcf - round(float(np.std(present)), 2)) <= 0.011
+
+
+def test_blend_accuracy_matches_sql(spark, sf01):
+    assert assert_same(pm.weather_blend_accuracy(spark, sf01), pm.WEATHER_BLEND_ACCURACY_SQL, sf01) > 0

@@ -12,6 +12,7 @@ from tests.oracle import assert_same
     "storage_as_of", "storage_history_columns", "storage_percentile", "regime_vs_average",
     "storage_overview", "storage_detail", "recent_changes", "table_scan_lookback",
     "latest_consensus", "release_calendar", "consensus_coverage", "next_release", "season_labels",
+    "storage_revision_history",
 ])
 def test_storage_matches_sql(spark, sf01, name):
     df = getattr(plans, name)(spark, sf01)

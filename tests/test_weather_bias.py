@@ -12,6 +12,7 @@ from tests.oracle import assert_same
 @pytest.mark.parametrize("name", [
     "forecast_errors", "rolling_bias", "bias_correction", "accuracy_by_lead",
     "model_scorecard", "best_model", "latest_forecast", "seven_day_summary", "recent_residual",
+    "scorecard_trend",
 ])
 def test_weather_matches_sql(spark, sf01, name):
     df = getattr(weather, name)(spark, sf01)
@@ -97,3 +98,18 @@ def test_recent_residual_window(spark):
     assert [r.check_date for r in out] == [d + dt.timedelta(days=k) for k in range(1, 8)]
     assert all(r.residual == 2.0 for r in out)
     assert F is not None
+
+
+def test_scorecard_trend_agrees_with_scorecard(spark, sf01):
+    as_of = dt.date(2026, 3, 20)
+    trend = {(r.model_name, r.region, r.lead_days): r for r in
+             weather.scorecard_trend(spark, sf01, dt.date(2026, 3, 27)).filter(F.col("as_of_date") == as_of).collect()}
+    card = weather.model_scorecard(spark, sf01, as_of).collect()
+    assert len(card) == len(trend) > 0
+    for c in card:
+        t = trend[(c.model_name, c.region, c.lead_days)]
+        assert t.n == c.n
+        for m in ["mae_hdd", "rmse_hdd", "bias_hdd"]:
+            assert (getattr(t, m) is None) == (getattr(c, m) is None)
+            if getattr(c, m) is not None:
+                assert abs(getattr(t, m) - getattr(c, m)) <= 0.5001e-4
