@@ -23,15 +23,31 @@ def _age_days(as_of: dt.date | str, d) -> F.Column:
     return F.datediff(as_date_col(as_of), d)
 
 
+def _run_age_between(as_of: dt.date | str, min_age: int, max_age: int | None = None,
+                     col: str = "forecast_init_date") -> F.Column:
+    """Runs whose UTC run date is ``min_age``..``max_age`` days before ``as_of``.
+
+    Written as a range of literal instants on the run timestamp, so the filter
+    reaches the Parquet scan and skips row groups of other run dates.
+    """
+    day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
+    upper = F.lit(f"{day - dt.timedelta(days=min_age - 1)} 00:00:00").cast("timestamp")
+    cond = F.col(col) < upper
+    if max_age is not None:
+        cond = cond & (F.col(col) >= F.lit(f"{day - dt.timedelta(days=max_age)} 00:00:00").cast("timestamp"))
+    return cond
+
+
 def archive_candidates(grid: DataFrame, regional: DataFrame, as_of: dt.date | str,
                        min_age: int = 75, max_age: int = 90) -> DataFrame:
     """Distinct (model, run date) pairs 75-90 days old without a regional rollup of that model."""
     run_date = F.to_date("forecast_init_date")
-    pairs = (grid.filter(F.col("model_name") != F.lit(ACTUAL_MODEL))
+    pairs = (grid.filter((F.col("model_name") != F.lit(ACTUAL_MODEL)) & _run_age_between(as_of, min_age, max_age))
              .select("model_name", run_date.alias("run_date"))
-             .filter(_age_days(as_of, F.col("run_date")).between(min_age, max_age))
              .distinct())
-    done = regional.select("model_name", F.col("forecast_date").alias("run_date"))
+    end = as_date_col(as_of)
+    done = (regional.filter(F.col("forecast_date").between(F.date_sub(end, max_age), F.date_sub(end, min_age)))
+            .select("model_name", F.col("forecast_date").alias("run_date")))
     return pairs.join(done, ["model_name", "run_date"], "left_anti")
 
 
@@ -45,8 +61,8 @@ def archive_forecasts(grid: DataFrame, regional: DataFrame, mask_regions: DataFr
     """Weighted regional rollups of the archive candidates, values to 3 dp (half up)."""
     cand = archive_candidates(grid, regional, as_of)
     rows = (grid.select(*CELL_KEY, "valid_date", "lead_days", "hdd_raw", "cdd_raw", "ingest_seq")
+            .filter(_run_age_between(as_of, 75, 90))
             .withColumn("run_date", F.to_date("forecast_init_date"))
-            .filter(_age_days(as_of, F.col("run_date")).between(75, 90))
             .join(cand, ["model_name", "run_date"], "left_semi").drop("run_date"))
     out = weighted_rollup(dedupe_cells(rows), mask_regions, run_season(F.col("forecast_init_date")), FIELD_KEY)
     return _rounded(out).select(
@@ -62,7 +78,8 @@ def archive_actuals(grid: DataFrame, regional: DataFrame, mask_regions: DataFram
     valid date, cycle 0, lead 0.
     """
     obs = (grid.filter((F.col("model_name") == F.lit(ACTUAL_MODEL)) & (F.col("lead_days") == 0))
-           .filter(_age_days(as_of, F.col("valid_date")).between(min_age, max_age))
+           .filter(F.col("valid_date").between(F.date_sub(as_date_col(as_of), max_age),
+                                               F.date_sub(as_date_col(as_of), min_age)))
            .select(*CELL_KEY, "valid_date", "lead_days", "hdd_raw", "cdd_raw", "ingest_seq"))
     rolled = weighted_rollup(dedupe_cells(obs), mask_regions, run_season(F.col("valid_date")), ["valid_date"])
     have = (regional.filter((F.col("model_name") == F.lit(ACTUAL_MODEL)) & (F.col("lead_days") == 0))
@@ -84,7 +101,7 @@ def retention_tiers(grid: DataFrame, as_of: dt.date | str, expire_days: int = 90
 
 def dedup_hot_tier(grid: DataFrame, as_of: dt.date | str, min_age: int = 75) -> DataFrame:
     """Old runs keep one row per model, run instant, valid time and cell; newer rows pass through."""
-    old = _age_days(as_of, F.to_date("forecast_init_date")) >= min_age
+    old = _run_age_between(as_of, min_age)
     cols = grid.columns
     kept_old = dedupe_cells(grid.filter(old)).select(*cols)
     return kept_old.unionByName(grid.filter(~old | F.col("forecast_init_date").isNull()))

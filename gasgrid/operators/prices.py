@@ -47,7 +47,9 @@ def with_pre_release_drift(snaps: DataFrame, settles: DataFrame) -> DataFrame:
 
     Backward as-of join written as a union and a running ``last``: snapshots
     sort before settles of the same day, so a release day never sees its own
-    settle. The front-month series is one row per trading day.
+    settle. The front-month series is one row per trading day, so the single
+    window partition holds the trading calendar (about 250 rows a year plus
+    one row per release), which stays small whatever the data volume.
     """
     s = settles.select(F.col("trade_date").alias("_day"), F.lit(1).alias("_ord"),
                        F.col("front_month_settle").alias("_settle"))
