@@ -36,17 +36,29 @@ def array_mean(arr: Column) -> Column:
 
 
 def array_pop_std(arr: Column, mean: Column) -> Column:
-    """Population deviation of a double array around its precomputed mean column; NULL when empty."""
-    ss = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-    return F.sqrt(F.try_divide(ss, F.size(arr).cast("double")))
-
-
-def leading_count(arr: Column, pred) -> Column:
-    """Number of leading elements of an array that satisfy ``pred``."""
-    init = F.struct(F.lit(0).alias("n"), F.lit(True).alias("run"))
-    folded = F.aggregate(
-        arr, init,
-        lambda acc, x: F.struct(
-            F.when(acc["run"] & pred(x), acc["n"] + 1).otherwise(acc["n"]).alias("n"),
-            (acc["run"] & pred(x)).alias("run")))
-    return folded["n"]
+    """Population deviation of a double array around its precomputed mean column; NULL when empty.
+
+    The mean rides in the fold's accumulator, so it is evaluated once per row
+    even when the optimizer inlines its expression (a column referenced inside
+    a lambda would otherwise be recomputed for every element).
+    """
+    init = F.struct(F.lit(0.0).alias("ss"), mean.cast("double").alias("m"))
+    folded = F.aggregate(arr, init, lambda acc, x: F.struct(
+        (acc["ss"] + (x - acc["m"]) * (x - acc["m"])).alias("ss"), acc["m"].alias("m")))
+    return F.sqrt(F.try_divide(folded["ss"], F.size(arr).cast("double")))
+
+
+def leading_count(arr: Column, pred, carry: Column | None = None) -> Column:
+    """Number of leading elements of an array that satisfy ``pred(x, c)``.
+
+    ``c`` is ``carry`` (for example a per-row threshold), passed through the
+    fold's accumulator so it is evaluated once per row, not once per element.
+    """
+    c0 = carry if carry is not None else F.lit(None)
+    init = F.struct(F.lit(0).alias("n"), F.lit(True).alias("run"), c0.alias("c"))
+
+    def step(acc, x):
+        ok = acc["run"] & pred(x, acc["c"])
+        return F.struct(F.when(ok, acc["n"] + 1).otherwise(acc["n"]).alias("n"), ok.alias("run"),
+                        acc["c"].alias("c"))
+    return F.aggregate(arr, init, step)["n"]

@@ -166,7 +166,7 @@ def drift_monitor(residuals: DataFrame, history: int = 30, min_history: int = 5,
     sigma = F.when(enough, F.when(sd == 0, F.lit(1e-6)).otherwise(sd))
     with_s = with_h.withColumn("sigma", sigma)
     z = F.abs(F.col("residual")) / F.col("sigma")
-    streak = (leading_count(F.col("_h"), lambda x: F.abs(x) / F.col("sigma") > z_threshold)
+    streak = (leading_count(F.col("_h"), lambda x, s: F.abs(x) / s > z_threshold, carry=F.col("sigma"))
               + F.when(z > z_threshold, F.lit(1)).otherwise(F.lit(0)))
     out = (with_s
            .withColumn("z_score", F.when(enough, F.bround(z, 3)).otherwise(F.lit(0.0)))
