@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasgrid.functions.stats import array_mean, array_pop_std, leading_count
@@ -205,12 +205,19 @@ def latest_forecast(corrected_latest: DataFrame) -> DataFrame:
 
 
 def seven_day_summary(latest: DataFrame, max_lead: int = 7) -> DataFrame:
-    """Sums of raw and corrected degree days over leads 1..7, per region and model."""
+    """Sums of raw and corrected degree days over leads 1..7, per region and model.
+
+    Raw values are stored with 3 decimals, so they are summed exactly as
+    decimals and the exact total is rounded (half up); a sum of doubles would
+    land either side of a tie depending on the order of addition.
+    """
+    def exact(c: str) -> Column:
+        return F.round(F.sum(F.col(c).cast("decimal(8,3)")), 2).cast("double")
     return (latest.filter(F.col("lead_days") <= max_lead)
             .groupBy("region", "model_name")
-            .agg(F.bround(F.sum("pop_weighted_hdd_raw"), 2).alias("hdd_raw_7d"),
+            .agg(exact("pop_weighted_hdd_raw").alias("hdd_raw_7d"),
                  F.bround(F.sum("pop_weighted_hdd_corrected"), 2).alias("hdd_corrected_7d"),
-                 F.bround(F.sum("pop_weighted_cdd_raw"), 2).alias("cdd_raw_7d"),
+                 exact("pop_weighted_cdd_raw").alias("cdd_raw_7d"),
                  F.bround(F.sum("pop_weighted_cdd_corrected"), 2).alias("cdd_corrected_7d")))
 
 

@@ -215,9 +215,9 @@ FROM c WHERE (region, forecast_date) IN (SELECT region, MAX(forecast_date) FROM
 
 SEVEN_DAY_SUMMARY_SQL = "WITH " + _BASE_CTES + """
 SELECT region, model_name,
-       round_even(SUM(pop_weighted_hdd_raw), 2) AS hdd_raw_7d,
+       CAST(ROUND(SUM(CAST(pop_weighted_hdd_raw AS DECIMAL(8,3))), 2) AS DOUBLE) AS hdd_raw_7d,
        round_even(SUM(pop_weighted_hdd_corrected), 2) AS hdd_corrected_7d,
-       round_even(SUM(pop_weighted_cdd_raw), 2) AS cdd_raw_7d,
+       CAST(ROUND(SUM(CAST(pop_weighted_cdd_raw AS DECIMAL(8,3))), 2) AS DOUBLE) AS cdd_raw_7d,
        round_even(SUM(pop_weighted_cdd_corrected), 2) AS cdd_corrected_7d
 FROM c WHERE (region, forecast_date) IN (SELECT region, MAX(forecast_date) FROM f GROUP BY region)
   AND lead_days <= 7

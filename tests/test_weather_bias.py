@@ -17,8 +17,7 @@ from tests.oracle import assert_same
 def test_weather_matches_sql(spark, sf01, name):
     df = getattr(weather, name)(spark, sf01)
     sql = getattr(weather, name.upper() + "_SQL")
-    # Sums of doubles rounded to 2 dp may land one unit apart on a tie.
-    tol = 0.011 if name == "seven_day_summary" else 1e-6
+    tol = 1e-6
     assert assert_same(df, sql, sf01, tol=tol) >= 0
 
 
