@@ -9,13 +9,11 @@ When no store root is given, a new run folder under the shared folder is used.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gasgrid.functions.calendar import friday_strictly_before, week_monday
 from gasgrid.operators import (alerts, archive, bias, calendar, consensus, grid, master, models, prices, signals,
                                storage)
 from gasgrid.operators.accuracy import drift_monitor, model_scorecard, recent_residual
@@ -305,15 +303,7 @@ def weekly_analysis_job(spark: SparkSession, data_dir: str, store_root: str | No
 
 
 def _score_next_week(spark, nxt: DataFrame, fit, trees, t, as_of: dt.date) -> DataFrame:
-    d = F.lit(as_of.isoformat()).cast("date")
-    feats = (nxt.withColumn("is_winter", F.when(F.month(d).isin(10, 11, 12, 1, 2, 3), 1.0).otherwise(0.0))
-             .withColumn("month_sin", F.sin(2 * math.pi * F.month(d) / 12.0))
-             .withColumn("month_cos", F.cos(2 * math.pi * F.month(d) / 12.0))
-             .withColumn("week_sin", F.sin(2 * math.pi * F.weekofyear(d) / 52.0))
-             .withColumn("week_cos", F.cos(2 * math.pi * F.weekofyear(d) / 52.0))
-             .withColumn("_mon", week_monday(F.date_add(d, 7))))
-    feats = calendar.with_release_for_week(feats, "_mon", t.exchange_holidays, "release_date")
-    feats = feats.withColumn("report_date", friday_strictly_before(F.col("release_date")))
+    feats = master.with_next_report(nxt, as_of, t.exchange_holidays)
     scored = models.ensemble_predict(feats, fit, trees)
     cons = consensus.latest_consensus(t.consensus_weekly).select(
         "report_date", F.col("mean_estimate_bcf").alias("analyst_consensus_bcf"))

@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasgrid.functions.calendar import friday_strictly_before, week_monday
 from gasgrid.operators import bias, master, models
-from gasgrid.operators.calendar import with_release_for_week
 from gasgrid.operators.consensus import latest_consensus
 from gasgrid.operators.signals import weekly_signal
 from gasgrid.operators.storage import latest_vintage, storage_history_columns
@@ -120,20 +117,6 @@ def next_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.next_week_features(latest_corrected(spark, data_dir), Tables(spark, data_dir).supply_demand_weekly)
 
 
-def with_next_report(nxt: DataFrame, as_of: dt.date, holidays: DataFrame) -> DataFrame:
-    """Seasonal terms of the as-of date and the report released next week (release date and week)."""
-    d = as_date_col(as_of)
-    nxt = (nxt.withColumn("is_winter", F.when(F.month(d).isin(10, 11, 12, 1, 2, 3), 1.0).otherwise(0.0))
-           .withColumn("month_sin", F.sin(2 * math.pi * F.month(d) / 12.0))
-           .withColumn("month_cos", F.cos(2 * math.pi * F.month(d) / 12.0))
-           .withColumn("week_sin", F.sin(2 * math.pi * F.weekofyear(d) / 52.0))
-           .withColumn("week_cos", F.cos(2 * math.pi * F.weekofyear(d) / 52.0))
-           .withColumn("_mon", week_monday(F.date_add(d, 7)))
-           .withColumn("report_date", F.lit(None).cast("date")))
-    nxt = with_release_for_week(nxt, "_mon", holidays, "release_date")
-    return nxt.withColumn("report_date", friday_strictly_before(F.col("release_date")))
-
-
 def next_week_estimate(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                        rounds: int = TREE_ROUNDS) -> DataFrame:
     """Model estimate for the report released next week, against the latest consensus."""
@@ -141,7 +124,7 @@ def next_week_estimate(spark: SparkSession, data_dir: str, as_of: dt.date = DEFA
     feats, fit = ridge(spark, data_dir, as_of)
     trees = models.storage_boosted_fit(feats, as_of, max_iter=rounds)
     nxt = next_week_features(spark, data_dir)
-    nxt = with_next_report(nxt, as_of, t.exchange_holidays)
+    nxt = master.with_next_report(nxt, as_of, t.exchange_holidays)
     scored = models.ensemble_predict(nxt, fit, trees).join(
         nxt.select("report_date", "release_date", "forecast_date"), "report_date")
     cons = latest_consensus(t.consensus_weekly).select("report_date", F.col("mean_estimate_bcf")
@@ -171,8 +154,8 @@ def weather_model_estimates(spark: SparkSession, data_dir: str, as_of: dt.date =
     newest = members.groupBy("model_name").agg(F.max("forecast_date").alias("forecast_date"))
     probes = members.join(newest, ["model_name", "forecast_date"], "left_semi")
     corrected = bias.correct_forecasts(probes, forecasts, bias.actual_rows(t.regional_forecasts))
-    rows = with_next_report(master.next_week_features_by_model(corrected, t.supply_demand_weekly),
-                            as_of, t.exchange_holidays)
+    rows = master.with_next_report(master.next_week_features_by_model(corrected, t.supply_demand_weekly),
+                                   as_of, t.exchange_holidays)
     scored = models.ensemble_predict(rows, fit, trees, keep=("model_name",))
     per_model = (scored.groupBy("report_date")
                  .pivot("model_name", list(master.BLEND_MEMBERS)).agg(F.first("estimate"))
