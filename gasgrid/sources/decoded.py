@@ -2,9 +2,9 @@
 
 Each input row is one decoded field: latitude and longitude vectors and a
 latitude-by-longitude Kelvin array. The cells kept are every ``stride``-th
-index on both axes that fall inside the forecast box. Latitude indices are
+index on both axes that fall inside the forecast box. Latitude rows are
 exploded and filtered to the box first, so longitudes are only exploded for
-kept rows.
+kept rows, and each exploded row carries only its own slice of the field.
 """
 
 from __future__ import annotations
@@ -25,16 +25,21 @@ def run_instant(requested_at) -> F.Column:
 
 def grid_rows(fields: DataFrame, stride: int = 4, box: dict = BOX) -> DataFrame:
     run = run_instant(F.col("requested_at"))
-    base = fields.select("model_name", "latitudes", "longitudes", "t2m_kelvin", "forecast_hour",
-                         run.alias("forecast_init_date"))
-    rows_i = (base.select("*", F.explode(F.sequence(F.lit(0), F.size("latitudes") - 1, F.lit(stride))).alias("i"))
-              .withColumn("_lat", F.col("latitudes")[F.col("i")])
-              .filter(F.col("_lat").between(box["lat_min"], box["lat_max"])))
-    rows_ij = (rows_i.select("*", F.explode(F.sequence(F.lit(0), F.size("longitudes") - 1, F.lit(stride))).alias("j"))
-               .withColumn("_lon0", F.col("longitudes")[F.col("j")])
-               .withColumn("_lon", F.when(F.col("_lon0") > 180, F.col("_lon0") - 360).otherwise(F.col("_lon0")))
+    # Each latitude is zipped with its row of the field, so an exploded row carries one row of
+    # values, never the whole latitude-by-longitude array.
+    rows_i = (fields.select("model_name", "longitudes", "forecast_hour", run.alias("forecast_init_date"),
+                            F.posexplode(F.arrays_zip(F.col("latitudes").alias("lat"),
+                                                      F.col("t2m_kelvin").alias("row"))).alias("i", "_r"))
+              .filter((F.col("i") % stride == 0)
+                      & F.col("_r.lat").between(box["lat_min"], box["lat_max"]))
+              .select("model_name", "forecast_hour", "forecast_init_date", "i", F.col("_r.lat").alias("_lat"),
+                      F.arrays_zip(F.col("longitudes").alias("lon"), F.col("_r.row").alias("k")).alias("_cells")))
+    lon = F.col("_c.lon")
+    rows_ij = (rows_i.select("*", F.posexplode("_cells").alias("j", "_c")).drop("_cells")
+               .filter(F.col("j") % stride == 0)
+               .withColumn("_lon", F.when(lon > 180, lon - 360).otherwise(lon))
                .filter(F.col("_lon").between(box["lon_min"], box["lon_max"])))
-    k = nan_to_null(F.col("t2m_kelvin")[F.col("i")][F.col("j")])
+    k = nan_to_null(F.col("_c.k"))
     c = kelvin_to_celsius(k)
     f = celsius_to_fahrenheit(c)
     valid = F.timestamp_add("HOUR", F.col("forecast_hour"), F.col("forecast_init_date"))
