@@ -10,7 +10,7 @@ and the marks broken up by a backslash, so that no text can open or close a turn
 read back exactly.
 
 Defined results: null text, role and score count as empty text, empty role and zero; a parent that is
-missing makes its child a root; messages on a cycle of parents belong to no path and are left out; of
+missing makes its child a root; messages without a tree and those on a cycle of parents belong to no path and are left out; of
 equally scored branches the one whose last message has the smaller id comes first.
 """
 
@@ -119,7 +119,8 @@ def threads(rows: DataFrame) -> DataFrame:
     the one before it, by turn, then role and text."""
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     node = F.row_number().over(order).cast("long")
-    return rows.select(F.col("conv_id").alias("tree"), node.alias("node"), "role", "text",
+    # A structure is never null, so rows without an id are a conversation too.
+    return rows.select(F.struct("conv_id").alias("tree"), node.alias("node"), "role", "text",
                        F.lit(0.0).alias("score")).withColumn("parent", F.col("node") - 1)
 
 
@@ -130,7 +131,7 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
         t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     learnt = masked_text("formatted", "mask")
     return found.select(
-        F.col("tree").alias("conv_id"), F.size(turns).cast("long").alias("n_turns"),
+        "tree.conv_id", F.size(turns).cast("long").alias("n_turns"),
         F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
         F.length(learnt).cast("long").alias("loss_chars"), F.sha2(learnt, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gasgrid.llm.tables import read, texts
 
 THRESHOLD = 0.5
-#: Characters before a span that are searched for context words.
+#: Characters before a span, back to the match before it, that are searched for context words.
 CONTEXT = 40
 
 
@@ -91,8 +91,7 @@ def spans_of(kind: Kind, text: str, matches: Column) -> Column:
         match = x["match"]
         begin = so_far["at"] + F.length(x["gap"])
         end = begin + F.coalesce(F.length(match), F.lit(0))
-        lead = F.greatest(begin - CONTEXT, F.lit(0))
-        near = F.lower(F.substring(text, lead + 1, begin - lead)).rlike(kind.context)
+        near = F.lower(F.substring(x["gap"], -CONTEXT, CONTEXT)).rlike(kind.context)
         score = F.round(F.lit(kind.score) + F.when(near, 0.2).otherwise(0.0), 2)
         span = F.array(F.struct(F.lit(kind.name).alias("kind"), begin.alias("start"),
                                 end.alias("end"), F.least(score, F.lit(1.0)).alias("score")))
@@ -119,8 +118,9 @@ def find_spans(docs: DataFrame, text: str = "text", into: str = "spans") -> Data
 def redacted(docs: DataFrame) -> DataFrame:
     """The documents with every span replaced by its kind in angle brackets; overlapping spans
     become one mark. ``n_chars`` follows the new text."""
-    found = find_spans(docs, into="__spans")
-    ordered = F.array_sort(F.transform("__spans", lambda s: F.struct(
+    # Packed in one column, the input's columns can't clash with those of the search.
+    found = find_spans(docs.select(F.struct("*").alias("row"), "text"))
+    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(
         s["start"].alias("start"), (-s["end"]).alias("back"), s["kind"].alias("kind"))))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -134,8 +134,9 @@ def redacted(docs: DataFrame) -> DataFrame:
 
     clean = F.aggregate(ordered, start, step, lambda x: F.concat(
         F.array_join(x["parts"], ""), F.substr("text", x["at"] + 1)))
-    new = found.withColumn("text", F.when(F.size("__spans") > 0, clean).otherwise(F.col("text")))
-    return new.drop("__spans").withColumn("n_chars", F.length("text").cast("long"))
+    new = found.select("row", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")).alias("text"))
+    return new.select(F.col("row").withField("text", F.col("text")).withField(
+        "n_chars", F.length("text").cast("long")).alias("row")).select("row.*")
 
 
 def count_of(kind: str) -> Column:

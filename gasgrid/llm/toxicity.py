@@ -131,8 +131,9 @@ def score(docs: DataFrame, model: list[tuple[int, float]]) -> DataFrame:
             weights[bucket] = weight
         for ids, batch in rows(batches):
             total = np.array([weights[features(t, hashes)].sum() for t in batch]) + weights[-1]
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(1 / (1 + np.exp(-np.clip(total, -700, 35))))], ["doc_id", "score"])
+            with np.errstate(over="ignore"):
+                found = 1 / (1 + np.exp(-total))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(found)], ["doc_id", "score"])
 
     return texts(docs).mapInArrow(run, "doc_id long, score double")
 
