@@ -45,8 +45,8 @@ def test_fingerprints_and_groups_of_texts(documents, odd_rows):
     assert all(r.fingerprint & (2 ** 64 - 1) == wanted[r.doc_id] for r in found)
     roots = plain_roots(set(wanted.values()), 4)
     for r in found:
-        assert r.component_id == min(i for i, v in wanted.items() if i is not None
-                                     and roots[v] == roots[wanted[r.doc_id]])
+        ids = [i for i, v in wanted.items() if i is not None and roots[v] == roots[wanted[r.doc_id]]]
+        assert r.component_id == min(ids, default=None)
 
 
 @pytest.mark.parametrize("max_bits", [3, 4])
