@@ -28,6 +28,8 @@ QUERIES_A_BLOCK = 512
 CANDIDATES_A_BLOCK = 4096
 #: Candidates evaluated between two looks at the stopping rule.
 STEP = 256
+#: Tasks that the pairs of blocks are dealt to at most.
+MOST_TASKS = 10_000
 
 
 def blocks(vectors: DataFrame, rows: int, name: str) -> DataFrame:
@@ -82,9 +84,11 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         rest = np.sqrt(np.maximum(longest - (pivots ** 2).sum(1), 0))
         pivots = np.column_stack([pivots, rest])
     sent = vectors.sparkSession.sparkContext.broadcast((pivots, longest))
-    left = blocks(vectors.filter(is_query), QUERIES_A_BLOCK, "queries")
-    right = blocks(vectors, CANDIDATES_A_BLOCK, "candidates")
-    work = stored(left, "queries").join(stored(right, "candidates"), F.lit(True))
+    left = stored(blocks(vectors.filter(is_query), QUERIES_A_BLOCK, "queries"), "queries")
+    right = stored(blocks(vectors, CANDIDATES_A_BLOCK, "candidates"), "candidates")
+    # A stated number of tasks: by their few bytes, the pairs of blocks would all be put in one.
+    tasks = max(1, min(left.count() * right.count(), MOST_TASKS))
+    work = left.join(right, F.lit(True))
 
     def run(batches):
         pivots, longest = sent.value
@@ -100,7 +104,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
                      pa.array(np.concatenate([s for _, s, _ in found]))],
                     ["query_id", "vec_id", "score"])
 
-    found = work.repartition("queries_block", "candidates_block").mapInArrow(
+    found = work.repartition(tasks, "queries_block", "candidates_block").mapInArrow(
         run, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
