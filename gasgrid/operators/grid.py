@@ -32,7 +32,6 @@ N_CELLS = N_LAT * N_LON
 WRITTEN_REGIONS = ["national", "midwest", "northeast", "texas", "southeast"]
 # Multiplier used when a centre's region has no multiplier for the season.
 DEFAULT_MULTIPLIER = 0.1
-MAX_CENTRES = 5_000
 FIELD_KEY = ["model_name", "forecast_init_date", "valid_date", "lead_days"]
 CELL_KEY = ["model_name", "forecast_init_date", "time", "latitude", "longitude"]
 
@@ -77,9 +76,6 @@ def demand_weight_mask(spark: SparkSession, centres: DataFrame, regions: DataFra
     shared folder and the season totals are read back as two scalars.
     """
     cw = _centre_weights(centres, regions)
-    n_centres = cw.limit(MAX_CENTRES + 1).count()
-    if n_centres > MAX_CENTRES:
-        raise ValueError(f"more than {MAX_CENTRES} demand centres")
     lat_f = _axis_factors(cw, "latitude", LAT0, N_LAT, "lat_idx", sigma)
     lon_f = _axis_factors(cw.select("centre_name", "longitude", F.lit(0.0).alias("ww"), F.lit(0.0).alias("ws")),
                           "longitude", LON0, N_LON, "lon_idx", sigma).drop("ww", "ws")
@@ -110,18 +106,13 @@ def grid_regions(cells: DataFrame, regions: DataFrame) -> DataFrame:
     return cells.join(boxes, cond, "inner").select(*cells.columns, "region")
 
 
-MAX_MASK_REGIONS = 64
+# Rows of the mask per cell and region up to which the rollups broadcast it (about 40 bytes each).
+BROADCAST_MASK_ROWS = 1_600_000
 
 
 def mask_by_region(mask: DataFrame, regions: DataFrame, names: list[str] = WRITTEN_REGIONS) -> DataFrame:
-    """Mask weights per cell and region, keyed by the stored decimal coordinates.
-
-    At most ``MAX_MASK_REGIONS`` regions are allowed, so the result holds at most
-    24,885 x 64 small rows: a proven bound that lets the rollups broadcast it.
-    """
+    """Mask weights per cell and region, keyed by the stored decimal coordinates."""
     wanted = regions.filter(F.col("region").isin(names))
-    if wanted.limit(MAX_MASK_REGIONS + 1).count() > MAX_MASK_REGIONS:
-        raise ValueError(f"more than {MAX_MASK_REGIONS} weather regions")
     member = grid_regions(mask.select("latitude", "longitude", "winter_weight", "summer_weight"), wanted)
     return (member.select(F.col("latitude").cast("decimal(6,3)").alias("latitude"),
                     F.col("longitude").cast("decimal(6,3)").alias("longitude"),
@@ -150,7 +141,7 @@ def weighted_rollup(cells: DataFrame, mask_regions: DataFrame, season: Column, k
     sum(w * hdd) / sum(w), with a NULL CDD counted as 0 over the same cells;
     a zero total weight gives 0.
     """
-    m = F.broadcast(mask_regions)
+    m = broadcast_if_small(mask_regions, BROADCAST_MASK_ROWS)
     w = F.when(F.col("seasonal_mask") == "winter", F.col("winter_weight")).otherwise(F.col("summer_weight"))
     joined = (cells.filter(F.col("hdd_raw").isNotNull())
               .withColumn("seasonal_mask", season)

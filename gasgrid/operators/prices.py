@@ -49,16 +49,18 @@ def with_pre_release_drift(snaps: DataFrame, settles: DataFrame) -> DataFrame:
     sort before settles of the same day, so a release day never sees its own
     settle. The front-month series is one row per trading day, so the single
     window partition holds the trading calendar (about 250 rows a year plus
-    one row per release), which stays small whatever the data volume.
+    one row per release), which stays small whatever the data volume. The settle
+    travels in a structure, so a day stored without one gives a NULL drift
+    rather than an older price.
     """
     s = settles.select(F.col("trade_date").alias("_day"), F.lit(1).alias("_ord"),
-                       F.col("front_month_settle").alias("_settle"))
+                       F.struct("front_month_settle").alias("_settle"))
     p = snaps.withColumn("_day", F.col("trade_date")).withColumn("_ord", F.lit(0))
     w = (Window.partitionBy(F.lit("front_month")).orderBy("_day", "_ord")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     both = p.unionByName(s, allowMissingColumns=True)
     last = F.last("_settle", ignorenulls=True).over(w)
-    drift = F.bround(F.col("price_t_minus_5min") - F.col("_prev_settle"), 4).cast("decimal(8,4)")
+    drift = F.bround(F.col("price_t_minus_5min") - F.col("_prev_settle.front_month_settle"), 4).cast("decimal(8,4)")
     return (both.withColumn("_prev_settle", last).filter(F.col("_ord") == 0)
             .withColumn("pre_release_drift", drift)
             .drop("_day", "_ord", "_settle", "_prev_settle"))
@@ -84,13 +86,22 @@ def price_features(history: DataFrame) -> DataFrame:
 
 
 def moments(df: DataFrame, xs: list[str], y: str) -> dict:
-    """Sums of x x', x y, y and y² with the row count, as NumPy arrays (one aggregate)."""
+    """Row count, sums of x x', x y, y and y², and each x's range, as NumPy arrays (one aggregate)."""
+    r = df.agg(*moment_columns(xs, y)).first()
+    return moments_of(r, len(xs))
+
+
+def moment_columns(xs: list[str], y: str) -> list[Column]:
     k = len(xs)
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col(y)).alias("sy"), F.sum(F.col(y) * F.col(y)).alias("syy")]
     aggs += [F.sum(F.col(a)).alias(f"s_{i}") for i, a in enumerate(xs)]
     aggs += [F.sum(F.col(a) * F.col(y)).alias(f"sy_{i}") for i, a in enumerate(xs)]
     aggs += [F.sum(F.col(xs[i]) * F.col(xs[j])).alias(f"sxx_{i}_{j}") for i in range(k) for j in range(i, k)]
-    r = df.agg(*aggs).first().asDict()
+    aggs += [f(F.col(a)).alias(f"{name}_{i}") for i, a in enumerate(xs) for name, f in (("lo", F.min), ("hi", F.max))]
+    return aggs
+
+
+def moments_of(r, k: int) -> dict:
     n = int(r["n"] or 0)
     sxx = np.zeros((k, k))
     for i in range(k):
@@ -98,7 +109,9 @@ def moments(df: DataFrame, xs: list[str], y: str) -> dict:
             sxx[i, j] = sxx[j, i] = r[f"sxx_{i}_{j}"] or 0.0
     return {"n": n, "sy": r["sy"] or 0.0, "syy": r["syy"] or 0.0,
             "sx": np.array([r[f"s_{i}"] or 0.0 for i in range(k)]),
-            "sxy": np.array([r[f"sy_{i}"] or 0.0 for i in range(k)]), "sxx": sxx}
+            "sxy": np.array([r[f"sy_{i}"] or 0.0 for i in range(k)]), "sxx": sxx,
+            "lo": np.array([r[f"lo_{i}"] or 0.0 for i in range(k)], float),
+            "hi": np.array([r[f"hi_{i}"] or 0.0 for i in range(k)], float)}
 
 
 def linear_expr(cols: list[str], coefs, intercept: float = 0.0) -> Column:
@@ -119,7 +132,7 @@ def standardized_ridge(m: dict, alpha: float) -> tuple[np.ndarray, np.ndarray, n
     ybar = m["sy"] / n
     cov = m["sxx"] / n - np.outer(mu, mu)
     sd = np.sqrt(np.clip(np.diag(cov), 0.0, None))
-    scale = np.where(sd > 1e-12 * np.maximum(1.0, np.abs(mu)), sd, 1.0)
+    scale = np.where((m["hi"] > m["lo"]) & (sd > 0), sd, 1.0)
     zz = n * cov / np.outer(scale, scale)
     zy = (m["sxy"] - n * mu * ybar) / scale
     beta = np.linalg.solve(zz + alpha * np.eye(len(mu)), zy)
@@ -163,7 +176,8 @@ def price_sensitivity_fit(features: DataFrame, min_rows: int = 15, ridge_alpha:
     sst = m["syy"] - m["sy"] ** 2 / n
     r2 = 1.0 - (r["sse"] or 0.0) / sst if sst > 0 else 0.0
     # Ridge companion on the eight standardised features.
-    mf = {"n": n, "sy": m["sy"], "syy": m["syy"], "sx": m["sx"][1:], "sxy": m["sxy"][1:], "sxx": m["sxx"][1:, 1:]}
+    mf = {"n": n, "sy": m["sy"], "syy": m["syy"], "sx": m["sx"][1:], "sxy": m["sxy"][1:], "sxx": m["sxx"][1:, 1:],
+          "lo": m["lo"][1:], "hi": m["hi"][1:]}
     mu, scale, rb, ybar = standardized_ridge(mf, ridge_alpha)
     ridge_coef = rb / scale
     ridge_icept = ybar - float(np.dot(ridge_coef, mu))
@@ -182,7 +196,7 @@ def fit_table(spark, fit) -> DataFrame:
 
 
 def impact_scenarios(spark) -> DataFrame:
-    """Surprise -20..20 step 5, percentile 20/50/80, winter or not, drift 0 (90 rows)."""
+    """Surprise -20..20 step 5, percentile 20/50/80, winter or not, drift 0 (54 rows)."""
     return (spark.range(1)
             .select(F.explode(F.sequence(F.lit(-20), F.lit(20), F.lit(5))).alias("surprise"))
             .select(F.col("surprise").cast("double").alias("surprise"))

@@ -92,7 +92,8 @@ CONSENSUS_KEY = ["report_date", "published_at", "source_name"]
 SUPPLY_KEY = ["week_ending_date", "published_at"]
 REGIONAL_KEY = ["model_name", "forecast_date", "init_hour", "valid_date", "lead_days", "region"]
 CELL_KEY = ["forecast_init_date", "time", "model_name", "latitude", "longitude"]
-ALERT_KEY = ["kind", "key"]
+# A series can alert again on a later date.
+ALERT_KEY = ["kind", "key", "as_of"]
 CHECK_KEY = ["check_date", "model_name", "region", "lead_days"]
 
 
@@ -139,7 +140,7 @@ def fundamentals_weekly_job(spark: SparkSession, data_dir: str, store_root: str
 # -- release day ----------------------------------------------------------------
 
 RELEASE_UPDATE = ["actual_bcf", "directional_signal", "actual_signal", "signal_correct", "confidence_score",
-                  "pre_release_price_drift", "model_vs_consensus_bcf", "analyst_consensus_bcf", "model_estimate_bcf"]
+                  "pre_release_price_drift", "model_vs_consensus_bcf"]
 INTRADAY_UPDATE = ["price_t_plus_1min", "price_t_plus_5min", "price_t_plus_15min", "move_15min",
                    "pre_release_drift"]
 
@@ -224,8 +225,8 @@ def weather_archive_job(spark: SparkSession, data_dir: str, store_root: str | No
     a_rows = store.committed("regional_forecasts", apath)
     # Dedupe old runs and drop expired rows: one new hot snapshot, plus the kept rows by tier and run date.
     kept = archive.retention_tiers(archive.dedup_hot_tier(t.grid_forecasts, as_of), as_of)
-    store.append("grid_tiers", kept.withColumn("run_date", F.to_date("forecast_init_date")),
-                 partition_by=["tier", "run_date"])
+    store.replace("grid_tiers", kept.withColumn("run_date", F.to_date("forecast_init_date")),
+                  partition_by=["tier", "run_date"])
     store.replace("grid_forecasts", kept.drop("tier"))
     store.append_new("alerts", alerts.archive_alert(f_rows, a_rows, as_of), ALERT_KEY)
     per_model = (f_rows.groupBy("model_name").agg(F.count(F.lit(1)).alias("forecast_rows"))

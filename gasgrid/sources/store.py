@@ -72,7 +72,8 @@ class TableStore:
             reader = self.spark.read
             if schema is not None:
                 reader = reader.schema(schema)
-            frames.append(reader.parquet(*paths))
+            # Commits are read one by one: partition columns are found per folder.
+            frames += [reader.parquet(p) for p in paths]
         if not frames:
             if schema is None:
                 raise KeyError(f"table {name} has no rows and no schema")
@@ -116,22 +117,22 @@ class TableStore:
         return reader.parquet(path)
 
     def append_new(self, name: str, batch: DataFrame, keys: list[str]) -> str:
-        """Insert-if-absent on ``keys``: rows whose key is already stored are skipped."""
+        """Insert-if-absent on ``keys``: one row per new key; keys already stored are skipped."""
         current = self.read(name).select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
         cond = None
         for k in keys:
             c = F.col(k).eqNullSafe(F.col(f"_stored_{k}"))
             cond = c if cond is None else cond & c
-        fresh = batch.join(current, cond, "left_anti")
+        fresh = batch.join(current, cond, "left_anti").dropDuplicates(keys)
         return self.append(name, fresh)
 
-    def replace(self, name: str, df: DataFrame) -> str:
+    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write a full new snapshot; readers switch to it once it is committed.
 
         ``df`` may read the current contents: they stay in place while the new
         snapshot is written, because it goes to a new folder.
         """
-        return self._write(name, df, "snapshot")
+        return self._write(name, df, "snapshot", partition_by)
 
     def upsert(self, name: str, batch: DataFrame, keys: list[str], update_cols: list[str]) -> str:
         """New keys are inserted; existing keys take ``update_cols`` from the batch, even NULLs.

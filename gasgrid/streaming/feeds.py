@@ -17,8 +17,6 @@ from gasgrid.sources.tables import SCHEMAS
 from gasgrid.streaming.sink import EpochSink, run_available, stream_reader
 
 DELIVERY_KEY = ["feed", "series_id", "request_date", "body"]
-# Above this many request dates in one micro-batch, earlier deliveries are read without a date filter.
-MAX_PRUNED_DATES = 1_000
 LANDED_SCHEMA = SCHEMAS["landed_responses"]
 
 
@@ -42,11 +40,10 @@ def stream_landed_dedup(spark: SparkSession, source: str, sink_path: str, checkp
     stream = stream_reader(spark, LANDED_SCHEMA, source, max_files)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        earlier = sink.read(before_epoch=epoch)
-        # Only the request dates this batch carries can hold its repeats: read just those partitions.
-        days = batch.select("request_date").distinct().limit(MAX_PRUNED_DATES + 1).collect()
-        if len(days) <= MAX_PRUNED_DATES:
-            earlier = earlier.filter(F.col("request_date").isin(sorted(r["request_date"] for r in days)))
+        # Only the request dates this batch carries can hold its repeats: the join on the partition
+        # column lets Spark read just those partitions.
+        earlier = sink.read(before_epoch=epoch).join(
+            batch.select("request_date").distinct(), "request_date", "left_semi")
         sink.write(dedup_batch(batch, earlier), epoch)
 
     run_available(stream, handle, checkpoint)

@@ -32,10 +32,6 @@ ROLLUP_SCHEMA = T.StructType([
 ROLLUP_KEY = ["model_name", "forecast_date", "init_hour", "valid_date", "lead_days", "region"]
 
 
-# Above this many runs in one micro-batch, the batch reads the landing copy without partition filters.
-MAX_PRUNED_RUNS = 1_000
-
-
 def stream_regional_rollup(spark: SparkSession, source: str, mask_regions: DataFrame, landing: str,
                            sink_path: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Regional degree days per 12-hour model cycle as grid rows land.
@@ -55,12 +51,10 @@ def stream_regional_rollup(spark: SparkSession, source: str, mask_regions: DataF
         # Fields touched by this batch, keyed by model and 12-hour cycle window.
         touched = (batch.select("model_name", F.window("forecast_init_date", "12 hours").start.alias("_cycle"),
                                 "valid_date", "lead_days").distinct())
-        runs = batch.select("model_name", "run_date").distinct().limit(MAX_PRUNED_RUNS + 1).collect()
-        landed_rows = cells.read().filter(F.col("_epoch") <= epoch)
-        if len(runs) <= MAX_PRUNED_RUNS:
-            landed_rows = landed_rows.filter(
-                F.col("model_name").isin(sorted({r["model_name"] for r in runs}))
-                & F.col("run_date").isin(sorted({r["run_date"] for r in runs})))
+        # The join on the partition columns lets Spark read just the runs that the batch touched.
+        runs = batch.select("model_name", "run_date").distinct()
+        landed_rows = cells.read().filter(F.col("_epoch") <= epoch).join(
+            runs, ["model_name", "run_date"], "left_semi")
         rows = (landed_rows.drop("_epoch", "run_date")
                 .withColumn("_cycle", F.window("forecast_init_date", "12 hours").start)
                 .join(touched, ["model_name", "_cycle", "valid_date", "lead_days"], "left_semi").drop("_cycle"))

@@ -40,3 +40,32 @@ def test_write_after_an_interrupted_commit(spark, sf001):
     os.makedirs(os.path.join(root, "exchange_holidays", "000002-append"))
     store.append("exchange_holidays", rows.limit(1))
     assert store.read("exchange_holidays").count() == rows.count() + 2
+
+
+def test_partitioned_snapshots_and_repeats_in_a_batch(spark):
+    """Made up: a table written twice by partition stays readable, and a key enters once."""
+    root = tempfile.mkdtemp(prefix="store-", dir="/tmp")
+    store = TableStore(spark, root, schemas=jobs.JOB_SCHEMAS)
+    alert = ("model_drift", "GFS|texas|1", "m")
+    rows = spark.createDataFrame([(*alert, d) for d in ("2026-03-01", "2026-03-01", "2026-03-02")],
+                                 "kind string, key string, message string, as_of string")
+    for _ in range(2):
+        store.append_new("alerts", rows.selectExpr("kind", "key", "date(as_of) as_of", "message"), jobs.ALERT_KEY)
+    assert store.read("alerts").count() == 2
+    tiers = spark.createDataFrame([("hot", "GFS"), ("cold", "GFS")], "tier string, model_name string")
+    for _ in range(2):
+        store.append("grid_tiers", tiers, partition_by=["tier"])
+    assert sorted(r.tier for r in store.read("grid_tiers").collect()) == ["cold", "cold", "hot", "hot"]
+    store.replace("grid_tiers", tiers, partition_by=["tier"])
+    assert store.read("grid_tiers").count() == 2
+
+
+def test_drift_needs_the_last_settle(spark):
+    """Made up: the settle of the day before the release is missing."""
+    from gasgrid.operators.prices import with_pre_release_drift
+    snaps = spark.sql("select date'2026-03-05' trade_date, cast(3.1 as decimal(8,4)) price_t_minus_5min "
+                      "union all select date'2026-03-04', cast(3.1 as decimal(8,4))")
+    settles = spark.sql("select date'2026-03-04' trade_date, cast(null as decimal(8,4)) front_month_settle "
+                        "union all select date'2026-03-03', cast(3.0 as decimal(8,4))")
+    found = {str(r.trade_date): r.pre_release_drift for r in with_pre_release_drift(snaps, settles).collect()}
+    assert found["2026-03-05"] is None and float(found["2026-03-04"]) == 0.1

@@ -131,3 +131,13 @@ def test_weather_model_estimates_blend_the_members(spark, sf001):
 
 def test_blend_accuracy_matches_sql(spark, sf01):
     assert assert_same(pm.weather_blend_accuracy(spark, sf01), pm.WEATHER_BLEND_ACCURACY_SQL, sf01) > 0
+
+
+def test_constant_columns_have_scale_one(spark):
+    """Made up: constants whose squares don't add up exactly."""
+    from gasgrid.operators.models import cross_validated_mae, storage_ridge_fit
+    rows = [(f"2024-01-{i + 1:02d}", 0.1, 101.37, float(i), 3.0 * i) for i in range(25)]
+    frame = spark.createDataFrame(rows, "report_date string, a double, b double, c double, net_change_bcf double")
+    fit = storage_ridge_fit(frame, feature_cols=["a", "b", "c"])
+    assert fit.scale[:2] == [1.0, 1.0] and fit.scale[2] > 7
+    assert all(r.mae < 10 for r in cross_validated_mae(frame, feature_cols=["a", "b", "c"]).collect())
