@@ -28,20 +28,22 @@ from gasgrid.llm.tables import read, rows, texts
 #: Labelled texts of either class that the fit reads at most.
 SAMPLE = 4000
 BUCKETS = 1 << 20
-EPOCHS = 3
-ALPHA, BETA, L1, L2 = 0.1, 1.0, 0.5, 0.1
+EPOCHS = 5
+ALPHA, BETA, L1, L2 = 1.0, 1.0, 4.0, 0.1
 THRESHOLD = 0.7
+#: Letters at the start of a word that are features too.
+BEGINNINGS = (3, 4, 5, 7)
 #: Odd multipliers that tell the kinds of features apart.
 NEIGHBOURS, SKIPPED = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 WORDS = re.compile(r"\w+").findall
 
 
 class Hashes(dict):
-    """Hashes of a word and of its first four and five letters."""
+    """Hashes of a word and of its beginnings."""
 
-    def __missing__(self, word: str) -> tuple[int, int, int]:
+    def __missing__(self, word: str) -> tuple[int, ...]:
         digest = xxhash.xxh64_intdigest
-        found = digest(word), digest(word[:4], 1), digest(word[:5], 2)
+        found = digest(word), *(digest(word[:n], n) for n in BEGINNINGS)
         if len(self) > 400_000:
             self.clear()
         self[word] = found
@@ -51,7 +53,7 @@ class Hashes(dict):
 def features(text: str, known: Hashes) -> np.ndarray:
     """The different hashed features of a whole text."""
     words = WORDS(text.lower())
-    h = np.array([known[w] for w in words], np.uint64).reshape(-1, 3)
+    h = np.array([known[w] for w in words], np.uint64).reshape(-1, 1 + len(BEGINNINGS))
     one = h[:, 0]
     with np.errstate(over="ignore"):
         pairs = one[:-1] * NEIGHBOURS + one[1:]
