@@ -53,7 +53,7 @@ def stream_rolling_bias(spark: SparkSession, data_dir: str, folder: str | None =
 
 def stream_drift_monitor(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                          folder: str | None = None) -> DataFrame:
-    """Drift checks from residuals arriving in check-date order.
+    """Drift checks as residuals arrive.
 
     The residuals are derived from the stored regional forecasts by the batch
     residual job and written as the stream's source files.
@@ -62,5 +62,6 @@ def stream_drift_monitor(spark: SparkSession, data_dir: str, as_of: dt.date = DE
     f = folder or run_folder(spark, "stream-drift")
     (recent_residual(spark, data_dir, as_of).repartitionByRange(4, "check_date")
      .sortWithinPartitions("check_date").write.parquet(f"{f}/residuals"))
-    return weather.stream_drift_monitor(spark, f"{f}/residuals", f"{f}/sink", f"{f}/checkpoint").select(
+    return weather.stream_drift_monitor(spark, f"{f}/residuals", f"{f}/landing", f"{f}/sink",
+                                        f"{f}/checkpoint").select(
         "check_date", "model_name", "region", "lead_days", "z_score", "streak", "alert", "recommended_window")

@@ -6,20 +6,18 @@ observations affect), from everything landed so far, and written with the
 batch id; the final result is the newest row per key. Late rows for a closed
 cycle are therefore counted, and a replayed batch rewrites its own output.
 
-Drift checks keep the last 30 residuals per model, region and lead as keyed
-state (``applyInPandasWithState``), so each check needs no history scan.
+Drift checks are judged again from a series' earliest new residual on, so a late
+one counts in every check after it. A field or region that loses its last valued
+cell is withdrawn from the rollup.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from gasgrid.operators import bias, grid
+from gasgrid.operators import accuracy, bias, grid
 from gasgrid.sources.tables import SCHEMAS
 from gasgrid.streaming.sink import EpochSink, run_available, stream_reader
 
@@ -29,7 +27,17 @@ ROLLUP_SCHEMA = T.StructType([
     T.StructField("model_name", T.StringType()), T.StructField("region", T.StringType()),
     T.StructField("seasonal_mask", T.StringType()), T.StructField("pop_weighted_hdd", T.DoubleType()),
     T.StructField("pop_weighted_cdd", T.DoubleType())])
-ROLLUP_KEY = ["model_name", "forecast_date", "init_hour", "valid_date", "lead_days", "region"]
+ROLLUP_FIELD = ["model_name", "forecast_date", "init_hour", "valid_date", "lead_days"]
+ROLLUP_KEY = [*ROLLUP_FIELD, "region"]
+
+
+def with_withdrawn(rollup: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The rollup of a batch, and a row marked ``withdrawn`` for each key that only ``earlier`` has."""
+    values = [c for c in rollup.columns if c not in ROLLUP_KEY]
+    both = rollup.withColumn("withdrawn", F.lit(False)).unionByName(
+        earlier.select(*rollup.columns).withColumn("withdrawn", F.lit(True)))
+    return both.groupBy(*ROLLUP_KEY).agg(F.min(F.struct("withdrawn", *values)).alias("_row")).select(
+        *ROLLUP_KEY, "_row.*")
 
 
 def stream_regional_rollup(spark: SparkSession, source: str, mask_regions: DataFrame, landing: str,
@@ -42,7 +50,8 @@ def stream_regional_rollup(spark: SparkSession, source: str, mask_regions: DataF
     schema = SCHEMAS["grid_forecasts"]
     landing_schema = T.StructType(list(schema.fields) + [T.StructField("run_date", T.DateType())])
     cells = EpochSink(spark, landing, landing_schema, partition_by=["model_name", "run_date"])
-    out = EpochSink(spark, sink_path, ROLLUP_SCHEMA)
+    out = EpochSink(spark, sink_path, T.StructType(
+        [*ROLLUP_SCHEMA.fields, T.StructField("withdrawn", T.BooleanType())]))
     stream = stream_reader(spark, schema, source, max_files)
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -58,10 +67,13 @@ def stream_regional_rollup(spark: SparkSession, source: str, mask_regions: DataF
         rows = (landed_rows.drop("_epoch", "run_date")
                 .withColumn("_cycle", F.window("forecast_init_date", "12 hours").start)
                 .join(touched, ["model_name", "_cycle", "valid_date", "lead_days"], "left_semi").drop("_cycle"))
-        out.write(grid.regional_degree_days(rows, mask_regions), epoch)
+        fields = batch.select("model_name", F.col("run_date").alias("forecast_date"),
+                              F.hour("forecast_init_date").alias("init_hour"), "valid_date", "lead_days").distinct()
+        earlier = out.read(before_epoch=epoch).join(fields, ROLLUP_FIELD, "left_semi")
+        out.write(with_withdrawn(grid.regional_degree_days(rows, mask_regions), earlier), epoch)
 
     run_available(stream, handle, checkpoint)
-    return out.newest_per_key(ROLLUP_KEY)
+    return out.newest_per_key(ROLLUP_KEY).filter(~F.col("withdrawn")).drop("withdrawn")
 
 
 BIAS_SCHEMA = T.StructType([
@@ -114,57 +126,26 @@ RESIDUAL_SCHEMA = T.StructType([
     T.StructField("check_date", T.DateType()), T.StructField("model_name", T.StringType()),
     T.StructField("region", T.StringType()), T.StructField("lead_days", T.IntegerType()),
     T.StructField("residual", T.DoubleType()), T.StructField("n", T.LongType())])
-STATE_SCHEMA = T.StructType([T.StructField("history", T.ArrayType(T.DoubleType())),
-                             T.StructField("last_check", T.DateType())])
-
-
-def drift_step(history: list[float], residual: float | None, window: int = 30, min_history: int = 5):
-    """One drift check against the newest-first history (NULLs already removed)."""
-    h = [x for x in history[:window] if x is not None]
-    if residual is None or len(h) < min_history:
-        return 0.0, 0, False, 30
-    sd = float(np.std(np.array(h)))
-    sigma = sd if sd != 0 else 1e-6
-    z = abs(residual) / sigma
-    streak = 0
-    for x in h:
-        if abs(x) / sigma > 2:
-            streak += 1
-        else:
-            break
-    streak += 1 if z > 2 else 0
-    alert = streak >= 3
-    return round(z, 3), streak, alert, 7 if alert else 30
-
-
-def _drift_state_fn(key, frames, state):
-    history: list = []
-    last = None
-    if state.exists:
-        history, last = list(state.get[0]), state.get[1]
-    out = []
-    # Rows of one key may come in several chunks; apply them in check-date order.
-    pdf = pd.concat(list(frames), ignore_index=True).sort_values("check_date", kind="stable")
-    for row in pdf.itertuples(index=False):
-        residual = None if pd.isna(row.residual) else float(row.residual)
-        z, streak, alert, win = drift_step(history, residual)
-        out.append((row.check_date, key[0], key[1], key[2], z, streak, alert, win))
-        if residual is not None:
-            history = ([residual] + history)[:30]
-        last = row.check_date
-    state.update((history, last))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in CHECK_SCHEMA.fields])
-
-
-def stream_drift_monitor(spark: SparkSession, source: str, sink_path: str, checkpoint: str,
+
+
+def stream_drift_monitor(spark: SparkSession, source: str, landing: str, sink_path: str, checkpoint: str,
                          max_files: int | None = None) -> DataFrame:
-    """Drift checks from a stream of residuals; the last 30 residuals per key are the state."""
+    """Drift checks as residuals arrive, in any order.
+
+    The landed residuals are the state. A batch judges the checks of its series from its own
+    earliest date on, with the rule of the batch job; the newest judgement of a check counts.
+    """
+    residuals = EpochSink(spark, landing, RESIDUAL_SCHEMA, partition_by=["model_name"])
+    out = EpochSink(spark, sink_path, CHECK_SCHEMA)
     stream = stream_reader(spark, RESIDUAL_SCHEMA, source, max_files)
-    checks = stream.groupBy("model_name", "region", "lead_days").applyInPandasWithState(
-        _drift_state_fn, CHECK_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    query = (checks.writeStream.format("parquet").option("path", sink_path)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.schema(CHECK_SCHEMA).parquet(sink_path)
+    series = ["model_name", "region", "lead_days"]
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        residuals.write(batch, epoch)
+        touched = batch.groupBy(*series).agg(F.min("check_date").alias("_first"))
+        known = residuals.read().filter(F.col("_epoch") <= epoch).join(touched, series, "left_semi")
+        checks = accuracy.drift_monitor(known).join(touched, series)
+        out.write(checks.filter(F.col("check_date") >= F.col("_first")), epoch)
+
+    run_available(stream, handle, checkpoint)
+    return out.newest_per_key([*series, "check_date"])

@@ -89,11 +89,16 @@ def test_drift_stream_equals_batch(spark):
             for m in ("AIFS", "EURO_HRES") for i, v in enumerate(vals)]
     df = spark.createDataFrame(rows, weather.RESIDUAL_SCHEMA)
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    _land(df, "check_date", 5, f"{run}/src")
-    got = weather.stream_drift_monitor(spark, f"{run}/src", f"{run}/sink", f"{run}/cp", max_files=1)
+    # One residual of the unusual days lands after everything else.
+    late = F.col("check_date") == F.lit(start + dt.timedelta(days=31))
+    _land(df.filter(~late), "check_date", 3, f"{run}/src")
+    _land(df.filter(late), "check_date", 1, f"{run}/src", start=3)
+    got = weather.stream_drift_monitor(spark, f"{run}/src", f"{run}/landing", f"{run}/sink", f"{run}/cp",
+                                       max_files=1)
     want = accuracy.drift_monitor(df)
     cols = ["check_date", "model_name", "region", "lead_days", "z_score", "streak", "alert", "recommended_window"]
     assert _rows(got, cols) == _rows(want, cols)
+    assert got.filter("alert").count() == want.filter("alert").count() > 0
 
 
 def test_regional_rollup_stream_counts_late_rows(spark, sf001):
@@ -106,12 +111,20 @@ def test_regional_rollup_stream_counts_late_rows(spark, sf001):
     _land(rows, "ingest_seq", 3, f"{run}/src")
     late = rows.filter(F.col("forecast_init_date") == runs[0]).withColumn("ingest_seq", F.col("ingest_seq") + 10**9) \
         .withColumn("hdd_raw", (F.col("hdd_raw") + F.lit(1)).cast("decimal(6,2)"))
+    # ... and all cells of one field of the second run again without values: its rows go
+    field = rows.filter(F.col("forecast_init_date") == runs[1]).select(
+        "model_name", "forecast_init_date", "valid_date", "lead_days").orderBy("model_name", "valid_date").limit(1)
+    emptied = rows.join(field, field.columns, "left_semi").select(rows.columns).withColumns({
+        "ingest_seq": F.col("ingest_seq") + 10**9, "hdd_raw": F.lit(None).cast("decimal(6,2)"),
+        "cdd_raw": F.lit(None).cast("decimal(6,2)")})
+    before = grid.regional_degree_days(rows, mask).count()
+    late = late.unionByName(emptied)
     _land(late, "ingest_seq", 1, f"{run}/src", start=3)
     got = weather.stream_regional_rollup(spark, f"{run}/src", mask, f"{run}/landing", f"{run}/sink", f"{run}/cp",
                                          max_files=1)
     want = grid.regional_degree_days(rows.unionByName(late), mask)
     cols = weather.ROLLUP_KEY + ["seasonal_mask", "pop_weighted_hdd", "pop_weighted_cdd"]
     g1, w1 = _rows(got, cols), _rows(want, cols)
-    assert len(g1) == len(w1) and len(g1) > 0
+    assert before > len(g1) == len(w1) > 0
     for a, b in zip(g1, w1):
         assert a[:7] == b[:7] and abs(a[7] - b[7]) < 1e-9 and abs(a[8] - b[8]) < 1e-9
