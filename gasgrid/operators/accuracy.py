@@ -48,6 +48,38 @@ def accuracy_by_lead(errors: DataFrame, min_pairs: int = 3) -> DataFrame:
             .filter(F.col("n") >= min_pairs))
 
 
+def degree_day_accuracy(corrected: DataFrame, actuals: DataFrame, min_pairs: int = 3) -> DataFrame:
+    """Accuracy of raw and of corrected HDD and CDD per model, region and lead.
+
+    A pair needs a raw forecast and an observation, so both are scored on the same pairs.
+    """
+    variable = lambda v: F.struct(
+        F.lit(v).alias("variable"), F.col(f"actual_{v}").cast("double").alias("observed"),
+        F.col(f"pop_weighted_{v}_raw").alias("raw"), F.col(f"pop_weighted_{v}_corrected").alias("corrected"))
+    pairs = corrected.join(actuals, ["valid_date", "region"]).select(
+        "model_name", "region", "lead_days", F.inline(F.array(variable("hdd"), variable("cdd"))))
+    errors = pairs.filter(F.col("raw").isNotNull() & F.col("observed").isNotNull()).withColumns(
+        {k: F.col(k) - F.col("observed") for k in ("raw", "corrected")})
+    named = [m.alias(f"{name}_{k}") for k in ("raw", "corrected")
+             for name, m in zip(("mae", "rmse", "mean_error"), _metrics(k, None), strict=True)]
+    return (errors.groupBy("variable", "model_name", "region", "lead_days")
+            .agg(F.count(F.lit(1)).alias("n"), *named).filter(F.col("n") >= min_pairs))
+
+
+def model_ranking(scorecard: DataFrame, min_obs: int = 26) -> DataFrame:
+    """Rank of each model per region, lead and metric of a scorecard.
+
+    Models with few observations come after all others; the smallest error, or bias of either
+    sign, is best.
+    """
+    long = scorecard.unpivot(["region", "lead_days", "model_name", "n"], ["mae_hdd", "rmse_hdd", "bias_hdd"],
+                             "metric", "value")
+    best_first = Window.partitionBy("region", "lead_days", "metric").orderBy(
+        F.col("n") < min_obs, F.abs("value").asc_nulls_last(), "model_name")
+    return long.select("region", "lead_days", "metric", "model_name", "value", "n",
+                       F.row_number().over(best_first).alias("rank"))
+
+
 def model_scorecard(corrected: DataFrame, actuals: DataFrame, as_of: dt.date | str,
                     lookback_days: int = 90, models: list[str] | None = None,
                     regions: list[str] | None = None) -> DataFrame:

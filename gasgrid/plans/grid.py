@@ -49,6 +49,11 @@ def grid_mean_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.grid_mean_degree_days(Tables(spark, data_dir).grid_forecasts)
 
 
+def grid_error_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each weather model errs: temperature error per grid cell and lead."""
+    return grid.grid_error_map(Tables(spark, data_dir).grid_forecasts)
+
+
 def archive_candidates(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Model and run-date pairs due for archiving."""
     t = Tables(spark, data_dir)
@@ -160,3 +165,14 @@ QUALIFY row_number() OVER (PARTITION BY model_name, forecast_init_date, time, la
 UNION ALL
 SELECT * FROM grid_forecasts WHERE DATE '2026-03-27' - CAST(forecast_init_date AS DATE) < 75
 """
+
+GRID_ERROR_MAP_SQL = """
+WITH d AS (SELECT DISTINCT ON (model_name, forecast_init_date, time, latitude, longitude) *
+           FROM grid_forecasts ORDER BY ingest_seq DESC),
+o AS (SELECT DISTINCT ON (valid_date, latitude, longitude) valid_date, latitude, longitude, t2m_fahrenheit AS o
+      FROM d WHERE model_name = 'ACTUAL' AND lead_days = 0 ORDER BY ingest_seq DESC)
+SELECT model_name, lead_days, latitude, longitude, COUNT(*) AS n,
+       AVG(CAST(t2m_fahrenheit - o AS DOUBLE)) AS mean_error, AVG(ABS(CAST(t2m_fahrenheit - o AS DOUBLE))) AS mae
+FROM d JOIN o USING (valid_date, latitude, longitude)
+WHERE model_name <> 'ACTUAL' AND t2m_fahrenheit IS NOT NULL AND o IS NOT NULL GROUP BY ALL
+"""

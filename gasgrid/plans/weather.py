@@ -55,6 +55,16 @@ def accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.accuracy_by_lead(accuracy.corrected_errors(c, a))
 
 
+def degree_day_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of HDD and CDD before and after bias correction, to see whether correcting helps."""
+    return accuracy.degree_day_accuracy(*corrected_and_actuals(spark, data_dir))
+
+
+def model_ranking(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Models ranked within each region and lead by every error measure of the ninety-day scorecard."""
+    return accuracy.model_ranking(model_scorecard(spark, data_dir, as_of))
+
+
 def model_scorecard(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Ninety-day corrected-HDD scorecard as of a date."""
     f, a = _inputs(spark, data_dir)
@@ -181,6 +191,21 @@ SELECT model_name, region, lead_days, round_even(AVG(ABS(err)), 4) AS mae,
 FROM x WHERE err IS NOT NULL GROUP BY ALL HAVING COUNT(*) >= 3
 """
 
+DEGREE_DAY_ACCURACY_SQL = "WITH " + _BASE_CTES + """,
+x AS (SELECT 'hdd' AS variable, c.model_name, c.region, c.lead_days, a.actual_hdd AS observed,
+             c.pop_weighted_hdd_raw AS r, c.pop_weighted_hdd_corrected AS k
+      FROM c JOIN a USING (valid_date, region)
+      UNION ALL
+      SELECT 'cdd', c.model_name, c.region, c.lead_days, a.actual_cdd,
+             c.pop_weighted_cdd_raw, c.pop_weighted_cdd_corrected
+      FROM c JOIN a USING (valid_date, region))
+SELECT variable, model_name, region, lead_days, COUNT(*) AS n,
+       AVG(ABS(r - observed)) AS mae_raw, SQRT(AVG((r - observed) ** 2)) AS rmse_raw,
+       AVG(r - observed) AS mean_error_raw, AVG(ABS(k - observed)) AS mae_corrected,
+       SQRT(AVG((k - observed) ** 2)) AS rmse_corrected, AVG(k - observed) AS mean_error_corrected
+FROM x WHERE r IS NOT NULL AND observed IS NOT NULL GROUP BY ALL HAVING COUNT(*) >= 3
+"""
+
 MODEL_SCORECARD_SQL = "WITH " + _BASE_CTES + """,
 x AS (SELECT c.model_name, c.region, c.lead_days,
              c.pop_weighted_hdd_corrected - CAST(a.actual_hdd AS DOUBLE) AS err
@@ -253,3 +278,13 @@ FROM d JOIN x ON x.model_name = d.model_name AND x.region = d.region AND x.lead_
              AND x.valid_date BETWEEN d.as_of_date - 90 AND d.as_of_date
 GROUP BY ALL
 """
+
+MODEL_RANKING_SQL = f"""
+WITH scorecard AS ({MODEL_SCORECARD_SQL}),
+x AS (SELECT region, lead_days, 'mae_hdd' AS metric, model_name, mae_hdd AS value, n FROM scorecard
+      UNION ALL SELECT region, lead_days, 'rmse_hdd', model_name, rmse_hdd, n FROM scorecard
+      UNION ALL SELECT region, lead_days, 'bias_hdd', model_name, bias_hdd, n FROM scorecard)
+SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY region, lead_days, metric
+  ORDER BY n >= 26 DESC, ABS(value) NULLS LAST, model_name) AS INT) AS rank
+FROM x
+"""

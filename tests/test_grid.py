@@ -11,7 +11,7 @@ from tests.oracle import assert_same
 
 @pytest.mark.parametrize("name", [
     "demand_weight_mask", "grid_regions", "regional_degree_days", "grid_mean_degree_days",
-    "archive_candidates", "retention_tiers", "dedup_hot_tier",
+    "archive_candidates", "retention_tiers", "dedup_hot_tier", "grid_error_map",
 ])
 def test_grid_matches_sql(spark, sf01, name):
     df = getattr(plans, name)(spark, sf01)

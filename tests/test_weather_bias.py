@@ -12,7 +12,7 @@ from tests.oracle import assert_same
 @pytest.mark.parametrize("name", [
     "forecast_errors", "rolling_bias", "bias_correction", "accuracy_by_lead",
     "model_scorecard", "best_model", "latest_forecast", "seven_day_summary", "recent_residual",
-    "scorecard_trend",
+    "scorecard_trend", "degree_day_accuracy", "model_ranking",
 ])
 def test_weather_matches_sql(spark, sf01, name):
     df = getattr(weather, name)(spark, sf01)
@@ -112,3 +112,30 @@ def test_scorecard_trend_agrees_with_scorecard(spark, sf01):
             assert (getattr(t, m) is None) == (getattr(c, m) is None)
             if getattr(c, m) is not None:
                 assert abs(getattr(t, m) - getattr(c, m)) <= 0.5001e-4
+
+
+def test_degree_day_accuracy_scores_both_variables_on_the_same_pairs(spark):
+    days = [dt.date(2025, 1, d) for d in (1, 2, 3, 4)]
+    actuals = spark.createDataFrame([(d, "texas", 10.0, None if d.day == 1 else 2.0) for d in days],
+                                    "valid_date date, region string, actual_hdd double, actual_cdd double")
+    # The last forecast is missing: its corrected value of 0 isn't scored.
+    raw = [13.0, 9.0, 11.0, None]
+    corrected = spark.createDataFrame(
+        [(d, "texas", "GFS", 1, h, 10.0 if h else 0.0, 2.0, 2.0) for d, h in zip(days, raw, strict=True)],
+        "valid_date date, region string, model_name string, lead_days int, pop_weighted_hdd_raw double, "
+        "pop_weighted_hdd_corrected double, pop_weighted_cdd_raw double, pop_weighted_cdd_corrected double")
+    rows = {r.variable: r for r in accuracy.degree_day_accuracy(corrected, actuals).collect()}
+    hdd = rows["hdd"]
+    assert (hdd.n, rows["cdd"].n) == (3, 3)
+    assert hdd.mae_raw == pytest.approx(5 / 3) and hdd.rmse_raw == pytest.approx((11 / 3) ** 0.5)
+    assert hdd.mean_error_raw == pytest.approx(1) and hdd.mae_corrected == 0
+
+
+def test_ranking_puts_few_observations_last_and_ignores_the_sign_of_the_bias(spark):
+    card = spark.createDataFrame(
+        [("texas", 1, "A", 30, 1.0, 1.0, 0.5), ("texas", 1, "B", 30, 1.0, 2.0, -0.2),
+         ("texas", 1, "C", 25, 0.1, 0.1, 0.0), ("texas", 1, "D", 30, None, None, None)],
+        "region string, lead_days int, model_name string, n long, mae_hdd double, rmse_hdd double, bias_hdd double")
+    order = {m: [r.model_name for r in accuracy.model_ranking(card).filter(F.col("metric") == m).orderBy(
+        "rank").collect()] for m in ("mae_hdd", "bias_hdd")}
+    assert order == {"mae_hdd": list("ABDC"), "bias_hdd": list("BADC")}
