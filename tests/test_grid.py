@@ -1,4 +1,5 @@
 import datetime as dt
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,3 +73,20 @@ def test_decoded_field_ingest(spark):
     assert good and float(good[0].t2m_fahrenheit) == 50.0 and float(good[0].hdd_raw) == 15.0
     bad = [x for x in rows if x.t2m_celsius is None]
     assert bad and bad[0].hdd_raw is None
+
+
+def test_error_map_pairs_the_last_written_forecast_and_observation(spark):
+    t = dt.datetime(2026, 1, 5, 12)
+    cell = (D("30.000"), D("-90.000"))
+    rows = [("ACTUAL", t, 0, *cell, D("40.00"), 1), ("ACTUAL", t, 0, *cell, D("50.00"), 2),
+            ("GFS", t - dt.timedelta(days=1), 1, *cell, D("99.00"), 3),
+            ("GFS", t - dt.timedelta(days=1), 1, *cell, D("52.00"), 4),            # landed again
+            ("GFS", t - dt.timedelta(hours=36), 1, *cell, D("49.00"), 5),
+            ("GFS", t - dt.timedelta(days=2), 2, *cell, None, 6),
+            ("AIFS", t, 1, D("30.250"), cell[1], D("52.00"), 7)]                  # no observation
+    cells = spark.createDataFrame(
+        [(m, run, t, t.date(), *rest) for m, run, *rest in rows],
+        "model_name string, forecast_init_date timestamp, time timestamp, valid_date date, lead_days int, "
+        "latitude decimal(6,3), longitude decimal(6,3), t2m_fahrenheit decimal(6,2), ingest_seq long")
+    found = grid.grid_error_map(cells).collect()
+    assert [(r.model_name, r.lead_days, r.n, r.mean_error, r.mae) for r in found] == [("GFS", 1, 2, 0.5, 1.5)]
