@@ -1,17 +1,20 @@
 """Licence notices in documents, found by conditional compression.
 
-A candidate block (a line with a word that licences use) is compressed once by itself and once with each
-known notice as a raw zstandard dictionary. The notice that saves most explains the block best. Ranked by
-that saving, the first notice whose exact wording is all there, in order and without words between, is
-confirmed: compression alone can't tell version 2 from version 3.
-
-Defined results: one row per confirmed block; texts without a notice give no row; null text counts as
-empty; repeated rows give repeated results; columns other than ``doc_id`` and ``text`` are not read.
+A text is cut into overlapping blocks of words, whatever its lines, so that every notice lies whole in
+one of them. A candidate block (one with a word that licences use) is compressed once by itself and once
+with each known notice as a raw zstandard dictionary; what that saves says how well the notice explains
+the block. Each notice that saves something and whose exact wording is all there, in order and without
+words between, is confirmed: compression alone can't tell version 2 from version 3.
+
+Defined results: one row per confirmed notice and place; texts without a notice give no row; null text
+counts as empty; repeated rows give repeated results; columns other than ``doc_id`` and ``text`` are not
+read.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -20,11 +23,17 @@ from pyspark.sql import functions as F
 
 from gasgrid.llm.tables import read, rows, texts
 
+PUBLISHED = "as published by the Free Software Foundation"
 #: Usual wordings of licence notices, by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
+                   "to You under the Apache License, Version 2.0",
+                   "under either of Apache License, Version 2.0",
+                   "or the Apache License, Version 2.0"],
     "MIT": ["Released under the MIT License",
             "Licensed under the MIT License",
+            "or the MIT License",
+            "or MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files"],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License",
@@ -33,11 +42,19 @@ NOTICES = {
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or "
             "without fee is hereby granted"],
     "GPL-2.0": ["licensed under the GNU General Public License, version 2",
-                "under the terms of the GNU General Public License version 2"],
+                "under the terms of the GNU General Public License version 2",
+                f"the GNU General Public License {PUBLISHED}, version 2",
+                f"the GNU General Public License {PUBLISHED}, either version 2 of the License"],
     "GPL-3.0": ["licensed under the GNU General Public License, version 3",
-                "under the terms of the GNU General Public License version 3"],
-    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3"],
+                "under the terms of the GNU General Public License version 3",
+                f"the GNU General Public License {PUBLISHED}, version 3",
+                f"the GNU General Public License {PUBLISHED}, either version 3 of the License"],
+    "LGPL-2.0": [f"the GNU Library General Public License {PUBLISHED}, either version 2 of the License"],
+    "LGPL-2.1": [f"the GNU Lesser General Public License {PUBLISHED}, either version 2.1 of the License"],
+    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3",
+                 f"the GNU Lesser General Public License {PUBLISHED}, either version 3 of the License"],
+    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3",
+                 f"the GNU Affero General Public License {PUBLISHED}, either version 3 of the License"],
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
     "CC0-1.0": ["released under CC0 1.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0"],
@@ -47,11 +64,15 @@ NOTICES = {
     "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0"],
 }
 HINT = r"(?i)licen[cs]|permission|redistribut|public domain|\bCC0?\b"
-WORDS = re.compile(r"[\w+]+(?:[.-][\w+]+)*").findall
+WORD = re.compile(r"[\w+]+(?:[.-][\w+]+)*")
 
 
 def words_of(text: str) -> list[str]:
-    return WORDS(text.lower())
+    return WORD.findall(text.lower())
+
+
+#: Words between the starts of two blocks, as many as the longest notice has; a block has twice as many.
+STRIDE = max(len(words_of(text)) for notices in NOTICES.values() for text in notices)
 
 
 class Notices:
@@ -64,32 +85,56 @@ class Notices:
                 level=19, dict_data=zstandard.ZstdCompressionDict(
                     text.encode() * 2, dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
             for name, notices in NOTICES.items() for text in notices]
+        self.hint = re.compile(HINT).search
+        self.explain = lru_cache(16)(self.explain)       # for texts that repeat themselves
 
-    def explain(self, block: str) -> tuple[str, float] | None:
-        """The confirmed notice that saves most of the block's compressed size, and the share."""
+    def explain(self, block: str) -> list[tuple[int, str, float]]:
+        """(word, licence, share of the compressed size saved) of the confirmed notices in a block."""
         data = block.encode()
         alone = len(self.alone.compress(data))
-        ranked = sorted(((1 - len(c.compress(data)) / alone, len(wording), name, wording)
-                         for name, wording, c in self.known), reverse=True)
         said = f" {' '.join(words_of(block))} "
-        return next(((name, saved) for saved, _, name, wording in ranked if wording in said), None)
+        found = []
+        for name, wording, with_notice in self.known:
+            saved = 1 - len(with_notice.compress(data)) / alone
+            at = said.find(wording) if saved > 0 else -1
+            while at >= 0:
+                found.append((said.count(" ", 0, at), name, saved))
+                at = said.find(wording, at + 1)
+        return sorted(found)
+
+    def find(self, text: str) -> list[tuple[int, int, str, float]]:
+        """(line, offset, licence, saved) of all notices of a text, in order."""
+        spans = [m.span() for m in WORD.finditer(text)]
+        found, line, counted = [], 1, 0
+        for first in range(0, len(spans), STRIDE):
+            block = spans[first:first + 2 * STRIDE]
+            begin, end = block[0][0], block[-1][1]
+            if not self.hint(text, begin, end):
+                continue
+            for word, name, saved in self.explain(text[begin:end]):
+                if word < STRIDE:                        # later ones belong to the next block
+                    at = block[word][0]
+                    line += text.count("\n", counted, at)
+                    counted = at
+                    found.append((line, at, name, saved))
+        return found
 
 
 def find_notices(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (from 1), ``licence`` and ``saved`` of every confirmed notice."""
+    """``doc_id``, ``line`` (from 1), ``start`` (characters before it), ``licence`` and ``saved`` of
+    every confirmed notice."""
     def run(batches):
-        notices, hint = Notices(), re.compile(HINT).search
+        notices = Notices()
         for ids, batch in rows(batches):
-            found = [(i, n, *best) for i, text in zip(ids.to_pylist(), batch, strict=True)
-                     for n, line in enumerate(text.split("\n"), 1)
-                     if hint(line) and (best := notices.explain(line))]
+            found = [(i, *notice) for i, text in zip(ids.to_pylist(), batch, strict=True)
+                     for notice in notices.find(text)]
             yield pa.RecordBatch.from_pylist(
-                [dict(zip(("doc_id", "line", "licence", "saved"), f, strict=True)) for f in found],
-                pa.schema([("doc_id", pa.int64()), ("line", pa.int64()), ("licence", pa.string()),
-                           ("saved", pa.float64())]))
+                [dict(zip(("doc_id", "line", "start", "licence", "saved"), f, strict=True)) for f in found],
+                pa.schema([("doc_id", pa.int64()), ("line", pa.int64()), ("start", pa.int64()),
+                           ("licence", pa.string()), ("saved", pa.float64())]))
 
     return texts(docs).filter(F.col("text").rlike(HINT)).mapInArrow(
-        run, "doc_id long, line long, licence string, saved double")
+        run, "doc_id long, line long, start long, licence string, saved double")
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

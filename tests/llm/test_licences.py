@@ -13,6 +13,27 @@ def test_each_notice_is_found_in_prose(documents, odd_rows):
     assert all(0 < r.saved < 1 for r in found)
 
 
+def test_wrapped_and_neighbouring_notices(documents):
+    # Made-up files with the standard texts, wrapped as they usually are.
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal")
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that the following conditions are met:")
+    gpl = (" * it under the terms of the GNU General Public License as published by\n"
+           " * the Free Software Foundation, either version 3 of the License, or\n * any later version.")
+    dual = "Licensed under the Apache License, Version 2.0 or the MIT license, at your option."
+    every = "\n\n".join(["filler " * 37 + t for t in (mit, bsd, gpl, dual)])
+    rows = [(1, mit), (2, bsd), (3, gpl), (4, dual), (5, every), (6, every.replace("\n", " "))]
+    found = {}
+    for r in find_notices(documents(rows)).orderBy("doc_id", "start").collect():
+        found.setdefault(r.doc_id, []).append((r.licence, r.line, r.start))
+    names = {i: [f[0] for f in fs] for i, fs in found.items()}
+    wanted = ["MIT", "BSD-3-Clause", "GPL-3.0", "Apache-2.0", "MIT"]
+    assert names == {1: wanted[:1], 2: wanted[1:2], 3: wanted[2:3], 4: wanted[3:], 5: wanted, 6: wanted}
+    assert [line for _, line, _ in found[5]] == [1, 4, 7, 11, 11]
+    assert found[5][0][2] == every.index("Permission") and found[5][4][2] == every.index("or the MIT")
+
+
 def test_like_wording_is_not_enough(documents):
     # Made up: close to known notices, but not them.
     rows = [(1, "Licensed under the Apache License, Version 1.1"), (2, "You need a licence to drive."),
