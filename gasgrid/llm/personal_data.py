@@ -1,8 +1,8 @@
 """Personal data in texts: where it stands, how sure that is, and texts without it.
 
 Patterns propose spans, checks confirm them (Luhn for card numbers, the mod-97 rule for account
-numbers, number ranges and digit counts), and words shortly before a span raise its score. Spans of
-the first four kinds that pass their check always stay; the others need the threshold. Everything is
+numbers, number ranges and digit counts), and words shortly before or after a span raise its score; the
+members of a list share theirs. Spans of the first four kinds that pass their check always stay; the others need the threshold. Everything is
 DataFrame expressions; the patterns never backtrack over a run of characters, so a text that is one
 long run costs no more than ordinary prose.
 
@@ -21,8 +21,18 @@ from pyspark.sql import functions as F
 from gasgrid.llm.tables import read, texts
 
 THRESHOLD = 0.5
-#: Characters before a span, back to the match before it, that are searched for context words.
+#: Characters before and after a span that are searched for context words.
 CONTEXT = 40
+#: What stands between the members of a list.
+LISTED = r"^[\s,;/|&]*+(?:(?:and|or)\s++)?$"
+#: Characters of an account number, by country code.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
 
 
 def digits(match: Column) -> Column:
@@ -63,6 +73,8 @@ class Kind:
     always: bool = True
 
 
+ACCOUNT = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}"
+                   for n, codes in ACCOUNT_LENGTHS.items())
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -72,7 +84,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[ -]?[0-9])++", passes_luhn, 0.8, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]",
          lambda m: F.length(digits(m)).between(8, 15), 0.7, "phone|tel|call|mobile", "+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{ACCOUNT})(?![A-Za-z0-9])",
          passes_mod_97, 0.8, "iban|account|bank|konto|compte", always=False),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$"), 0.4, "ssn|social|security|tax", "-",
@@ -83,25 +95,53 @@ SPAN = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
 def spans_of(kind: Kind, text: str, matches: Column) -> Column:
-    """Confirmed spans of one kind: the parts between the matches give the offsets."""
-    steps = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), matches.alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
+    """Confirmed spans of one kind: the parts between the matches give the offsets.
+
+    Matches with nothing but separators between them are a list, and one context word serves all.
+    """
+    after = F.regexp_extract_all(
+        text, F.lit(rf"(?:{kind.pattern})(?=([\s\S]{{0,{CONTEXT}}}))"), F.lit(1))
+    steps = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), matches.alias("match"),
+                         after.alias("after"))
+    start = F.struct(
+        F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("near"),
+        F.array().cast("array<struct<start:int,end:int>>").alias("listed"),
+        F.array().cast(SPAN).alias("found"))
+
+    def scored(listed: Column, score: float) -> Column:
+        if not kind.always and score < THRESHOLD:
+            return F.array().cast(SPAN)
+        return F.transform(listed, lambda s: F.struct(
+            F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+            F.lit(score).alias("score")))
+
+    def closed(so_far: Column) -> Column:
+        return F.when(F.size(so_far["listed"]) == 0, so_far["found"]).otherwise(F.concat(
+            so_far["found"], F.when(so_far["near"], scored(
+                so_far["listed"], min(round(kind.score + 0.2, 2), 1.0))).otherwise(
+                scored(so_far["listed"], kind.score))))
+
+    def last(part: Column) -> Column:
+        return F.substring(part, -CONTEXT, CONTEXT)
 
     def step(so_far: Column, x: Column) -> Column:
-        match = x["match"]
-        begin = so_far["at"] + F.length(x["gap"])
+        match, gap = x["match"], x["gap"]
+        begin = so_far["at"] + F.length(gap)
         end = begin + F.coalesce(F.length(match), F.lit(0))
-        near = F.lower(F.substring(x["gap"], -CONTEXT, CONTEXT)).rlike(kind.context)
-        score = F.round(F.lit(kind.score) + F.when(near, 0.2).otherwise(0.0), 2)
-        span = F.array(F.struct(F.lit(kind.name).alias("kind"), begin.alias("start"),
-                                end.alias("end"), F.least(score, F.lit(1.0)).alias("score")))
-        kept = match.isNotNull() & kind.check(match)
-        if not kind.always:
-            kept = kept & (score >= THRESHOLD)
-        return F.struct(end.alias("at"), F.when(kept, F.concat(so_far["found"], span)).otherwise(
-            so_far["found"]).alias("found"))
-
-    return F.when(F.size(matches) > 0, F.aggregate(steps, start, step, lambda x: x["found"])) \
+        before = last(F.concat(so_far["before"], last(gap)))
+        near = F.coalesce(F.lower(F.concat(before, F.lit("\n"), x["after"])).rlike(kind.context),
+                          F.lit(False))
+        goes_on = gap.rlike(LISTED)
+        listed = F.when(goes_on, so_far["listed"]).otherwise(F.array())
+        span = F.array(F.struct(begin.alias("start"), end.alias("end")))
+        return F.struct(
+            end.alias("at"), last(F.concat(before, F.coalesce(match, F.lit("")))).alias("before"),
+            ((goes_on & so_far["near"]) | near).alias("near"),
+            F.when(match.isNotNull() & kind.check(match), F.concat(listed, span)).otherwise(
+                listed).alias("listed"),
+            F.when(goes_on, so_far["found"]).otherwise(closed(so_far)).alias("found"))
+
+    return F.when(F.size(matches) > 0, F.aggregate(steps, start, step, closed)) \
         .otherwise(F.array().cast(SPAN))
 
 

@@ -58,6 +58,22 @@ def test_account_numbers_need_their_check_digits(documents):
     assert found[3] == ["ssn"] and found[4] == []
 
 
+def test_context_is_shared_and_may_follow(documents):
+    # Made-up numbers, and a specimen account number before a bank code.
+    many = [f"{n}-45-6789" for n in range(123, 163)]
+    rows = [(1, "SSN: 123-45-6789, 234-56-7890"), (2, "SSN: " + ", ".join(many)),
+            (3, "123-45-6789 is a social security number"), (4, "; ".join(many) + " (SSN)"),
+            (5, "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFF"), (6, ", ".join(many)),
+            (7, "SSN 123-45-6789. " + "Then follows another text. " * 3 + "Part 234-56-7890")]
+    found = {r.doc_id: [(s.kind, r.text[s.start:s.end]) for s in r.spans if s.kind in ("ssn", "iban")]
+             for r in find_spans(texts(documents(rows))).collect()}
+    every = [("ssn", m) for m in many]
+    assert found == {1: [every[0], ("ssn", "234-56-7890")], 2: every, 3: every[:1], 4: every,
+                     5: [("iban", "DE89 3704 0044 0532 0130 00")], 6: [], 7: every[:1]}
+    clean = {r.doc_id: r.text for r in redacted(documents(rows)).collect()}
+    assert clean[1] == "SSN: <ssn>, <ssn>" and clean[5] == "IBAN <iban> BIC COBADEFF"
+
+
 def test_masking_keeps_all_else(documents, odd_rows):
     # Made-up addresses.
     rows = [*odd_rows, (50, "Ask a@b.example or 10.0.0.1!"), (51, "é😀 c@d.example")]
