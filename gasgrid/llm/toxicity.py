@@ -6,7 +6,9 @@ updates give every weight its own learning rate, and the L1 term leaves most wei
 so the model is a short list that is broadcast for scoring.
 
 The fit reads at most ``SAMPLE`` labelled texts of either class (those with the smallest hash of their
-id), in one task; its size is bounded whatever the input. Scoring covers every document.
+id), in one task; its size is bounded whatever the input. Where that takes a larger share of one class
+than of the other, the bias is moved by the log of the ratio, so scores keep to the balance of all
+labelled texts. Scoring covers every document.
 
 Defined results: null and empty texts get the model's base rate; a table without labels of both
 classes gives every text the score 0; repeated labels count once, toxic if any says so; columns other
@@ -15,6 +17,7 @@ than those named are not read.
 
 from __future__ import annotations
 
+import math
 import re
 
 import numpy as np
@@ -89,10 +92,14 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list[tupl
         F.max("toxic").alias("toxic"))
     known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     order = F.xxhash64("doc_id")
+    counts = dict(map(tuple, known.groupBy("toxic").count().collect()))
     chosen = [tuple(r) for value in (0, 1) for r in known.filter(F.col("toxic") == value).orderBy(
         order, "doc_id").limit(sample).collect()]
     if len({label for _, label in chosen}) < 2:
         return []
+    # How many texts of its class each learnt one stands for.
+    calm, toxic = (counts[value] / min(counts[value], sample) for value in (0, 1))
+    balance = math.log(toxic / calm)
     chosen = F.broadcast(spark.createDataFrame(chosen, "doc_id long, toxic int"))
 
     def extract(batches):
@@ -113,7 +120,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list[tupl
         w, bias = fit_ftrl(ordered)
         used = np.flatnonzero(w)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([*used.tolist(), BUCKETS], pa.int64()), pa.array([*w[used], bias])],
+            [pa.array([*used.tolist(), BUCKETS], pa.int64()), pa.array([*w[used], bias + balance])],
             ["bucket", "weight"])
 
     found = texts(docs).join(chosen, "doc_id").mapInArrow(

@@ -39,6 +39,16 @@ def test_held_out_rows_are_told_apart(spark, documents, odd_rows, tmp_path):
     assert sum(truth.get(i, 0) for i in ids) < 0.1 * sum(truth.values())
 
 
+def test_scores_keep_the_balance_of_all_labels(spark, documents):
+    # Made up: texts that say nothing about their label, one toxic in ten.
+    rows = [(i, "river garden", int(i % 10 == 0)) for i in range(900)]
+    docs = documents([r[:2] for r in rows])
+    labels = spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, toxic int")
+    for sample in (60, 4000):
+        found = {r.score for r in score(docs, learn(docs, labels, sample)).collect()}
+        assert len(found) == 1 and 0.03 < found.pop() < 0.25, sample
+
+
 def test_without_labels_nothing_is_toxic(spark, documents, odd_rows):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     docs = documents(odd_rows)
