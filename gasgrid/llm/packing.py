@@ -1,7 +1,7 @@
 """Packing of tokenized documents into sequences of a fixed length.
 
 Every document is cut into full sequences and one rest. Rests are packed by the histogram of their
-lengths: longest first, each length goes to the shortest packs it fits in, many at a time, so the
+lengths: longest first, each length fills up the shortest packs it fits in, many at a time, so the
 plan is a list of packing patterns with counts whose size depends on the sequence length alone.
 Patterns are joined back to the documents by the rank of a piece among those of its length.
 
@@ -71,19 +71,19 @@ def packing_patterns(histogram: dict[int, int], room: int) -> list[tuple[int, tu
         open_packs[total][pattern] += count
 
     for length in sorted(histogram, reverse=True):
-        left, grown = histogram[length], []
+        left = histogram[length]
         while left and used and used[0] + length <= room:
+            # Each pack takes as many of this length as fit.
+            fit = min((room - used[0]) // length, left)
             packs = open_packs[used[0]]
             pattern, count = packs.popitem()
-            placed = min(left, count)
+            placed = min(left // fit, count)
             if count > placed:
                 packs[pattern] = count - placed
             elif not packs:
                 del open_packs[heapq.heappop(used)]
-            grown.append(((*pattern, length), placed))
-            left -= placed
-        for pattern, count in grown:
-            put(pattern, count)
+            put(pattern + (length,) * fit, placed)
+            left -= placed * fit
         while left:
             # New packs take as many of this length as fit.
             fit = min(room // length, left)

@@ -28,6 +28,18 @@ def test_patterns_use_every_length():
     assert packing_patterns({}, 64) == []
 
 
+def test_frequent_lengths_fill_packs():
+    for histogram, most in (({2100: 1000, 500: 3000}, 1000), ({3000: 10, 100: 5000, 7: 50}, 133)):
+        patterns = packing_patterns(histogram, 4096)
+        used = Counter()
+        for count, pattern in patterns:
+            assert sum(pattern) <= 4096
+            for length in pattern:
+                used[length] += count
+        assert used == histogram
+        assert sum(count for count, _ in patterns) <= most
+
+
 def test_pieces_cover_documents_and_sequences(documents, odd_rows):
     dice = random.Random(7)
     words = "pipeline storage weather forecast cold".split()
