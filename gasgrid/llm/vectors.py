@@ -10,7 +10,7 @@ Queries and candidates are packed in blocks, and each pair of blocks is one row
 broadcast but the pivots, and memory holds two blocks at a time. Products are integers and exact.
 
 Defined results: null vectors and vectors with null or non-finite components take no part; shorter
-vectors are filled up with zeros; a query is never its own candidate, nor are other rows with its id;
+vectors are filled up with zeros; a query that stands twice gets its matches twice; a query is never its own candidate, nor are other rows with its id;
 ties go to the smaller id; an empty table gives an empty result.
 """
 
@@ -93,20 +93,23 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     def run(batches):
         pivots, longest = sent.value
         for batch in batches:
-            for i in range(batch.num_rows):
+            for i, block in enumerate(batch.column("queries_block")):
                 q_ids, q, c_ids, c = (batch.column(n)[i].values.to_numpy() for n in (
                     "queries_ids", "queries", "candidates_ids", "candidates"))
                 found = list(search_block(q.reshape(len(q_ids), -1), q_ids, c.reshape(
                     len(c_ids), -1), c_ids, pivots, longest, k))
+                place = np.concatenate([np.full(len(s), n) for n, s, _ in found])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([np.full(len(s), q_ids[n]) for n, s, _ in found])),
+                    [pa.array(np.full(len(place), block.as_py())), pa.array(place),
+                     pa.array(q_ids[place]),
                      pa.array(np.concatenate([b for _, _, b in found])),
                      pa.array(np.concatenate([s for _, s, _ in found]))],
-                    ["query_id", "vec_id", "score"])
+                    ["block", "place", "query_id", "vec_id", "score"])
 
     found = work.repartition(tasks, "queries_block", "candidates_block").mapInArrow(
-        run, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        run, "block long, place long, query_id long, vec_id long, score long")
+    # Rows of one id are queries of their own, told apart by their place.
+    order = Window.partitionBy("block", "place").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
 

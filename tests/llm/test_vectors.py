@@ -21,12 +21,11 @@ def test_equals_full_comparison(spark, monkeypatch):
     whole = np.floor(values * 256).astype(int)
     assert sorted(found) == list(range(0, 1200, 50))
     for q, best in found.items():
-        if q == 600:
-            continue                                     # stands twice in the table
         scores = whole @ whole[q]
         ids = [i for i in np.lexsort((np.arange(1200), -scores)) if i != q]
         ids = [i for i in ids for _ in range(1 + (i == 600))][:5]
-        assert sorted(best) == [(n + 1, i, scores[i]) for n, i in enumerate(ids)]
+        times = 1 + (q == 600)                           # stands twice in the table
+        assert sorted(best) == [(n + 1, i, scores[i]) for n, i in enumerate(ids) for _ in range(times)]
 
 
 def test_empty_and_single(spark):
