@@ -29,6 +29,15 @@ def test_containment():
     assert contained(fingerprint_text(a[:2000]), fingerprint_text("x" + a)) > 0.9
 
 
+def test_short_texts_share_what_is_equal():
+    texts = [prose(seed, 30)[:n] for n in range(20, 101) for seed in (n, 1000 + n)]
+    near = [contained(fingerprint_text(t), fingerprint_text(t[:len(t) - len(t) // 3] + prose(
+        5000 + i, 30)[:len(t) // 3])) for i, t in enumerate(texts)]
+    apart = [contained(fingerprint_text(t), fingerprint_text(u)) for t, u in zip(texts, texts[1:])]
+    assert sum(n > 0 for n in near) > 0.9 * len(near) and 0.45 < sum(near) / len(near) < 0.7
+    assert sum(apart) / len(apart) < 0.02
+
+
 def test_odd_rows(documents, odd_rows):
     docs = documents(odd_rows)
     found = docs.select("doc_id", fingerprint("text").alias("f")).select(
