@@ -36,10 +36,14 @@ def published_by(df: DataFrame, cutoff, col: str = "published_at") -> DataFrame:
     return df.filter(F.col(col) <= as_instant_col(cutoff))
 
 
+def newest_vintage() -> list[Column]:
+    """Order that puts the newest vintage first: highest published_at, then revision."""
+    return [F.col("published_at").desc(), F.col("revision_number").desc()]
+
+
 def latest_vintage(storage: DataFrame, cutoff=None) -> DataFrame:
-    """Newest vintage per report week and region (highest published_at, then revision)."""
-    return latest_by(published_by(storage, cutoff), WEEK_KEY,
-                     [F.col("published_at").desc(), F.col("revision_number").desc()])
+    """Newest vintage per report week and region."""
+    return latest_by(published_by(storage, cutoff), WEEK_KEY, newest_vintage())
 
 
 def storage_as_of(storage: DataFrame, cutoff=None) -> DataFrame:
@@ -48,17 +52,18 @@ def storage_as_of(storage: DataFrame, cutoff=None) -> DataFrame:
         "net_change_bcf", "five_year_avg_bcf", "year_ago_bcf")
 
 
-def storage_history_columns(latest: DataFrame) -> DataFrame:
+def storage_history_columns(latest: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Fill net change, year-ago level and five-year same-week average where empty.
 
     net change = level - level exactly 7 days earlier; year ago = level exactly
     364 days earlier; five-year average = mean of non-NULL levels with the same
     ISO week in the five preceding ISO years. Stored non-NULL values win.
     Range frames on the day number give the exact-offset lookups without a self-join.
+    ``per`` names columns that tell several histories apart, such as the release each was known at.
     """
     lvl = F.col("working_gas_bcf")
-    by_day = Window.partitionBy("region").orderBy(F.unix_date(F.col("report_date")))
-    by_week = Window.partitionBy("region", "_wk").orderBy(F.col("_iy")).rangeBetween(-5, -1)
+    by_day = Window.partitionBy(*per, "region").orderBy(F.unix_date(F.col("report_date")))
+    by_week = Window.partitionBy(*per, "region", "_wk").orderBy(F.col("_iy")).rangeBetween(-5, -1)
     derived = (latest
                .withColumn("_wk", iso_week(F.col("report_date")))
                .withColumn("_iy", iso_year(F.col("report_date")))
@@ -66,7 +71,7 @@ def storage_history_columns(latest: DataFrame) -> DataFrame:
                .withColumn("_yago", F.max(lvl).over(by_day.rangeBetween(-364, -364)))
                .withColumn("_avg5", F.avg(lvl.cast("double")).over(by_week)))
     return derived.select(
-        "report_date", "region", "published_at", "revision_number", "working_gas_bcf",
+        *per, "report_date", "region", "published_at", "revision_number", "working_gas_bcf",
         F.coalesce(F.col("net_change_bcf"), lvl - F.col("_prev")).cast("decimal(18,3)")
         .alias("net_change_bcf"),
         F.coalesce(F.col("year_ago_bcf"), F.col("_yago")).cast("decimal(18,3)").alias("year_ago_bcf"),

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasgrid.operators import bias, master, models
+from gasgrid.operators import backtest, bias, master, models
 from gasgrid.operators.consensus import latest_consensus
 from gasgrid.operators.signals import weekly_signal
 from gasgrid.operators.storage import latest_vintage, storage_history_columns
@@ -167,6 +167,19 @@ def weather_model_estimates(spark: SparkSession, data_dir: str, as_of: dt.date =
         "report_date", *master.BLEND_MEMBERS.values(), "blend_bcf", "spread_bcf", "members")
 
 
+def storage_backtest_job(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
+    """Every past week predicted from what was published before its release, beside the analysts."""
+    t = Tables(spark, data_dir)
+    shared_dir(spark)
+    releases = backtest.releases(t.storage_weekly)
+    forecasts = bias.forecast_rows(t.regional_forecasts)
+    corrected = bias.correct_forecasts(forecasts, forecasts, bias.actual_rows(t.regional_forecasts))
+    weather = master.weekly_weather(corrected, t.storage_weekly.select("report_date"))
+    # Read twice: for the fits, and for the weeks that they predict.
+    features = backtest.training_sets(t.storage_weekly, t.supply_demand_weekly, weather, releases).checkpoint()
+    return backtest.storage_backtest(features, t.storage_weekly, t.consensus_weekly, releases, alpha)
+
+
 def model_artifact_roundtrip(spark: SparkSession, data_dir: str, cutoff=DEFAULT_AS_OF,
                              rounds: int = TREE_ROUNDS) -> DataFrame:
     """Save the ridge (with names and fill medians), the trees and the mask; reload and rescore."""
