@@ -61,6 +61,12 @@ def weekly_signal(estimates: DataFrame, consensus: DataFrame, threshold: float =
                     "forecast_uncertainty_score"))
 
 
+def actual_changes(history: DataFrame) -> DataFrame:
+    """The released net change of total storage per report week."""
+    return history.filter(F.col("region") == "total").select(
+        "report_date", F.col("net_change_bcf").cast("decimal(18,3)").alias("actual_bcf"))
+
+
 def release_signal(snapshots: DataFrame, history: DataFrame, percentiles: DataFrame,
                    consensus_latest: DataFrame, weekly: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Release-day call per snapshot week, scored against the 15-minute move.
@@ -68,8 +74,7 @@ def release_signal(snapshots: DataFrame, history: DataFrame, percentiles: DataFr
     ``history`` holds latest storage vintages with derived net change;
     ``percentiles`` the same-week percentile of each latest level.
     """
-    total = (history.filter(F.col("region") == "total")
-             .select("report_date", F.col("net_change_bcf").cast("decimal(18,3)").alias("actual_bcf")))
+    total = actual_changes(history)
     pct = (percentiles.filter(F.col("region") == "total")
            .select("report_date", F.when(F.col("history_count") > 0, F.col("percentile")).alias("_pct")))
     cons = consensus_latest.select("report_date", F.col("mean_estimate_bcf").alias("analyst_consensus_bcf"))

@@ -1,16 +1,16 @@
 """Scheduled jobs that write: each one ingests, stores and derives in order.
 
-Every job writes to a table store whose base is the folder of stored tables.
-Appends are insert-if-absent on the table's key and upserts write a new
-snapshot, so rerunning a job on the same input and store changes nothing.
-When no store root is given, a new run folder under the shared folder is used.
+Every job writes to a table store beside the folder of stored tables. Appends
+are insert-if-absent on the table's key and updates set the same values again,
+so rerunning a job on the same input and store changes nothing. When no store
+root is given, a new run folder under the shared folder is used.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,9 +18,11 @@ from gasgrid.operators import (alerts, archive, bias, calendar, consensus, grid,
                                storage)
 from gasgrid.operators.accuracy import drift_monitor, model_scorecard, recent_residual
 from gasgrid.plans.inputs import DEFAULT_AS_OF, StoreTables
-from gasgrid.session import run_folder, use_utc
+from gasgrid.plans.release import ReleaseInputs
+from gasgrid.session import run_folder, shared_dir, use_utc
 from gasgrid.sources import artifacts, decoded, landed
 from gasgrid.sources.store import TableStore
+from gasgrid.sources.tables import as_instant_col
 
 
 _TYPES = {"string": T.StringType(), "date": T.DateType(), "timestamp": T.TimestampType(),
@@ -60,6 +62,8 @@ JOB_SCHEMAS = {
         "actual_bcf decimal(18,3), actual_signal smallint, signal_correct boolean, "
         "euro_estimate_bcf decimal(10,3), gefs_estimate_bcf decimal(10,3), aifs_estimate_bcf decimal(10,3), "
         "forecast_uncertainty_score decimal(5,3)"),
+    "quarantined_deliveries": _schema(
+        "request_date date, feed string, series_id string, published_at timestamp, body string, reason string"),
     "alerts": _schema("kind string, key string, as_of date, message string"),
     "corrected_forecasts": _schema(
         "forecast_date date, init_hour int, valid_date date, lead_days int, model_name string, "
@@ -69,25 +73,26 @@ JOB_SCHEMAS = {
     "model_stability_log": _schema(
         "check_date date, model_name string, region string, lead_days int, residual double, sigma double, "
         "z_score double, streak int, alert boolean, recommended_window int"),
-    "grid_tiers": _schema(
+    "archived_grid": _schema(
         "time timestamp, forecast_init_date timestamp, valid_date date, lead_days int, model_name string, "
         "model_version string, latitude decimal(6,3), longitude decimal(6,3), t2m_celsius decimal(6,2), "
         "t2m_fahrenheit decimal(6,2), precip_mm decimal(8,3), z500_gpm decimal(8,2), hdd_raw decimal(6,2), "
-        "cdd_raw decimal(6,2), ingest_seq bigint, tier string, run_date date"),
+        "cdd_raw decimal(6,2), ingest_seq bigint, tier string"),
     "seasonal_report": _schema(
         "report_date date, region string, working_gas_bcf decimal(10,3), percentile double, regime string, "
         "season string, season_start date, target_date date, projected_bcf double, r_squared double, "
-        "summary string"),
+        "summary string, as_of date"),
     "weekly_master": _schema(
         "report_date date, region string, weather_region string, model_name string, "
         "working_gas_bcf decimal(10,3), net_change_bcf decimal(18,3), analyst_consensus_bcf decimal(10,3), "
         "hdd_week double, cdd_week double, lng_exports_bcfd decimal(8,3), dry_gas_production_bcfd decimal(8,3), "
         "pipeline_exports_mexico_bcfd decimal(8,3), residential_commercial_demand_bcfd decimal(8,3), "
         "industrial_demand_bcfd decimal(8,3), front_month_settle decimal(8,4), directional_signal smallint, "
-        "model_estimate_bcf decimal(10,3), published_at timestamp"),
+        "model_estimate_bcf decimal(10,3), published_at timestamp, as_of date"),
 }
 
 STORAGE_KEY = ["report_date", "region", "published_at"]
+REVISION_KEY = ["report_date", "region", "field_name", "published_at"]
 CONSENSUS_KEY = ["report_date", "published_at", "source_name"]
 SUPPLY_KEY = ["week_ending_date", "published_at"]
 REGIONAL_KEY = ["model_name", "forecast_date", "init_hour", "valid_date", "lead_days", "region"]
@@ -99,6 +104,7 @@ CHECK_KEY = ["check_date", "model_name", "region", "lead_days"]
 
 def open_store(spark: SparkSession, data_dir: str, root: str | None = None, label: str = "store") -> TableStore:
     use_utc(spark)
+    shared_dir(spark)
     return TableStore(spark, root or run_folder(spark, label), base_dir=data_dir, schemas=JOB_SCHEMAS)
 
 
@@ -154,7 +160,7 @@ def release_day_job(spark: SparkSession, data_dir: str, store_root: str | None =
     stored = t.storage_weekly
     vintages = landed.storage_report_ingest(lr, stored)
     store.append_new("data_revision_log", landed.storage_revision_log(vintages, stored),
-                     ["report_date", "region", "field_name", "published_at"])
+                     REVISION_KEY)
     store.append_new("storage_weekly", vintages, STORAGE_KEY)
     # 2. settlements
     store.append_new("futures_settles", landed.settlement_ingest(lr, t.futures_settles), ["trade_date"])
@@ -174,27 +180,108 @@ def release_day_job(spark: SparkSession, data_dir: str, store_root: str | None =
                           "confidence_score", "actual_signal", "signal_correct")
 
 
+SIGNAL_UPDATE = ["model_estimate_bcf", "directional_signal", "confidence_score"]
+OUTCOME_UPDATE = ["actual_bcf", "actual_signal", "signal_correct"]
+SIGNAL_LOG_COLUMNS = ["report_date", "model_estimate_bcf", "analyst_consensus_bcf", "model_vs_consensus_bcf",
+                      "directional_signal", "confidence_score", *OUTCOME_UPDATE]
+
+
+def signal_log_job(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Log each week's estimate and signal ahead of the release, then add outcomes once the move is known.
+
+    A known week keeps its consensus and outcome when a new estimate arrives; a move without a logged week
+    adds no row.
+    """
+    store = open_store(spark, data_dir, store_root, "signals")
+    r = ReleaseInputs(spark, data_dir, StoreTables(store))
+    store.upsert("signal_log", r.weekly, ["report_date"], SIGNAL_UPDATE)
+    outcomes = signals.signal_outcomes(store.read("signal_log"), r.snapshots).filter(F.col("move_15min").isNotNull())
+    actual = signals.actual_changes(r.history)
+    store.upsert("signal_log", outcomes.join(actual, "report_date", "left").select("report_date", *OUTCOME_UPDATE),
+                 ["report_date"], OUTCOME_UPDATE, insert=False)
+    return store.read("signal_log").select(*SIGNAL_LOG_COLUMNS)
+
+
+# -- the landing zone -------------------------------------------------------------
+
+#: Tables that the landing run fills, and the feeds each one comes from.
+LANDING_TARGETS = {
+    "storage_weekly": ["storage"],
+    "consensus_weekly": ["consensus_primary", "consensus_secondary", "consensus_manual"],
+    "futures_settles": ["settlement"],
+    "supply_demand_weekly": ["supply_demand"],
+    "release_snapshots": ["minute_bar"],
+}
+
+
+def landing_run_job(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Ingest every landed feed, store what is new, and set bad deliveries aside with their reason.
+
+    One row per target: the deliveries of its feeds, how many of them were rejected, and the rows inserted,
+    counted as they were written.
+    """
+    store = open_store(spark, data_dir, store_root, "landing")
+    t = StoreTables(store)
+    lr, stored = t.landed_responses, t.storage_weekly
+    vintages = landed.storage_report_ingest(lr, stored)
+    # Revisions are judged against what was stored before the new vintages.
+    store.append_new("data_revision_log", landed.storage_revision_log(vintages, stored), REVISION_KEY)
+    inserted = {
+        "storage_weekly": store.append_new("storage_weekly", vintages, STORAGE_KEY),
+        "consensus_weekly": store.append_new(
+            "consensus_weekly", landed.consensus_ingest(lr, t.consensus_weekly, t.exchange_holidays), CONSENSUS_KEY),
+        "futures_settles": store.append_new(
+            "futures_settles", landed.settlement_ingest(lr, t.futures_settles), ["trade_date"]),
+        "supply_demand_weekly": store.append_new(
+            "supply_demand_weekly", landed.supply_demand_ingest(lr, t.supply_demand_weekly), SUPPLY_KEY),
+        "release_snapshots": store.upsert(
+            "release_intraday", prices.release_price_snapshots(landed.parse_minute_bars(lr), t.futures_settles),
+            ["trade_date", "report_date"], INTRADAY_UPDATE)}
+    bad = landed.quarantine(lr)
+    store.append_new("quarantined_deliveries", bad, [*lr.columns, "reason"])
+    counts = (lr.select("feed", F.lit(1).alias("landed"), F.lit(0).alias("bad"))
+              .unionByName(bad.select("feed", F.lit(0).alias("landed"), F.lit(1).alias("bad")))
+              .groupBy("feed").agg(F.sum("landed").alias("landed"), F.sum("bad").alias("bad")))
+    targets = spark.createDataFrame([(name, feed, inserted[name]) for name, feeds in LANDING_TARGETS.items()
+                                     for feed in feeds], "target string, feed string, inserted bigint")
+    return (targets.join(counts, "feed", "left").groupBy("target", "inserted")
+            .agg(F.coalesce(F.sum("landed"), F.lit(0)).alias("deliveries"),
+                 F.coalesce(F.sum("bad"), F.lit(0)).alias("rejected"))
+            .select("target", "deliveries", "rejected", "inserted"))
+
+
 # -- weather cycle and archive ------------------------------------------------------
 
 def _mask_regions(spark: SparkSession, t) -> DataFrame:
     return grid.mask_by_region(grid.demand_weight_mask(spark, t.demand_centres, t.weather_regions), t.weather_regions)
 
 
+def runs_on(days: list[dt.date]) -> Column:
+    """Grid rows of the runs of some days, as literals on the partition and on the run instant."""
+    first, last = min(days), max(days) + dt.timedelta(days=1)
+    return (F.col("run_date").isin(days) & (F.col("forecast_init_date") >= as_instant_col(first))
+            & (F.col("forecast_init_date") < as_instant_col(last)))
+
+
 def weather_cycle_job(spark: SparkSession, data_dir: str, store_root: str | None = None,
                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Ingest decoded fields, roll up regions, correct bias and check model drift."""
     store = open_store(spark, data_dir, store_root, "weather")
     t = StoreTables(store)
-    # 1. decoded fields to grid cells; new writes get sequence numbers above every stored one
-    top = t.grid_forecasts.agg(F.max("ingest_seq")).first()[0] or 0
-    cells = decoded.grid_rows(t.decoded_fields).withColumn(
-        "ingest_seq", F.lit(int(top) + 1) + F.monotonically_increasing_id())
-    path = store.append_new("grid_forecasts", cells, CELL_KEY)
-    # 2. regional rollups of the fields just written, over every stored row of those fields
-    new_fields = store.committed("grid_forecasts", path).select(*grid.FIELD_KEY).distinct()
-    field_rows = t.grid_forecasts.join(new_fields, grid.FIELD_KEY, "left_semi")
-    store.append_new("regional_forecasts", grid.regional_degree_days(field_rows, _mask_regions(spark, t)),
-                     REGIONAL_KEY)
+    cells = decoded.grid_rows(t.decoded_fields)
+    fields = cells.select(*grid.FIELD_KEY).distinct().checkpoint()
+    days = [r[0] for r in fields.select(F.to_date("forecast_init_date")).distinct().collect()]
+    if days:
+        # 1. decoded fields to grid cells; new writes are numbered above the stored ones of these runs
+        same_runs = runs_on(days)
+        top = store.read("grid_forecasts", same_runs).agg(F.max("ingest_seq")).first()[0] or 0
+        store.append_new("grid_forecasts", cells.withColumn(
+            "ingest_seq", F.lit(int(top) + 1) + F.monotonically_increasing_id()), CELL_KEY, same_runs)
+        # 2. regional rollups of these fields, over every stored row of them
+        field_rows = store.read("grid_forecasts", same_runs).join(fields, grid.FIELD_KEY, "left_semi")
+        store.append_new("regional_forecasts", grid.regional_degree_days(field_rows, _mask_regions(spark, t)),
+                         REGIONAL_KEY, F.col("forecast_month").isin([d.replace(day=1) for d in days])
+                         & F.col("forecast_date").isin(days))
     # 3. bias correction of every forecast, insert-if-absent
     regional = t.regional_forecasts
     forecasts = bias.forecast_rows(regional)
@@ -209,25 +296,28 @@ def weather_cycle_job(spark: SparkSession, data_dir: str, store_root: str | None
                          "recommended_window")
 
 
+def old_runs(as_of: dt.date, min_age: int = 75) -> Column:
+    """Grid rows of runs old enough to be archived, by partition and by run instant."""
+    after = as_of - dt.timedelta(days=min_age - 1)
+    return (F.col("run_date") < F.lit(after)) & (F.col("forecast_init_date") < as_instant_col(after))
+
+
 def weather_archive_job(spark: SparkSession, data_dir: str, store_root: str | None = None,
                         as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Archive old runs and observations, dedupe the hot grid and expire old rows."""
+    """Archive old runs and observations, and move the old part of the grid to the archived tier.
+
+    Only runs that have reached the archive age are read and written: one row per cell, without expired
+    ones. Younger runs stay where they are. ``current_grid`` reads both.
+    """
     store = open_store(spark, data_dir, store_root, "archive")
     t = StoreTables(store)
     mask = _mask_regions(spark, t)
-    fpath = store.append_new("regional_forecasts",
-                             archive.archive_forecasts(t.grid_forecasts, t.regional_forecasts, mask, as_of),
-                             REGIONAL_KEY)
-    apath = store.append_new("regional_forecasts",
-                             archive.archive_actuals(t.grid_forecasts, t.regional_forecasts, mask, as_of),
-                             REGIONAL_KEY)
-    f_rows = store.committed("regional_forecasts", fpath)
-    a_rows = store.committed("regional_forecasts", apath)
-    # Dedupe old runs and drop expired rows: one new hot snapshot, plus the kept rows by tier and run date.
-    kept = archive.retention_tiers(archive.dedup_hot_tier(t.grid_forecasts, as_of), as_of)
-    store.replace("grid_tiers", kept.withColumn("run_date", F.to_date("forecast_init_date")),
-                  partition_by=["tier", "run_date"])
-    store.replace("grid_forecasts", kept.drop("tier"))
+    old = store.read("grid_forecasts", old_runs(as_of))
+    # Kept once computed: after the append they would no longer count as missing.
+    f_rows = archive.archive_forecasts(old, t.regional_forecasts, mask, as_of).checkpoint()
+    a_rows = archive.archive_actuals(t.grid_forecasts, t.regional_forecasts, mask, as_of).checkpoint()
+    store.append_new("regional_forecasts", f_rows.unionByName(a_rows, allowMissingColumns=True), REGIONAL_KEY)
+    store.replace("archived_grid", archive.retention_tiers(archive.dedup_hot_tier(old, as_of), as_of))
     store.append_new("alerts", alerts.archive_alert(f_rows, a_rows, as_of), ALERT_KEY)
     per_model = (f_rows.groupBy("model_name").agg(F.count(F.lit(1)).alias("forecast_rows"))
                  .withColumn("actual_rows", F.lit(0).cast("bigint")))
@@ -236,6 +326,13 @@ def weather_archive_job(spark: SparkSession, data_dir: str, store_root: str | No
     return per_model.unionByName(obs)
 
 
+def current_grid(store: TableStore, as_of: dt.date) -> DataFrame:
+    """The grid after the archive run of ``as_of``: young runs as written, old ones from the archived tier."""
+    young = store.read("grid_forecasts", ~old_runs(as_of))
+    both = young.unionByName(store.read("archived_grid", old_runs(as_of)).drop("tier"))
+    return archive.retention_tiers(both, as_of)
+
+
 # -- weekly analysis ---------------------------------------------------------------------
 
 def weekly_analysis_job(spark: SparkSession, data_dir: str, store_root: str | None = None,
@@ -255,10 +352,12 @@ def weekly_analysis_job(spark: SparkSession, data_dir: str, store_root: str | No
     actuals = bias.actual_rows(regional)
     corrected = bias.correct_forecasts(forecasts, forecasts, actuals)
     weekly = signals.weekly_signal(t.estimate_log, t.consensus_weekly)
+    # The snapshots of other dates stay readable.
+    dated = F.lit(as_of).cast("date")
     store.replace("weekly_master", master.weekly_master(
         spark, hist, consensus.latest_consensus(t.consensus_weekly), corrected, t.supply_demand_weekly,
-        t.futures_settles, weekly))
-    snapshot = t.weekly_master
+        t.futures_settles, weekly).withColumn("as_of", dated))
+    snapshot = store.read("weekly_master", F.col("as_of") == dated)
     steps.append(("refresh_master", snapshot.count(), "new master snapshot"))
     # 2. retrain: features with stored fill medians, ridge and trees saved as artifacts
     matrix = master.training_matrix(snapshot, as_of).checkpoint(eager=True)
@@ -290,8 +389,9 @@ def weekly_analysis_job(spark: SparkSession, data_dir: str, store_root: str | No
     store.append_new("model_stability_log", weekly_checks.filter(F.col("check_date") == F.lit(as_of)), CHECK_KEY)
     steps.append(("score_models", sc.count(), "scorecard and weekly drift checks"))
     # 5. season tracker
-    store.replace("seasonal_report", storage.seasonal_report(latest))
-    steps.append(("track_season", t.seasonal_report.count(), "seasonal report snapshot"))
+    store.replace("seasonal_report", storage.seasonal_report(latest).withColumn("as_of", dated))
+    steps.append(("track_season", store.read("seasonal_report", F.col("as_of") == dated).count(),
+                  "seasonal report snapshot"))
     # 6. price sensitivity refit on release history
     snaps = prices.release_price_snapshots(landed.parse_minute_bars(t.landed_responses), t.futures_settles)
     release = signals.release_signal(snaps, hist, storage.same_week_percentile(latest),
@@ -321,7 +421,6 @@ def _score_next_week(spark, nxt: DataFrame, fit, trees, t, as_of: dt.date) -> Da
 def alert_feed(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Release results, model drift, missing consensus, archive counts and the coming release schedule."""
     from gasgrid.plans.grid import mask_regions
-    from gasgrid.plans.release import ReleaseInputs
     from gasgrid.plans.weather import drift_monitor as drift_job
     r = ReleaseInputs(spark, data_dir)
     t = r.t

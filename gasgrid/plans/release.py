@@ -21,8 +21,8 @@ from gasgrid.sources import landed
 class ReleaseInputs:
     """Stored tables with the landing zone's new rows folded in."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        t = Tables(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, tables=None):
+        t = tables or Tables(spark, data_dir)
         self.t = t
         lr = t.landed_responses
         self.new_vintages = landed.storage_report_ingest(lr, t.storage_weekly)
@@ -57,6 +57,11 @@ def storage_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.storage_report_ingest(t.landed_responses, t.storage_weekly)
 
 
+def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed deliveries that carry no usable value, each with the reason."""
+    return landed.quarantine(Tables(spark, data_dir).landed_responses)
+
+
 def storage_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field changes of the new vintages against the latest stored vintage."""
     t = Tables(spark, data_dir)

@@ -9,7 +9,7 @@ is a projection plus at most one grouped aggregate; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,8 +63,21 @@ SERIES_BODY = T.StructType([T.StructField("response", T.StructType([
     T.StructField("data", T.ArrayType(_s("value")), True)]), True)])
 
 
+def is_json_object(body: Column) -> Column:
+    """Whether a text is exactly one JSON object: not cut off, and with nothing after it.
+
+    JSON parsers stop at the end of the first value. So the text is parsed as the first of two items, and
+    the second one, a digest that the text can't foresee, must come right after it.
+    """
+    digest = F.md5(body.cast("binary"))
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')))
+    return F.ltrim(body, F.lit(" \t\r\n")).startswith("{") & F.coalesce(
+        F.try_variant_get(pair, "$[1]", "string") == digest, F.lit(False))
+
+
 def parse_json(body: Column, schema: T.StructType) -> Column:
-    return F.from_json(body, schema, {"mode": "PERMISSIVE"})
+    """The body's fields; NULL unless it is exactly one JSON object."""
+    return F.when(is_json_object(body), F.from_json(body, schema, {"mode": "PERMISSIVE"}))
 
 
 def number(text: Column, dtype: str = "decimal(10,3)") -> Column:
@@ -88,6 +101,16 @@ def _lookup(mapping: dict[str, str], key: Column) -> Column:
     return F.try_element_at(F.create_map(*pairs), key)
 
 
+def storage_items(body: Column) -> Column:
+    return parse_json(body, STORAGE_BODY)["response"]["data"]
+
+
+def item_of_week(items: Column, report_date: Column) -> Column:
+    """The first storage item whose period is the report week."""
+    week = F.date_format(report_date, "yyyy-MM-dd")
+    return F.try_element_at(F.filter(items, lambda x: F.trim(x["period"]) == week), F.lit(1))
+
+
 def parse_storage_reports(landed: DataFrame) -> DataFrame:
     """Storage deliveries as typed vintages, one per (report_date, region, published_at).
 
@@ -99,11 +122,7 @@ def parse_storage_reports(landed: DataFrame) -> DataFrame:
             .withColumn("region", _lookup(STORAGE_SERIES, F.col("series_id")))
             .filter(F.col("region").isNotNull())
             .withColumn("report_date", friday_strictly_before(F.col("request_date")))
-            .withColumn("_data", parse_json(F.col("body"), STORAGE_BODY)["response"]["data"])
-            .withColumn("_item", F.try_element_at(F.filter(
-                F.col("_data"),
-                lambda x: F.trim(x["period"]) == F.date_format(F.col("report_date"), "yyyy-MM-dd")),
-                F.lit(1)))
+            .withColumn("_item", item_of_week(storage_items(F.col("body")), F.col("report_date")))
             .filter(F.col("_item").isNotNull())
             .withColumn("working_gas_bcf", number(F.col("_item")["value"])))
     # Replays of one delivery collapse; differing bodies resolve by body text.
@@ -111,22 +130,27 @@ def parse_storage_reports(landed: DataFrame) -> DataFrame:
             .agg(F.min_by("working_gas_bcf", "body").alias("working_gas_bcf")))
 
 
-def storage_report_ingest(landed: DataFrame, stored: DataFrame) -> DataFrame:
-    """New storage vintages to append: parsed rows whose key is not yet stored.
+def number_vintages(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The parsed vintages that are not stored, as rows to append.
 
-    revision_number is 0 for a week and region never stored, else one more than
-    the highest stored revision.
+    Per week and region they count up in the order of their publication, from one more than the highest
+    stored revision, or from 0 where none is stored.
     """
-    parsed = parse_storage_reports(landed)
     new = parsed.join(stored.select("report_date", "region", "published_at"),
                       ["report_date", "region", "published_at"], "left_anti")
     top = stored.groupBy("report_date", "region").agg(F.max("revision_number").alias("_top"))
-    return (new.join(top, ["report_date", "region"], "left")
+    place = F.row_number().over(Window.partitionBy("report_date", "region").orderBy("published_at"))
+    return (new.withColumn("_place", place).join(top, ["report_date", "region"], "left")
             .select("report_date", "region", "published_at", "working_gas_bcf",
-                    F.coalesce(F.col("_top") + 1, F.lit(0)).cast("int").alias("revision_number"),
+                    (F.coalesce(F.col("_top"), F.lit(-1)) + F.col("_place")).cast("int").alias("revision_number"),
                     F.lit(REPORT_SOURCE).alias("data_source")))
 
 
+def storage_report_ingest(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """New storage vintages to append, numbered as revisions of the stored ones."""
+    return number_vintages(parse_storage_reports(landed), stored)
+
+
 def storage_revision_log(new_vintages: DataFrame, stored: DataFrame, tolerance: str = "0.001") -> DataFrame:
     """One row per field a new vintage changes against the latest stored vintage.
 
@@ -284,3 +308,52 @@ def supply_demand_ingest(landed: DataFrame, stored: DataFrame) -> DataFrame:
     """Combined weekly rows whose (week_ending_date, published_at) is not stored."""
     return parse_supply_demand(landed).join(
         stored.select("week_ending_date", "published_at"), ["week_ending_date", "published_at"], "left_anti")
+
+
+# Feeds whose list of items sits in one field of the body: its schema, that field and the item's value.
+LISTED_FEEDS = {
+    "consensus_primary": (PRIMARY_BODY, "results", "meanEstimate"),
+    "consensus_secondary": (SECONDARY_BODY, "estimates", "mean"),
+    "settlement": (SETTLEMENT_BODY, "results", "lastPrice"),
+    "minute_bar": (BAR_BODY, "results", "close"),
+}
+FEEDS = ["storage", "supply_demand", "consensus_manual", *LISTED_FEEDS]
+
+
+def quarantine(landed: DataFrame) -> DataFrame:
+    """Distinct deliveries without a usable value, each with the first ``reason`` that applies.
+
+    - ``unknown_feed``, ``unknown_series``: no ingest reads it;
+    - ``not_json``: the body is not exactly one JSON object;
+    - ``empty``: the feed's list is absent or has no items;
+    - ``unmatched``: no storage item of the report week, or a manual entry without a date;
+    - ``not_numeric``: the value is absent or no finite number.
+    """
+    feed, body = F.col("feed"), F.col("body")
+    series = {"storage": STORAGE_SERIES, "supply_demand": SUPPLY_DEMAND_SERIES}
+    no_series = F.lit(False)
+    for name, known in series.items():
+        no_series = no_series | ((feed == name) & ~F.coalesce(F.col("series_id").isin(list(known)), F.lit(False)))
+    manual = parse_json(body, MANUAL_BODY)
+    data = storage_items(body)
+    week = item_of_week(data, friday_strictly_before(F.col("request_date")))
+    weekly = parse_json(body, SERIES_BODY)["response"]["data"]
+    # Per feed: number of items, whether one belongs to the delivery, and its value.
+    items = F.when(feed == "storage", F.size(data)).when(feed == "supply_demand", F.size(weekly)).when(
+        feed == "consensus_manual", F.lit(1))
+    value = F.when(feed == "storage", week["value"]).when(
+        feed == "supply_demand", F.try_element_at(weekly, F.lit(1))["value"]).when(
+        feed == "consensus_manual", manual["mean_estimate_bcf"])
+    for name, (schema, field, of) in LISTED_FEEDS.items():
+        listed = parse_json(body, schema)[field]
+        items = items.when(feed == name, F.size(listed))
+        value = value.when(feed == name, F.try_element_at(listed, F.lit(1))[of])
+    unmatched = F.when(feed == "storage", week.isNull()).when(
+        feed == "consensus_manual", F.trim(manual["report_date"]).try_cast("date").isNull()).otherwise(F.lit(False))
+    checked = landed.distinct().withColumns({
+        "_object": is_json_object(body), "_items": F.coalesce(items, F.lit(0)), "_unmatched": unmatched,
+        "_number": number(value, "decimal(38,6)")})
+    reason = (F.when(~F.coalesce(feed.isin(FEEDS), F.lit(False)), "unknown_feed").when(no_series, "unknown_series")
+              .when(~F.coalesce(F.col("_object"), F.lit(False)), "not_json").when(F.col("_items") < 1, "empty")
+              .when(F.col("_unmatched"), "unmatched").when(F.col("_number").isNull(), "not_numeric"))
+    return checked.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(*landed.columns, "reason")

@@ -1,157 +1,134 @@
-"""Parquet tables that jobs append to and upsert into.
+"""Tables that jobs write: plain Parquet tables under one folder, partitioned by date.
 
-A table is a folder of numbered commits under the store root. An ``append``
-commit adds rows; a ``snapshot`` commit replaces everything before it. A
-commit is visible once Spark has written its ``_SUCCESS`` marker, so readers
-never see a half-written commit, and a new snapshot never overwrites the
-folder a reader is reading. A read-only base folder (for example the shipped
-tables) supplies each table's contents before its first commit.
+The given tables are never changed. What jobs add to one of them is appended to a table of the same name
+under the store's folder, and readers see both. Tables that jobs update are partitioned, and an update
+overwrites only the partitions it touches.
 
-Appends are insert-if-absent on a key: the first write wins and a rerun with
-the same input adds nothing.
+Appends are insert-if-absent on a key: the first write wins, and a rerun on the same input adds nothing.
+Each append is a partition of its own, so nothing that a broken-off write left behind gets in with the next.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gasgrid.sources.tables import SCHEMAS, read_table
 
+#: Partition column of each partitioned table, and how it follows from the others.
+PARTITIONS = {
+    "grid_forecasts": ("run_date", "to_date(forecast_init_date)"),
+    "archived_grid": ("run_date", "to_date(forecast_init_date)"),
+    "regional_forecasts": ("forecast_month", "to_date(trunc(forecast_date, 'month'))"),
+    "corrected_forecasts": ("forecast_month", "to_date(trunc(forecast_date, 'month'))"),
+    "release_intraday": ("report_year", "year(report_date)"),
+    "signal_log": ("report_year", "year(report_date)"),
+    "weekly_master": ("as_of", "as_of"),
+    "seasonal_report": ("as_of", "as_of"),
+}
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def same_key(keys: list[str], left: str, right: str) -> Column:
+    """Equality of two aliased frames on ``keys``, with NULL equal to NULL."""
+    found = F.lit(True)
+    for k in keys:
+        found = found & F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+    return found
+
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str, base_dir: str | None = None,
-                 schemas: dict | None = None):
+    def __init__(self, spark: SparkSession, root: str, base_dir: str | None = None, schemas: dict | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_dir = base_dir
-        self.schemas = dict(SCHEMAS)
-        if schemas:
-            self.schemas.update(schemas)
-
-    # -- file listing through the Hadoop file system of the session --------
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def _commits(self, name: str) -> list[tuple[int, str, str]]:
-        fs, p = self._fs(f"{self.root}/{name}")
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            leaf = st.getPath().getName()
-            if not st.isDirectory() or "-" not in leaf:
-                continue
-            seq, kind = leaf.split("-", 1)
-            full = st.getPath().toString()
-            if seq.isdigit() and fs.exists(self._fs(full + "/_SUCCESS")[1]):
-                out.append((int(seq), kind, full))
-        return sorted(out)
-
-    def _conform(self, name: str, df: DataFrame) -> DataFrame:
-        schema = self.schemas.get(name)
-        if schema is None:
-            return df
-        cols = set(df.columns)
-        return df.select(*[(F.col(f.name) if f.name in cols else F.lit(None)).cast(f.dataType).alias(f.name)
-                           for f in schema.fields])
-
-    # -- reads and writes ------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        commits = self._commits(name)
-        snaps = [i for i, c in enumerate(commits) if c[1] == "snapshot"]
-        start = snaps[-1] if snaps else 0
-        paths = [c[2] for c in commits[start:]]
-        schema = self.schemas.get(name)
-        frames = []
-        if not snaps and self.base_dir is not None and name in SCHEMAS:
-            frames.append(read_table(self.spark, self.base_dir, name))
-        if paths:
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(schema)
-            # Commits are read one by one: partition columns are found per folder.
-            frames += [reader.parquet(p) for p in paths]
-        if not frames:
-            if schema is None:
-                raise KeyError(f"table {name} has no rows and no schema")
+        self.schemas = {**SCHEMAS, **(schemas or {})}
+
+    def _own(self, name: str) -> DataFrame:
+        """What jobs have written of a table, with its partition column."""
+        path, part = f"{self.root}/{name}", PARTITIONS.get(name)
+        schema = T.StructType([*self.schemas[name].fields, T.StructField("write_id", T.StringType())])
+        if part and part[0] not in schema.names:
+            schema = schema.add(part[0], T.IntegerType() if part[1].startswith("year") else T.DateType())
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return self.spark.read.schema(schema).parquet(path)
 
-    def _next_seq(self, name: str) -> int:
-        """One past every numbered folder, committed or not.
+    def read(self, name: str, where: Column | None = None) -> DataFrame:
+        """The given rows of a table and those that jobs have written.
 
-        A write that died before its ``_SUCCESS`` marker leaves a folder that
-        readers ignore; the next write must not reuse its number.
+        ``where`` may name the partition column, so that only some partitions are read.
         """
-        fs, p = self._fs(f"{self.root}/{name}")
-        if not fs.exists(p):
-            return 1
-        seqs = [int(st.getPath().getName().split("-", 1)[0]) for st in fs.listStatus(p)
-                if st.isDirectory() and st.getPath().getName().split("-", 1)[0].isdigit()]
-        return max(seqs, default=0) + 1
-
-    def _write(self, name: str, df: DataFrame, kind: str, partition_by: list[str] | None = None) -> str:
-        seq = self._next_seq(name)
-        path = f"{self.root}/{name}/{seq:06d}-{kind}"
-        writer = self._conform(name, df).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return path
-
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Append rows as one commit; returns the commit folder."""
-        return self._write(name, df, "append", partition_by)
-
-    def committed(self, name: str, path: str) -> DataFrame:
-        """The rows of one commit."""
-        reader = self.spark.read
-        if name in self.schemas:
-            reader = reader.schema(self.schemas[name])
-        return reader.parquet(path)
-
-    def append_new(self, name: str, batch: DataFrame, keys: list[str]) -> str:
-        """Insert-if-absent on ``keys``: one row per new key; keys already stored are skipped."""
-        current = self.read(name).select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
-        cond = None
-        for k in keys:
-            c = F.col(k).eqNullSafe(F.col(f"_stored_{k}"))
-            cond = c if cond is None else cond & c
-        fresh = batch.join(current, cond, "left_anti").dropDuplicates(keys)
-        return self.append(name, fresh)
-
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write a full new snapshot; readers switch to it once it is committed.
-
-        ``df`` may read the current contents: they stay in place while the new
-        snapshot is written, because it goes to a new folder.
+        rows = self._own(name)
+        if self.base_dir is not None and name in SCHEMAS:
+            given = read_table(self.spark, self.base_dir, name)
+            if name in PARTITIONS:
+                given = given.withColumn(PARTITIONS[name][0], F.expr(PARTITIONS[name][1]))
+            rows = given.unionByName(rows.drop("write_id"))
+        if where is not None:
+            rows = rows.filter(where)
+        return rows.select(*self.schemas[name].names)
+
+    def _write(self, name: str, rows: DataFrame, append: bool = False) -> None:
+        """Write the partitions that the rows fall into; for an append these are new ones."""
+        fields = [(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                  for f in self.schemas[name].fields]
+        rows, parts = rows.select(*fields), []
+        if name in PARTITIONS:
+            column, rule = PARTITIONS[name]
+            rows, parts = rows.withColumn(column, F.expr(rule)), [column]
+        if append:
+            rows, parts = rows.withColumn("write_id", F.lit(uuid.uuid4().hex)), [*parts, "write_id"]
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
+         .parquet(f"{self.root}/{name}"))
+
+    def append_new(self, name: str, batch: DataFrame, keys: list[str], where: Column | None = None) -> int:
+        """Insert-if-absent on ``keys``; the number of rows inserted, counted as they are written.
+
+        ``where`` narrows the stored rows that can hold one of the batch's keys.
         """
-        return self._write(name, df, "snapshot", partition_by)
+        stored = self.read(name, where).select(*keys)
+        new = batch.alias("b").join(stored.alias("s"), same_key(keys, "b", "s"), "left_anti").dropDuplicates(keys)
+        inserted = Observation()
+        self._write(name, new.observe(inserted, F.count(F.lit(1)).alias("rows")), append=True)
+        return inserted.get.get("rows", 0)
 
-    def upsert(self, name: str, batch: DataFrame, keys: list[str], update_cols: list[str]) -> str:
-        """New keys are inserted; existing keys take ``update_cols`` from the batch, even NULLs.
+    def upsert(self, name: str, batch: DataFrame, keys: list[str], update: list[str], insert: bool = True) -> int:
+        """Rows of known keys take the ``update`` columns from the batch, even NULLs, and keep all others.
 
-        Other columns of an existing row keep their stored values.
+        New keys are inserted as they are unless ``insert`` is False. Returns the number inserted. Only the
+        partitions of the batch's rows are read and written.
         """
-        current = self.read(name)
-        b = batch.select(*keys, *[c for c in batch.columns if c not in keys]).withColumn("_in_batch", F.lit(True))
-        cur = current.withColumn("_in_store", F.lit(True))
-        joined = cur.alias("s").join(b.alias("b"), keys, "full_outer")
-        cols = []
-        for f in self.schemas[name].fields:
-            c = f.name
-            if c in keys:
-                cols.append(F.col(c))
-            elif c in update_cols and c in batch.columns:
-                cols.append(F.when(F.col("b._in_batch"), F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
-            elif c in batch.columns:
-                cols.append(F.when(F.col("s._in_store"), F.col(f"s.{c}")).otherwise(F.col(f"b.{c}")).alias(c))
-            else:
-                cols.append(F.col(f"s.{c}").alias(c))
-        return self.replace(name, joined.select(*cols))
+        part, rule = PARTITIONS[name]
+        batch = batch.dropDuplicates(keys)
+        touched = [r[0] for r in batch.select(F.expr(rule)).distinct().collect()]
+        stored = self.read(name, F.col(part).isin(touched)).withColumn("_stored", F.lit(True))
+        both = stored.alias("s").join(batch.withColumn("_new", F.lit(True)).alias("b"), same_key(keys, "s", "b"),
+                                      "full_outer")
+        known = F.col("s._stored").isNotNull()
+
+        def value(column: str) -> Column:
+            if column not in batch.columns:
+                return F.col(f"s.{column}")
+            from_batch = ~known
+            if column in update:
+                from_batch = from_batch | F.col("b._new").isNotNull()
+            return F.when(from_batch, F.col(f"b.{column}")).otherwise(F.col(f"s.{column}"))
+
+        inserted = Observation()
+        merged = both.filter(F.lit(insert) | known).observe(
+            inserted, F.count_if(~known).alias("rows")).select(*[value(c).alias(c) for c in self.schemas[name].names])
+        self._write(name, merged)
+        return inserted.get.get("rows", 0)
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Write the partitions that ``rows`` fall into anew; all others stay."""
+        self._write(name, rows)

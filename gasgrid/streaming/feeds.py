@@ -77,17 +77,25 @@ def stream_storage_revisions(spark: SparkSession, source: str, stored: DataFrame
                              checkpoint: str, max_files: int | None = None) -> DataFrame:
     """New storage vintages and their revision rows as deliveries land; nothing is dropped for age.
 
-    Vintages and revisions are judged against the stored table, as one batch
-    over the whole landing zone would; a key already written by an earlier
-    micro-batch (a replay) is not written again.
+    Vintages and revisions are judged against the stored table, as one batch over the whole landing zone
+    would. A batch numbers its vintages together with the earlier ones of the same weeks and regions, so a
+    late one moves those published after it up by one; the newest row of a key counts. The first delivery
+    of a vintage wins.
     """
     sink = EpochSink(spark, sink_path, REVISION_SCHEMA, partition_by=["kind"])
     stream = stream_reader(spark, LANDED_SCHEMA, source, max_files).filter(F.col("feed") == "storage")
     key = ["kind", "report_date", "region", "published_at", "field_name"]
+    vintage = ["report_date", "region", "published_at"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        out = storage_revisions_batch(batch, stored)
-        sink.write(out.join(sink.read(before_epoch=epoch).select(*key), key, "left_anti"), epoch)
+        parsed = landed.parse_storage_reports(batch)
+        earlier = (sink.newest_per_key(key, before_epoch=epoch).filter(F.col("kind") == "vintage")
+                   .join(parsed.select("report_date", "region").distinct(), ["report_date", "region"], "left_semi")
+                   .select(*vintage, F.col("value").cast("decimal(10,3)").alias("working_gas_bcf")))
+        known = earlier.unionByName(parsed.join(earlier, vintage, "left_anti"))
+        vintages = landed.number_vintages(known, stored)
+        sink.write(vintage_rows(vintages).unionByName(revision_rows(
+            landed.storage_revision_log(vintages, stored))), epoch)
 
     run_available(stream, handle, checkpoint)
-    return sink.rows()
+    return sink.newest_per_key(key)

@@ -13,11 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from gasgrid.sources.store import path_exists
 
 
 class EpochSink:
@@ -45,10 +41,10 @@ class EpochSink:
     def rows(self) -> DataFrame:
         return self.read().drop("_epoch")
 
-    def newest_per_key(self, keys: list[str]) -> DataFrame:
+    def newest_per_key(self, keys: list[str], before_epoch: int | None = None) -> DataFrame:
         """The row written by the latest epoch for each key (results recomputed per batch)."""
         w = Window.partitionBy(*keys).orderBy(F.col("_epoch").desc())
-        return (self.read().withColumn("_rk", F.row_number().over(w))
+        return (self.read(before_epoch).withColumn("_rk", F.row_number().over(w))
                 .filter(F.col("_rk") == 1).drop("_rk", "_epoch"))
 
 

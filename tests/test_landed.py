@@ -6,6 +6,8 @@ All payloads below are made up for the tests; they only follow the vendors' shap
 import datetime as dt
 import decimal
 
+from pyspark.sql import functions as F
+
 from gasgrid.sources import landed
 
 LANDED = "request_date date, feed string, series_id string, published_at timestamp, body string"
@@ -73,3 +75,60 @@ def test_settlement_deliveries(spark):
     # the earliest delivery of the day wins; missing or non-numeric counts are 0
     assert (r.trade_date, r.front_month_settle, r.open_interest, r.volume) == (d1, decimal.Decimal("3.2101"), 0, 0)
     assert r.twelve_month_strip is None and r.data_source == "Barchart"
+
+
+def test_new_vintages_count_up_by_publication(spark):
+    req, week = dt.date(2025, 1, 9), dt.date(2025, 1, 3)
+    times = [dt.datetime(2025, 1, 9, 15, 30) + dt.timedelta(hours=h) for h in (5, 0, 2)]
+    rows = [(req, "storage", s, t, _storage_body("2025-01-03", str(3000 + i)))
+            for s in ("STG-TOTAL-W", "STG-EAST-W") for i, t in enumerate(times)]
+    stored = spark.createDataFrame([(week, dt.datetime(2025, 1, 9), "east", decimal.Decimal("1"), 4)], STORED_STORAGE)
+    found = {(r.region, r.published_at): r.revision_number
+             for r in landed.storage_report_ingest(spark.createDataFrame(rows, LANDED), stored).collect()}
+    assert [found["total", t] for t in sorted(times)] == [0, 1, 2]
+    assert [found["east", t] for t in sorted(times)] == [5, 6, 7]
+
+
+def test_only_whole_json_objects_count(spark):
+    good = ['{"a": 1}', ' {"a": [1, {"b": "}"}]} \n', "{}"]
+    bad = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1}]', '[{"a": 1}]', "5", "null", "",
+           " ", '"{}"', "<html>", '{"a": 1}, "b"', None]
+    frame = spark.createDataFrame([(b,) for b in good + bad], "body string")
+    found = [r[0] for r in frame.select(landed.is_json_object(F.col("body"))).collect()]
+    assert [bool(f) for f in found] == [True] * len(good) + [False] * len(bad)
+
+
+def test_text_after_the_object_gives_no_row(spark):
+    t = dt.datetime(2025, 1, 9, 20)
+    body = '{"results": [{"lastPrice": "3.1"}]}'
+    rows = [(dt.date(2025, 1, 8), "settlement", "NG", t, body), (dt.date(2025, 1, 9), "settlement", "NG", t, body + " ok")]
+    found = landed.parse_settlements(spark.createDataFrame(rows, LANDED)).collect()
+    assert [r.trade_date for r in found] == [dt.date(2025, 1, 8)]
+
+
+def test_quarantine_names_the_first_reason(spark):
+    req, t = dt.date(2025, 1, 9), dt.datetime(2025, 1, 9, 15, 30)
+    cases = [
+        ("Storage", "STG-TOTAL-W", "x", "unknown_feed"), ("storage", "STG-X", "x", "unknown_series"),
+        ("supply_demand", None, "x", "unknown_series"), ("storage", "STG-TOTAL-W", "x", "not_json"),
+        ("settlement", "NG", '{"results": [{"lastPrice": "3"}]} trailing', "not_json"),
+        ("storage", "STG-TOTAL-W", '{"error": {"code": 500}}', "empty"), ("minute_bar", "NG", '{"results": []}', "empty"),
+        ("consensus_secondary", "C", '{"results": [{"mean": "3"}]}', "empty"),
+        ("storage", "STG-EAST-W", _storage_body("2024-12-20", "5"), "unmatched"),
+        ("consensus_manual", "C", '{"report_date": "soon", "mean_estimate_bcf": "x"}', "unmatched"),
+        ("storage", "STG-EAST-W", _storage_body("2025-01-03", "n/a"), "not_numeric"),
+        ("consensus_manual", "C", '{"report_date": "2025-01-03", "mean_estimate_bcf": " "}', "not_numeric"),
+        ("consensus_primary", "C", '{"results": [{"highEstimate": "3"}]}', "not_numeric"),
+        ("settlement", "NG", '{"results": [{"lastPrice": "NaN"}]}', "not_numeric"),
+        ("minute_bar", "NG", '{"results": [{"close": null}, {"close": "3"}]}', "not_numeric"),
+        ("supply_demand", "SD-INDUSTRIAL", '{"response": {"data": [{"value": "1,5"}]}}', "not_numeric"),
+        # Usable: not listed.
+        ("storage", "STG-EAST-W", _storage_body("2025-01-03", " 5 "), None),
+        ("consensus_secondary", "C", '{"estimates": [{"mean": "-3.5"}]}', None),
+        ("consensus_manual", "C", '{"report_date": "2025-01-03", "mean_estimate_bcf": "4"}', None),
+        ("minute_bar", "NG", '{"results": [{"close": 3.25}]}', None),
+        ("supply_demand", "SD-INDUSTRIAL", '{"response": {"data": [{"value": "15"}]}}', None)]
+    rows = [(req, feed, series, t, body) for feed, series, body, _ in cases]
+    found = landed.quarantine(spark.createDataFrame(rows + rows[:9], LANDED)).collect()
+    assert sorted((r.feed, r.series_id or "", r.body, r.reason) for r in found) == sorted(
+        (feed, series or "", body, reason) for feed, series, body, reason in cases if reason)

@@ -65,6 +65,24 @@ def test_storage_revision_stream_equals_batch(spark, sf001):
     assert got.filter(F.col("kind") == "vintage").count() == landed.storage_report_ingest(lr, stored).count()
 
 
+def test_late_vintage_moves_later_ones_up(spark):
+    """Made up: three vintages of one week in one batch, and one by one with the first of them last."""
+    from tests.test_landed import LANDED, STORED_STORAGE, _storage_body
+    times = [dt.datetime(2025, 1, 9, h) for h in (15, 17, 19)]
+    rows = spark.createDataFrame([(dt.date(2025, 1, 9), "storage", "STG-TOTAL-W", t, _storage_body("2025-01-03", str(i)))
+                                  for i, t in enumerate(times)], LANDED)
+    stored = spark.createDataFrame([], STORED_STORAGE).selectExpr("*", *(
+        f"cast(null as decimal(10,3)) {c}" for c in ("net_change_bcf", "five_year_avg_bcf", "year_ago_bcf")))
+    want = _rows(feeds.storage_revisions_batch(rows, stored), ["published_at", "value", "revision_number"])
+    assert [r[2] for r in want] == [0, 1, 2]
+    for batches in ([times], [times[1:2], times[2:], times[:1]]):
+        run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for i, batch in enumerate(batches):
+            _land(rows.filter(F.col("published_at").isin(batch)), "published_at", 1, f"{run}/src", start=i)
+        got = feeds.stream_storage_revisions(spark, f"{run}/src", stored, f"{run}/sink", f"{run}/cp", max_files=1)
+        assert _rows(got, ["published_at", "value", "revision_number"]) == want
+
+
 def test_rolling_bias_stream_equals_batch(spark, sf001):
     rf = (read_table(spark, sf001, "regional_forecasts")
           .filter(F.col("region").isin("texas") & F.col("model_name").isin("GFS", "AIFS", "ACTUAL")
