@@ -13,11 +13,13 @@ piece are remembered up to a bounded number of pieces.
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import json
 import re
 import unicodedata
 from array import array
+from collections.abc import Iterator
 
 #: White space as the tokenizer files' patterns understand it (``str.split`` also cuts at
 #: U+001C to U+001F, which are not white space there).
@@ -298,6 +300,20 @@ class Counts(dict):
             sum(map(self.__getitem__, self.coder.pieces(s))) for s in segments[::2])
 
 
+@contextlib.contextmanager
+def coder_of(spec: str) -> Iterator[BytePairCoder]:
+    """The coder of a tokenizer file's text for one task.
+
+    The worker keeps the coder for its next task, but not the pieces met: later stages need the memory.
+    """
+    coder = load(spec)
+    try:
+        yield coder
+    finally:
+        coder.memory = Pieces(coder)
+        coder.forget()
+
+
 @functools.lru_cache(maxsize=2)
 def load(spec: str) -> BytePairCoder:
     """The coder of a tokenizer file's text, built once in each worker."""

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ ALPHA, BETA, L1, L2 = 1.0, 1.0, 4.0, 0.1
 THRESHOLD = 0.7
 #: Letters at the start of a word that are features too.
 BEGINNINGS = (3, 4, 5, 7)
+#: Words whose hashes a task remembers before it starts afresh (about 400 bytes each).
+REMEMBERED = 100_000
 #: Odd multipliers that tell the kinds of features apart.
 NEIGHBOURS, SKIPPED = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 WORDS = re.compile(r"\w+").findall
@@ -47,7 +50,7 @@ class Hashes(dict):
     def __missing__(self, word: str) -> tuple[int, ...]:
         digest = xxhash.xxh64_intdigest
         found = digest(word), *(digest(word[:n], n) for n in BEGINNINGS)
-        if len(self) > 400_000:
+        if len(self) > REMEMBERED:
             self.clear()
         self[word] = found
         return found
@@ -105,9 +108,10 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list[tupl
     def extract(batches):
         hashes = Hashes()
         for batch in batches:
-            found = [features(t, hashes).tolist() for t in batch.column(1).to_pylist()]
+            found = [features(t, hashes) for t in batch.column(1).to_pylist()]
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.list_(pa.int32())), batch.column(2)],
+                [batch.column(0), pa.ListArray.from_arrays(ends, np.concatenate(found)), batch.column(2)],
                 ["doc_id", "found", "toxic"])
 
     def fit(batches):
@@ -129,20 +133,29 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list[tupl
         fit, "bucket long, weight double").collect()]
 
 
+def scorer(model: list[tuple[int, float]]) -> Callable[[list[str | None]], np.ndarray]:
+    """A function that gives the scores of texts."""
+    weights, hashes = np.zeros(BUCKETS + 1), Hashes()
+    weights[BUCKETS] = -np.inf if not model else 0
+    for bucket, weight in model:
+        weights[bucket] = weight
+
+    def run(batch):
+        total = np.array([weights[features(t or "", hashes)].sum() for t in batch]) + weights[-1]
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(-total))
+
+    return run
+
+
 def score(docs: DataFrame, model: list[tuple[int, float]]) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every text."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        weights, hashes = np.zeros(BUCKETS + 1), Hashes()
-        weights[BUCKETS] = -np.inf if not sent.value else 0
-        for bucket, weight in sent.value:
-            weights[bucket] = weight
+        scores = scorer(sent.value)
         for ids, batch in rows(batches):
-            total = np.array([weights[features(t, hashes)].sum() for t in batch]) + weights[-1]
-            with np.errstate(over="ignore"):
-                found = 1 / (1 + np.exp(-total))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(found)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(scores(batch))], ["doc_id", "score"])
 
     return texts(docs).mapInArrow(run, "doc_id long, score double")
 
@@ -153,10 +166,15 @@ def held_out(share: int = 3) -> Column:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose text scores below the threshold; one without an id is kept."""
-    found = score(docs.filter("doc_id is not null"), learn(docs, labels.filter(~held_out())))
-    toxic = found.filter(F.col("score") >= THRESHOLD).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose own text scores below the threshold, with all their columns."""
+    sent = docs.sparkSession.sparkContext.broadcast(learn(docs, labels.filter(~held_out())))
+
+    def run(batches):
+        scores = scorer(sent.value)
+        for batch in batches:
+            yield batch.filter(pa.array(scores(batch.column("text").to_pylist()) < THRESHOLD))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
