@@ -30,10 +30,6 @@ def friday_strictly_before(d: Column) -> Column:
     return F.date_sub(d, F.pmod(F.weekday(d) - F.lit(5), F.lit(7)) + F.lit(1))
 
 
-def friday_on_or_after(d: Column) -> Column:
-    return F.date_add(d, F.pmod(F.lit(4) - F.weekday(d), F.lit(7)))
-
-
 def release_day(monday: Column, monday_is_holiday: Column) -> Column:
     """Thursday of the week, or Friday when its Monday is a holiday."""
     return F.date_add(monday, F.when(monday_is_holiday, F.lit(4)).otherwise(F.lit(3)))

@@ -63,6 +63,37 @@ def archive_alert(forecast_rows: DataFrame, actual_rows: DataFrame, as_of: dt.da
     return counts.select(F.lit("archive").alias("kind"), key.alias("key"), d.alias("as_of"), msg.alias("message"))
 
 
+def weekly_summary(report: DataFrame, estimate: DataFrame, week: DataFrame, drifted: DataFrame) -> DataFrame:
+    """One row: the season tracker's newest report, the coming report with its estimate, and model drift.
+
+    ``week`` holds ``as_of`` and ``next_report_date``; the other frames have at most one row, except
+    ``drifted`` with one per alert.
+    """
+    count = drifted.agg(F.count(F.lit(1)).alias("drift_alerts"))
+    row = F.lit(True)
+    joined = (week.join(report, row, "left").join(estimate.select(
+        F.col("model_estimate_bcf").cast("double").alias("next_estimate_bcf")), row, "left").join(count, row, "left"))
+    known = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("unknown"))
+    message = F.format_string(
+        "Storage regime %s: %s Bcf in the week ending %s, %s Bcf projected for the end of the season. Next report, for "
+        "the week ending %s: estimate %s Bcf. Model drift alerts: %s.", *(known(c) for c in (
+            "regime", "working_gas_bcf", "report_date", "projected_bcf", "next_report_date", "next_estimate_bcf",
+            "drift_alerts")))
+    return joined.select("as_of", "report_date", "working_gas_bcf", "percentile", "regime", "season", "projected_bcf",
+                         "next_report_date", "next_estimate_bcf", "drift_alerts", message.alias("message"))
+
+
+def rejected_field_alerts(fields: DataFrame) -> DataFrame:
+    """One row per forecast field that doesn't fit the grid, with what is wrong."""
+    key = F.concat_ws("|", F.col("model_name"), F.date_format("forecast_init_date", "yyyy-MM-dd HH"),
+                      F.col("valid_date").cast("string"), F.col("lead_days").cast("string"))
+    msg = F.format_string("Field %s rejected: %s cells missing, %s repeated, %s without a temperature; %s rows off the grid",
+                          key, *(F.col(c).cast("string") for c in (
+                              "missing_cells", "repeated_cells", "null_temperatures", "off_grid_rows")))
+    return fields.select(F.lit("rejected_field").alias("kind"), key.alias("key"),
+                         F.to_date("forecast_init_date").alias("as_of"), msg.alias("message"))
+
+
 def schedule_alerts(calendar: DataFrame, as_of: dt.date | str, days: int = 7) -> DataFrame:
     d = as_date_col(as_of)
     key = F.col("release_date").cast("string")

@@ -124,11 +124,19 @@ def dedupe_cells(grid: DataFrame) -> DataFrame:
 
     Rows equal in ingest_seq are copies, so taking each column at the highest
     ingest_seq separately gives one consistent row. With fixed-width columns
-    the buffers fit a hash aggregate, which combines copies map-side.
+    the buffers fit a hash aggregate, which combines copies map-side. Text columns,
+    such as the few model versions, travel as 64-bit codes for that and are read back after.
     """
     others = [c for c in grid.columns if c not in CELL_KEY]
+    text = [c for c, kind in grid.dtypes if kind == "string" and c in others]
+    coded = grid.withColumns({c: F.when(F.col(c).isNotNull(), F.xxhash64(c)) for c in text})
     aggs = [(F.max(c) if c == "ingest_seq" else F.max_by(c, F.col("ingest_seq"))).alias(c) for c in others]
-    return grid.groupBy(*CELL_KEY).agg(*aggs).select(*grid.columns)
+    found = coded.groupBy(*CELL_KEY).agg(*aggs)
+    for c in text:
+        words = broadcast_if_small(grid.select(c).filter(F.col(c).isNotNull()).distinct().select(
+            F.xxhash64(c).alias("_code"), F.col(c).alias("_text")))
+        found = found.join(words, F.col(c) == F.col("_code"), "left").drop(c, "_code").withColumnRenamed("_text", c)
+    return found.select(*grid.columns)
 
 
 def run_season(ts: Column) -> Column:
@@ -166,32 +174,61 @@ def regional_degree_days(grid: DataFrame, mask_regions: DataFrame) -> DataFrame:
                       "model_name", "region", "seasonal_mask", "pop_weighted_hdd", "pop_weighted_cdd")
 
 
-def full_grid_weighted_degree_days(grid: DataFrame, mask: DataFrame, base: float = 65.0):
-    """National weighted degree days for complete fields; returns (rows, rejected fields).
+def cell_number(latitude: Column, longitude: Column) -> Column:
+    """Number of a mask cell from 0, or NULL at any other position. Coordinates have three decimals."""
+    lat = (latitude * 1000).cast("int") - int(1000 * LAT0)
+    lon = (longitude * 1000).cast("int") - int(1000 * LON0)
+    step = int(1000 * STEP)
+    on_grid = (lat % step == 0) & (lon % step == 0) & lat.between(0, step * (N_LAT - 1)) & lon.between(
+        0, step * (N_LON - 1))
+    return F.when(on_grid, (lat / step).cast("int") * N_LON + (lon / step).cast("int"))
 
-    A field qualifies when, after deduplication, it holds every cell of the box
-    exactly once with a non-NULL temperature. Clamping is per cell, before weighting.
+
+FIELD_FAULTS = ["missing_cells", "repeated_cells", "off_grid_rows", "null_temperatures"]
+
+
+def field_check(grid: DataFrame, weights: DataFrame | None = None, sums: tuple[Column, ...] = ()) -> DataFrame:
+    """Every field against the mask's cells: what is missing, repeated, off the grid or without a value.
+
+    A field is ``accepted`` if it holds each mask cell exactly once, with a temperature. ``sums`` are further
+    aggregates of the same pass, over the cells joined with ``weights`` (by ``_cell``).
+
+    One bitmap per field marks the cells that it covers. It is filled before the shuffle, so a field of
+    25,000 cells moves as a few small rows. Only fields with more rows than covered cells, if there are any,
+    are read again to count the cells that repeat.
     """
     cells = dedupe_cells(grid.select(*CELL_KEY, "valid_date", "lead_days", "t2m_fahrenheit", "ingest_seq"))
-    # One row per cell of the fixed grid: a proven size bound.
-    m = F.broadcast(mask.select(F.col("latitude").cast("decimal(6,3)").alias("latitude"),
-                                F.col("longitude").cast("decimal(6,3)").alias("longitude"),
-                                "winter_weight", "summer_weight"))
+    cells = cells.withColumn("_cell", cell_number(F.col("latitude"), F.col("longitude")))
+    weighted = cells if weights is None else cells.join(F.broadcast(weights), "_cell", "left")
+    on_grid = F.col("_cell").isNotNull()
+    covered = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("_cell") + 1)))
+    shared_dir(grid.sparkSession)
+    counts = weighted.groupBy(*FIELD_KEY).agg(
+        covered.alias("_covered"), F.count("_cell").alias("_rows"), F.count_if(~on_grid).alias("off_grid_rows"),
+        F.count_if(on_grid & F.col("t2m_fahrenheit").isNull()).alias("null_temperatures"), *sums).checkpoint()
+    crowded = counts.filter(F.col("_rows") > F.col("_covered")).select(*FIELD_KEY)
+    repeated = (cells.filter(on_grid).join(crowded, FIELD_KEY, "left_semi").groupBy(*FIELD_KEY, "_cell").count()
+                .filter("count > 1").groupBy(*FIELD_KEY).agg(F.count(F.lit(1)).alias("repeated_cells")))
+    found = counts.join(repeated, FIELD_KEY, "left").withColumns({
+        "missing_cells": F.lit(N_CELLS).cast("bigint") - F.col("_covered"),
+        "repeated_cells": F.coalesce("repeated_cells", F.lit(0).cast("bigint"))})
+    whole = (F.col("missing_cells") == 0) & (F.col("repeated_cells") == 0) & (F.col("null_temperatures") == 0)
+    return found.withColumn("accepted", whole).drop("_covered", "_rows")
+
+
+def full_grid_weighted_degree_days(grid: DataFrame, mask: DataFrame, base: float = 65.0) -> DataFrame:
+    """``field_check`` with the season and the national weighted degree days of each field.
+
+    Only those of accepted fields mean anything. Temperatures are clamped per cell, before weighting.
+    """
+    weights = mask.select((F.col("lat_idx") * N_LON + F.col("lon_idx")).alias("_cell"), "winter_weight",
+                          "summer_weight")
     season = run_season(F.col("forecast_init_date"))
     f = F.col("t2m_fahrenheit").cast("double")
-    w = F.when(F.col("seasonal_mask") == "winter", F.col("winter_weight")).otherwise(F.col("summer_weight"))
-    joined = cells.withColumn("seasonal_mask", season).join(m, ["latitude", "longitude"], "left")
-    per_field = joined.groupBy(*FIELD_KEY, "seasonal_mask").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("latitude", "longitude").alias("n_cells"),
-        F.count(F.when(F.col("winter_weight").isNotNull() & f.isNotNull(), F.lit(1))).alias("n_ok"),
-        F.sum(w * F.greatest(F.lit(0.0), F.lit(base) - f)).alias("weighted_hdd"),
-        F.sum(w * F.greatest(F.lit(0.0), f - F.lit(base))).alias("weighted_cdd"))
-    complete = ((F.col("n_rows") == N_CELLS) & (F.col("n_cells") == N_CELLS) & (F.col("n_ok") == N_CELLS))
-    rows = per_field.filter(complete).select(*FIELD_KEY[:1], "forecast_init_date", "valid_date", "lead_days",
-                                              "seasonal_mask", "weighted_hdd", "weighted_cdd")
-    rejected = per_field.filter(~complete).select(*FIELD_KEY, "n_rows", "n_cells", "n_ok")
-    return rows, rejected
+    w = F.when(season == "winter", F.col("winter_weight")).otherwise(F.col("summer_weight"))
+    sums = (F.sum(w * F.greatest(F.lit(0.0), F.lit(base) - f)).alias("weighted_hdd"),
+            F.sum(w * F.greatest(F.lit(0.0), f - F.lit(base))).alias("weighted_cdd"))
+    return field_check(grid, weights, sums).withColumn("seasonal_mask", season)
 
 
 def grid_mean_degree_days(grid: DataFrame, regions: list[str] = WRITTEN_REGIONS) -> DataFrame:

@@ -186,11 +186,13 @@ def price_sensitivity_fit(features: DataFrame, min_rows: int = 15, ridge_alpha:
             "ridge": [ridge_icept] + list(map(float, ridge_coef)), "r2": float(r2), "n": n}
 
 
-def fit_table(spark, fit) -> DataFrame:
+def fit_table(spark, fit, rounded: bool = True) -> DataFrame:
+    """The fit as one row per term, rounded for reading or in full for scoring."""
     schema = "term string, coefficient double, p_value double, ridge_coefficient double, r_squared double, n bigint"
     if fit is None:
         return spark.createDataFrame([], schema)
-    rows = [(t, round(c, 5), None if math.isnan(p) else round(p, 4), round(rc, 5), round(fit["r2"], 4), fit["n"])
+    cut = round if rounded else lambda x, _: x
+    rows = [(t, cut(c, 5), None if math.isnan(p) else cut(p, 4), cut(rc, 5), cut(fit["r2"], 4), fit["n"])
             for t, c, p, rc in zip(fit["terms"], fit["coef"], fit["p"], fit["ridge"])]
     return spark.createDataFrame(rows, schema)
 

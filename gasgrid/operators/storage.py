@@ -206,15 +206,6 @@ def season_labels(storage: DataFrame) -> DataFrame:
                     season_target(rd, MASK_WINTER_MONTHS).alias("target")))
 
 
-def is_trading_winter(d: Column) -> Column:
-    return in_months(d, TRADING_WINTER_MONTHS)
-
-
-def lookback_filter(df: DataFrame, as_of: dt.date, months: int, col: str = "report_date") -> DataFrame:
-    end = as_date_col(as_of)
-    return df.filter((F.col(col) >= F.add_months(end, -months)) & (F.col(col) <= end))
-
-
 def revision_history(storage: DataFrame, tolerance: str = "0.001") -> DataFrame:
     """Every stored vintage after the first of its week and region, per field it changed.
 

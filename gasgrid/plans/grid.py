@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gasgrid.operators import archive, grid
 from gasgrid.plans.inputs import DEFAULT_AS_OF, Tables
-from gasgrid.sources import decoded
+from gasgrid.sources import artifacts, decoded
 
 
 def weight_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return grid.demand_weight_mask(spark, t.demand_centres, t.weather_regions)
+    return artifacts.stored_mask(spark, t.demand_centres, t.weather_regions)
 
 
 def mask_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +37,6 @@ def regional_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.regional_degree_days(Tables(spark, data_dir).grid_forecasts, mask_regions(spark, data_dir))
 
 
-def full_grid_weighted_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """National weighted degree days of complete grid fields."""
-    rows, _rejected = grid.full_grid_weighted_degree_days(Tables(spark, data_dir).grid_forecasts,
-                                                          weight_mask(spark, data_dir))
-    return rows
-
-
 def grid_mean_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted mean degree days per run field, copied to the written regions."""
     return grid.grid_mean_degree_days(Tables(spark, data_dir).grid_forecasts)

@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gasgrid.functions.calendar import friday_strictly_before, week_monday
 from gasgrid.operators import (alerts, archive, bias, calendar, consensus, grid, master, models, prices, signals,
                                storage)
 from gasgrid.operators.accuracy import drift_monitor, model_scorecard, recent_residual
 from gasgrid.plans.inputs import DEFAULT_AS_OF, StoreTables
+from gasgrid.plans.models import next_week_estimate
 from gasgrid.plans.release import ReleaseInputs
+from gasgrid.plans.weather import drift_monitor as drift_job
 from gasgrid.session import run_folder, shared_dir, use_utc
 from gasgrid.sources import artifacts, decoded, landed
 from gasgrid.sources.store import TableStore
@@ -62,6 +65,9 @@ JOB_SCHEMAS = {
         "actual_bcf decimal(18,3), actual_signal smallint, signal_correct boolean, "
         "euro_estimate_bcf decimal(10,3), gefs_estimate_bcf decimal(10,3), aifs_estimate_bcf decimal(10,3), "
         "forecast_uncertainty_score decimal(5,3)"),
+    "rejected_fields": _schema(
+        "model_name string, forecast_init_date timestamp, valid_date date, lead_days int, missing_cells bigint, "
+        "repeated_cells bigint, off_grid_rows bigint, null_temperatures bigint"),
     "quarantined_deliveries": _schema(
         "request_date date, feed string, series_id string, published_at timestamp, body string, reason string"),
     "alerts": _schema("kind string, key string, as_of date, message string"),
@@ -253,7 +259,7 @@ def landing_run_job(spark: SparkSession, data_dir: str, store_root: str | None =
 # -- weather cycle and archive ------------------------------------------------------
 
 def _mask_regions(spark: SparkSession, t) -> DataFrame:
-    return grid.mask_by_region(grid.demand_weight_mask(spark, t.demand_centres, t.weather_regions), t.weather_regions)
+    return grid.mask_by_region(artifacts.stored_mask(spark, t.demand_centres, t.weather_regions), t.weather_regions)
 
 
 def runs_on(days: list[dt.date]) -> Column:
@@ -296,6 +302,31 @@ def weather_cycle_job(spark: SparkSession, data_dir: str, store_root: str | None
                          "recommended_window")
 
 
+def _report_rejected(store: TableStore, fields: DataFrame) -> None:
+    """Store the fields that don't fit the grid with their counts, and raise an alert for each."""
+    rejected = fields.filter(~F.col("accepted"))
+    store.append_new("rejected_fields", rejected, grid.FIELD_KEY)
+    store.append_new("alerts", alerts.rejected_field_alerts(rejected), ALERT_KEY)
+
+
+def grid_field_check(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Every forecast field against the full grid; those that don't fit are stored and reported."""
+    store = open_store(spark, data_dir, store_root, "fields")
+    fields = grid.field_check(store.read("grid_forecasts")).checkpoint()
+    _report_rejected(store, fields)
+    return fields.select(*grid.FIELD_KEY, *grid.FIELD_FAULTS, "accepted")
+
+
+def full_grid_weighted_degree_days(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """National weighted degree days of complete grid fields; all others are stored and reported."""
+    store = open_store(spark, data_dir, store_root, "fields")
+    t = StoreTables(store)
+    mask = artifacts.stored_mask(spark, t.demand_centres, t.weather_regions)
+    fields = grid.full_grid_weighted_degree_days(t.grid_forecasts, mask).checkpoint()
+    _report_rejected(store, fields)
+    return fields.filter("accepted").select(*grid.FIELD_KEY, "seasonal_mask", "weighted_hdd", "weighted_cdd")
+
+
 def old_runs(as_of: dt.date, min_age: int = 75) -> Column:
     """Grid rows of runs old enough to be archived, by partition and by run instant."""
     after = as_of - dt.timedelta(days=min_age - 1)
@@ -398,11 +429,30 @@ def weekly_analysis_job(spark: SparkSession, data_dir: str, store_root: str | No
                                      consensus.latest_consensus(t.consensus_weekly), weekly)
     pfit = prices.price_sensitivity_fit(prices.price_features(signals.signal_price_history(release, as_of)))
     if pfit is not None:
-        prices.fit_table(spark, pfit).write.parquet(f"{folder}/price_sensitivity")
+        prices.fit_table(spark, pfit, rounded=False).write.parquet(f"{folder}/price_sensitivity")
     steps.append(("refit_prices", pfit["n"] if pfit else 0, "price sensitivity coefficients"))
     return spark.createDataFrame(steps, "step string, rows bigint, note string")
 
 
+def weekly_summary(spark: SparkSession, data_dir: str, store_root: str | None = None,
+                   as_of: dt.date = DEFAULT_AS_OF, tree_rounds: int = 200) -> DataFrame:
+    """The week in one row, also stored as an alert: regime, level, outlook, next estimate and model drift."""
+    store = open_store(spark, data_dir, store_root, "summary")
+    t, day = StoreTables(store), F.lit(as_of).cast("date")
+    report = (storage.seasonal_report(storage.latest_vintage(t.storage_weekly))
+              .filter((F.col("region") == "total") & (F.col("report_date") <= day))
+              .orderBy(F.col("report_date").desc()).limit(1))
+    week = calendar.with_release_for_week(spark.range(1).select(day.alias("as_of"), week_monday(
+        F.date_add(day, 7)).alias("_monday")), "_monday", t.exchange_holidays, "_release").select(
+        "as_of", friday_strictly_before(F.col("_release")).alias("next_report_date"))
+    drifted = drift_job(spark, data_dir, as_of).filter((F.col("check_date") == day) & F.col("alert"))
+    estimate = next_week_estimate(spark, data_dir, as_of, tree_rounds)
+    summary = alerts.weekly_summary(report, estimate, week, drifted).checkpoint()
+    store.append_new("alerts", summary.select(F.lit("weekly_summary").alias("kind"), F.col("as_of").cast("string")
+                                              .alias("key"), "as_of", "message"), ALERT_KEY)
+    return summary
+
+
 def _score_next_week(spark, nxt: DataFrame, fit, trees, t, as_of: dt.date) -> DataFrame:
     feats = master.with_next_report(nxt, as_of, t.exchange_holidays)
     scored = models.ensemble_predict(feats, fit, trees)
@@ -421,7 +471,6 @@ def _score_next_week(spark, nxt: DataFrame, fit, trees, t, as_of: dt.date) -> Da
 def alert_feed(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Release results, model drift, missing consensus, archive counts and the coming release schedule."""
     from gasgrid.plans.grid import mask_regions
-    from gasgrid.plans.weather import drift_monitor as drift_job
     r = ReleaseInputs(spark, data_dir)
     t = r.t
     cal_all = calendar.release_calendar(spark, t.exchange_holidays, dt.date(2022, 1, 1),

@@ -17,6 +17,9 @@ from gasgrid.session import run_folder, shared_dir
 from gasgrid.sources import artifacts
 from gasgrid.sources.tables import as_date_col
 
+NEXT_WEEK_SCHEMA = ("report_date date, release_date date, forecast_date date, model_estimate_bcf decimal(10,3), "
+                    "analyst_consensus_bcf decimal(10,3), model_vs_consensus_bcf decimal(10,3), ridge_estimate double, "
+                    "trees_estimate double, uncertainty double")
 # Rounds of the boosted trees.
 TREE_ROUNDS = 200
 
@@ -119,9 +122,14 @@ def next_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_week_estimate(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                        rounds: int = TREE_ROUNDS) -> DataFrame:
-    """Model estimate for the report released next week, against the latest consensus."""
+    """Model estimate for the report released next week, against the latest consensus.
+
+    No row while there are too few reports to fit a model.
+    """
     t = Tables(spark, data_dir)
     feats, fit = ridge(spark, data_dir, as_of)
+    if fit is None:
+        return spark.createDataFrame([], NEXT_WEEK_SCHEMA)
     trees = models.storage_boosted_fit(feats, as_of, max_iter=rounds)
     nxt = next_week_features(spark, data_dir)
     nxt = master.with_next_report(nxt, as_of, t.exchange_holidays)
@@ -204,14 +212,6 @@ def model_artifact_roundtrip(spark: SparkSession, data_dir: str, cutoff=DEFAULT_
             .withColumn("artifact_folder", F.lit(folder)))
 
 
-def scorecard_bias_checks(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Weekly scorecard bias of leads 1, 3 and 7, shaped as drift-check residuals."""
-    from gasgrid.plans.weather import model_scorecard
-    sc = model_scorecard(spark, data_dir, as_of).filter(F.col("lead_days").isin(1, 3, 7))
-    return sc.select(F.col("as_of_date").alias("check_date"), "model_name", "region", "lead_days",
-                     F.col("bias_hdd").alias("residual"), F.col("n"))
-
-
 WEATHER_BLEND_ACCURACY_SQL = "WITH " + LATEST_VINTAGE_CTES + """,
 e AS (SELECT * FROM estimate_log
       QUALIFY row_number() OVER (PARTITION BY report_date ORDER BY generated_at DESC) = 1),

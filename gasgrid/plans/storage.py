@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasgrid.operators import calendar, consensus, storage
+from gasgrid.operators import calendar, consensus, gaps, storage
 from gasgrid.plans.inputs import DEFAULT_AS_OF, Tables
 from gasgrid.sources.tables import table_scan
 
@@ -99,6 +99,13 @@ def next_release(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_date", "next_release_date", "week_ending")
 
 
+def data_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of missing dates in the stored series, as a list for backfills."""
+    t = Tables(spark, data_dir)
+    stored = gaps.stored_dates(t.storage_weekly, t.supply_demand_weekly, t.futures_settles, t.regional_forecasts)
+    return gaps.data_gaps(stored, t.exchange_holidays)
+
+
 def storage_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored storage vintage after the first, per field it changed against the one before."""
     return storage.revision_history(Tables(spark, data_dir).storage_weekly)
@@ -277,3 +284,26 @@ SELECT 'storage_weekly' AS table_name, report_date, region, field_name,
        CAST(new_value - old_value AS DECIMAL(18,3)) AS delta, published_at, revision_number
 FROM u WHERE old_value IS NOT NULL AND new_value IS NOT NULL AND ABS(new_value - old_value) > 0.001
 """
+
+DATA_GAPS_SQL = """
+WITH stored AS (
+  SELECT DISTINCT 'storage' AS source, region AS series, report_date AS day, 7 AS step FROM storage_weekly
+  UNION SELECT 'fundamentals', 'all', week_ending_date, 7 FROM supply_demand_weekly
+  UNION SELECT 'settlement', 'all', trade_date, 1 FROM futures_settles
+  UNION SELECT 'model_run', model_name || '|' || init_hour, forecast_date, 1 FROM regional_forecasts
+        WHERE model_name <> 'ACTUAL'
+  UNION SELECT 'observation', region, valid_date, 1 FROM regional_forecasts
+        WHERE model_name = 'ACTUAL' AND lead_days = 0),
+spans AS (SELECT source, series, step, min(day) AS first,
+                 (SELECT max(day) FROM stored n WHERE n.source = s.source) AS last
+          FROM stored s GROUP BY ALL),
+due AS (SELECT source, series, CAST(unnest(generate_series(first, last, to_days(step))) AS DATE) AS day FROM spans),
+open AS (SELECT * FROM due WHERE source <> 'settlement'
+         OR (isodow(day) < 6 AND day NOT IN (SELECT holiday_date FROM exchange_holidays))),
+flagged AS (SELECT o.*, s.day IS NULL AS missing FROM open o LEFT JOIN stored s USING (source, series, day)),
+-- A stretch is named by the number of dates present before it.
+stretches AS (SELECT *, count(*) FILTER (WHERE NOT missing) OVER (PARTITION BY source, series ORDER BY day) AS present
+              FROM flagged)
+SELECT source, series, min(day) AS gap_start, max(day) AS gap_end, count(*) AS missing
+FROM stretches WHERE missing GROUP BY source, series, present
+"""

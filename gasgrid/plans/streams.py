@@ -47,7 +47,7 @@ def stream_rolling_bias(spark: SparkSession, data_dir: str, folder: str | None =
     """Rolling bias advanced as forecasts and observations arrive."""
     Tables(spark, data_dir)
     f = folder or run_folder(spark, "stream-bias")
-    return weather.stream_rolling_bias(spark, table_path(data_dir, "regional_forecasts"), f"{f}/landing",
+    return weather.stream_rolling_bias(spark, table_path(data_dir, "regional_forecasts"), f"{f}/state",
                                        f"{f}/sink", f"{f}/checkpoint")
 
 

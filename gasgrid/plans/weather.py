@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasgrid.operators import accuracy, bias
+from gasgrid.operators import accuracy, bias, outlook
 from gasgrid.plans.inputs import DEFAULT_AS_OF, Tables
 
 
@@ -128,6 +128,11 @@ def seven_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.seven_day_summary(latest_corrected(spark, data_dir))
 
 
+def forecast_run_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each new model run changed the outlook against the same model's run before."""
+    return outlook.forecast_run_change(_inputs(spark, data_dir)[0])
+
+
 def recent_drift_log(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The newest fifty drift checks of the last thirty days."""
     return accuracy.recent_drift_log(drift_monitor(spark, data_dir, as_of), as_of)
@@ -288,3 +293,23 @@ SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY region, lead_days, metric
   ORDER BY n >= 26 DESC, ABS(value) NULLS LAST, model_name) AS INT) AS rank
 FROM x
 """
+
+FORECAST_RUN_CHANGE_SQL = """
+WITH days AS (SELECT model_name, region, forecast_date, init_hour, valid_date, pop_weighted_hdd AS hdd,
+                     pop_weighted_cdd AS cdd
+              FROM (SELECT DISTINCT * FROM regional_forecasts WHERE model_name <> 'ACTUAL')
+              QUALIFY row_number() OVER (PARTITION BY model_name, region, forecast_date, init_hour, valid_date
+                                         ORDER BY lead_days) = 1),
+runs AS (SELECT *, lag(forecast_date) OVER w AS old_date, lag(init_hour) OVER w AS old_hour
+         FROM (SELECT DISTINCT model_name, region, forecast_date, init_hour FROM days)
+         WINDOW w AS (PARTITION BY model_name, region ORDER BY forecast_date, init_hour))
+SELECT r.model_name, r.region, r.forecast_date, r.init_hour,
+       24 * (r.forecast_date - r.old_date) + r.init_hour - r.old_hour AS hours_between,
+       sum(n.hdd - o.hdd) AS hdd_change, count(n.hdd - o.hdd) AS hdd_days,
+       sum(n.cdd - o.cdd) AS cdd_change, count(n.cdd - o.cdd) AS cdd_days
+FROM runs r JOIN days n USING (model_name, region, forecast_date, init_hour)
+LEFT JOIN days o ON o.model_name = r.model_name AND o.region = r.region AND o.forecast_date = r.old_date
+                AND o.init_hour = r.old_hour AND o.valid_date = n.valid_date
+WHERE r.old_date IS NOT NULL
+GROUP BY ALL
+"""

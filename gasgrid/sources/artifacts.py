@@ -7,10 +7,16 @@ mask is its cell table. Paths are folders under a shared location.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gasgrid.operators.grid import demand_weight_mask
 from gasgrid.operators.models import RidgeFit
+from gasgrid.session import shared_dir
+from gasgrid.sources.store import path_exists
 
 RIDGE_SCHEMA = ("kind string, term string, position int, mean double, scale double, "
                 "value double, n bigint")
@@ -49,13 +55,27 @@ def load_mask(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def mask_or_build(spark: SparkSession, path: str, build) -> DataFrame:
-    """Read a stored mask, or build it with ``build()`` and store it first."""
-    try:
-        return load_mask(spark, path)
-    except Exception:
-        save_mask(build(), path)
-        return load_mask(spark, path)
+def digest_of(*tables: DataFrame) -> str:
+    """A name for the contents of tables, whatever the order of their rows."""
+    parts = []
+    for t in tables:
+        row = F.xxhash64(*[F.col(c) for c in sorted(t.columns)]).cast("decimal(38,0)")
+        parts.append(t.agg(F.count(F.lit(1)), F.sum(row)).first())
+    return hashlib.sha256(repr([[str(x) for x in p] for p in parts]).encode()).hexdigest()[:32]
+
+
+def stored_mask(spark: SparkSession, centres: DataFrame, regions: DataFrame) -> DataFrame:
+    """The demand-weight mask, built once for the same centres and regions and read from then on.
+
+    It lies in the shared folder under a digest of its inputs, so changed inputs get a mask of their own.
+    """
+    path = f"{shared_dir(spark)}/masks/{digest_of(centres, regions)}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        mask = demand_weight_mask(spark, centres, regions)
+        if path_exists(spark, path):                     # another job is writing it, or broke off
+            return mask
+        save_mask(mask, path)
+    return load_mask(spark, path)
 
 
 def same_values(a: DataFrame, b: DataFrame) -> bool:

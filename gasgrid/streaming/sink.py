@@ -43,9 +43,13 @@ class EpochSink:
 
     def newest_per_key(self, keys: list[str], before_epoch: int | None = None) -> DataFrame:
         """The row written by the latest epoch for each key (results recomputed per batch)."""
-        w = Window.partitionBy(*keys).orderBy(F.col("_epoch").desc())
-        return (self.read(before_epoch).withColumn("_rk", F.row_number().over(w))
-                .filter(F.col("_rk") == 1).drop("_rk", "_epoch"))
+        return newest(self.read(before_epoch), keys)
+
+
+def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Of rows read with their epoch, those of the latest one per key."""
+    w = Window.partitionBy(*keys).orderBy(F.col("_epoch").desc())
+    return rows.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") == 1).drop("_rk", "_epoch")
 
 
 def stream_reader(spark: SparkSession, schema: T.StructType, source: str, max_files: int | None = None):

@@ -2,8 +2,8 @@
 
 Rollups and bias are recomputed per micro-batch only for what the batch
 touches (the fields it adds cells to; the issue days its forecasts and
-observations affect), from everything landed so far, and written with the
-batch id; the final result is the newest row per key. Late rows for a closed
+observations affect), from the partitions of the state that hold it, and
+written with the batch id; the final result is the newest row per key. Late rows for a closed
 cycle are therefore counted, and a replayed batch rewrites its own output.
 
 Drift checks are judged again from a series' earliest new residual on, so a late
@@ -13,13 +13,15 @@ cell is withdrawn from the rollup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gasgrid.operators import accuracy, bias, grid
 from gasgrid.sources.tables import SCHEMAS
-from gasgrid.streaming.sink import EpochSink, run_available, stream_reader
+from gasgrid.streaming.sink import EpochSink, newest, run_available, stream_reader
 
 ROLLUP_SCHEMA = T.StructType([
     T.StructField("forecast_date", T.DateType()), T.StructField("init_hour", T.IntegerType()),
@@ -83,38 +85,67 @@ BIAS_SCHEMA = T.StructType([
     T.StructField("n_errors", T.LongType())])
 
 
-def stream_rolling_bias(spark: SparkSession, source: str, landing: str, sink_path: str, checkpoint: str,
+SUMS_SCHEMA = T.StructType([
+    T.StructField("model_name", T.StringType()), T.StructField("region", T.StringType()),
+    T.StructField("lead_days", T.IntegerType()), T.StructField("valid_date", T.DateType()),
+    *(T.StructField(c, T.LongType()) for c in ("_n", "_sh", "_ch", "_sc", "_cc")),
+    T.StructField("month", T.DateType())])
+
+
+def month_of(day: str) -> Column:
+    return F.to_date(F.trunc(day, "month"))
+
+
+def months_between(first: dt.date, last: dt.date) -> list[dt.date]:
+    """First days of all months that touch a range of dates."""
+    count = 12 * (last.year - first.year) + last.month - first.month + 1
+    return [dt.date(first.year + (first.month - 1 + i) // 12, (first.month - 1 + i) % 12 + 1, 1) for i in range(count)]
+
+
+def stream_rolling_bias(spark: SparkSession, source: str, state: str, sink_path: str, checkpoint: str,
                         window_days: int = 30, max_files: int | None = None) -> DataFrame:
     """Rolling bias advanced as forecasts and observations arrive.
 
-    A batch affects the issue days of its own forecasts, and, for each new
-    observation of valid date v and region r, every issue day of region r in
-    [v, v + window]. Those probes are recomputed from all rows landed so far.
+    The state is the landed rows by valid month and, from them, the sums of each series' errors per valid
+    day. A batch sums the errors of its own valid days anew. It then judges the issue days whose window
+    holds one of them, and those of its own forecasts, from the stored sums of the months around.
     """
-    schema = SCHEMAS["regional_forecasts"]
-    rows_sink = EpochSink(spark, landing, schema)
-    out = EpochSink(spark, sink_path, BIAS_SCHEMA)
+    schema, series = SCHEMAS["regional_forecasts"], bias.SERIES_KEYS
+    landed = EpochSink(spark, f"{state}/rows", T.StructType([*schema.fields, T.StructField("month", T.DateType())]),
+                       partition_by=["month"])
+    sums = EpochSink(spark, f"{state}/sums", SUMS_SCHEMA, partition_by=["month"])
+    out = EpochSink(spark, sink_path, T.StructType([*BIAS_SCHEMA.fields, T.StructField("month", T.DateType())]),
+                    partition_by=["month"])
     stream = stream_reader(spark, schema, source, max_files)
-    series = ["model_name", "region", "lead_days"]
+
+    def in_months(sink: EpochSink, first: dt.date, last: dt.date, before: int) -> DataFrame:
+        return sink.read(before_epoch=before).filter(F.col("month").isin(months_between(first, last)))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows_sink.write(batch, epoch)
-        landed_rows = rows_sink.read().filter(F.col("_epoch") <= epoch).drop("_epoch")
-        forecasts = bias.forecast_rows(landed_rows)
-        actuals = bias.actual_rows(landed_rows)
-        probes = forecasts.select(*series, "forecast_date").distinct()
+        span = batch.agg(F.min("valid_date"), F.max("valid_date"), F.min("forecast_date"), F.max("forecast_date")).first()
+        if span[0] is None:
+            return
+        landed.write(batch.withColumn("month", month_of("valid_date")).repartition("month"), epoch)
+        touched = batch.select("valid_date").distinct()
+        rows = in_months(landed, span[0], span[1], epoch + 1).join(touched, "valid_date", "left_semi").select(*schema.names)
+        errors = bias.forecast_errors(bias.forecast_rows(rows), bias.actual_rows(rows))
+        daily = bias.daily_error_sums(errors).withColumn("month", month_of("valid_date"))
+        sums.write(daily.repartition("month"), epoch)
+
+        # Known issue days whose window holds a valid day of this batch, and the days of its own forecasts.
+        last = span[1] + dt.timedelta(days=window_days)
+        reached = in_months(sums, span[0], span[1], epoch + 1).filter(F.col("_epoch") == epoch).select(*series, F.explode(
+            F.sequence("valid_date", F.date_add("valid_date", window_days))).alias("forecast_date")).distinct()
+        known = in_months(out, span[0], last, epoch).select(*series, "forecast_date").distinct()
         own = bias.forecast_rows(batch).select(*series, "forecast_date").distinct()
-        new_obs = bias.actual_rows(batch).select("region", F.explode(F.sequence(
-            F.col("valid_date"), F.date_add(F.col("valid_date"), window_days))).alias("forecast_date")).distinct()
-        hit = probes.join(new_obs, ["region", "forecast_date"], "left_semi")
-        affected = own.unionByName(hit).distinct()
-        errors = bias.forecast_errors(forecasts, actuals)
-        res = bias.attach_rolling_bias(affected, bias.daily_error_sums(errors), {"": window_days},
-                                       scale=bias.error_scale(errors))
-        out.write(res.select(*[f.name for f in BIAS_SCHEMA.fields]), epoch)
+        asked = own.unionByName(known.join(reached, [*series, "forecast_date"], "left_semi")).distinct()
+        first = min(span[0], span[2]) - dt.timedelta(days=window_days)
+        stored = newest(in_months(sums, first, max(last, span[3]), epoch + 1), [*series, "valid_date"])
+        found = bias.attach_rolling_bias(asked, stored, {"": window_days}, scale=bias.error_scale(errors))
+        out.write(found.withColumn("month", month_of("forecast_date")).repartition("month"), epoch)
 
     run_available(stream, handle, checkpoint)
-    return out.newest_per_key(series + ["forecast_date"])
+    return out.newest_per_key([*series, "forecast_date"]).drop("month")
 
 
 CHECK_SCHEMA = T.StructType([

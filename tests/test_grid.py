@@ -1,4 +1,5 @@
 import datetime as dt
+import tempfile
 from decimal import Decimal as D
 
 import pytest
@@ -6,7 +7,9 @@ from pyspark.sql import functions as F
 
 from gasgrid.operators import grid
 from gasgrid.plans import grid as plans
-from gasgrid.sources import decoded
+from gasgrid.plans import jobs
+from gasgrid.plans.inputs import Tables
+from gasgrid.sources import artifacts, decoded
 from tests.oracle import assert_same
 
 
@@ -42,14 +45,53 @@ def test_weighting_clamps_per_cell(spark):
                       F.col("longitude").cast("decimal(6,3)").alias("longitude"),
                       F.col("t2m_fahrenheit").cast("decimal(6,2)").alias("t2m_fahrenheit"),
                       F.lit(1).cast("long").alias("ingest_seq")))
-    rows, rejected = grid.full_grid_weighted_degree_days(g, mask)
-    r = rows.collect()
-    assert len(r) == 1 and rejected.count() == 0
+    r = grid.full_grid_weighted_degree_days(g, mask).collect()
+    assert len(r) == 1 and r[0].accepted and r[0].seasonal_mask == "winter"
     assert abs(r[0].weighted_hdd - 10 * n_even * w) < 1e-9
     assert abs(r[0].weighted_cdd - 10 * (grid.N_CELLS - n_even) * w) < 1e-9
     # a field missing one cell is rejected
-    rows2, rejected2 = grid.full_grid_weighted_degree_days(g.filter(~((F.col("latitude") == 24) & (F.col("longitude") == -125))), mask)
-    assert rows2.count() == 0 and rejected2.count() == 1
+    rest = g.filter(~((F.col("latitude") == 24) & (F.col("longitude") == -125)))
+    assert [r.accepted for r in grid.full_grid_weighted_degree_days(rest, mask).collect()] == [False]
+
+
+def test_field_check_says_what_is_wrong(spark):
+    """Made up: one whole field, copied to models that each have another fault."""
+    init = dt.datetime(2025, 1, 10)
+    whole = grid.cell_grid(spark).select(
+        F.lit(init).alias("time"), F.lit(init).alias("forecast_init_date"), F.lit(init.date()).alias("valid_date"),
+        F.lit(1).alias("lead_days"), F.col("latitude").cast("decimal(6,3)").alias("latitude"),
+        F.col("longitude").cast("decimal(6,3)").alias("longitude"),
+        F.lit("50.00").cast("decimal(6,2)").alias("t2m_fahrenheit"), F.lit(1).cast("long").alias("ingest_seq"))
+    corner = (F.col("latitude") == 24) & (F.col("longitude") <= -124.75)             # two cells
+    named = lambda rows, name: rows.withColumn("model_name", F.lit(name))
+    some = whole.filter(corner)
+    off = some.withColumn("latitude", F.lit("24.100").cast("decimal(6,3)"))
+    outside = some.withColumn("latitude", F.lit("50.250").cast("decimal(6,3)"))
+    later = lambda hours: some.withColumn("time", F.col("time") + F.make_dt_interval(hours=F.lit(hours)))
+    empty = some.withColumn("t2m_fahrenheit", F.lit(None).cast("decimal(6,2)")).withColumn("ingest_seq", F.lit(2).cast("long"))
+    fields = [
+        named(whole, "whole"), named(whole.filter(~corner), "missing"),
+        named(whole.unionByName(off).unionByName(outside), "off_grid"),
+        # The same two cells at three times of the day: two cells repeat, not four.
+        named(whole.unionByName(later(6)).unionByName(later(12)), "repeated"), named(whole.unionByName(empty), "empty"),
+        # Written twice, and landed again later: no repeat.
+        named(whole.unionByName(some).unionByName(some.withColumn("ingest_seq", F.lit(7).cast("long"))), "landed_again")]
+    rows = fields[0]
+    for f in fields[1:]:
+        rows = rows.unionByName(f)
+    found = {r.model_name: tuple(r[c] for c in [*grid.FIELD_FAULTS, "accepted"]) for r in grid.field_check(rows).collect()}
+    assert found == {"whole": (0, 0, 0, 0, True), "missing": (2, 0, 0, 0, False), "off_grid": (0, 0, 4, 0, True),
+                     "repeated": (0, 2, 0, 0, False), "empty": (0, 0, 0, 2, False), "landed_again": (0, 0, 0, 0, True)}
+
+
+def test_rejected_fields_are_stored_and_reported(spark, sf001):
+    root = tempfile.mkdtemp(prefix="store-", dir="/tmp")
+    found = jobs.grid_field_check(spark, sf001, store_root=root)
+    rejected = found.filter("not accepted").count()
+    assert found.count() == spark.read.parquet(f"{sf001}/grid_forecasts.parquet").select(*grid.FIELD_KEY).distinct().count()
+    jobs.full_grid_weighted_degree_days(spark, sf001, store_root=root)      # reports the same fields
+    store = jobs.open_store(spark, sf001, root)
+    assert store.read("rejected_fields").count() == store.read("alerts").count() == rejected > 0
 
 
 def test_decoded_field_ingest(spark):
@@ -90,3 +132,15 @@ def test_error_map_pairs_the_last_written_forecast_and_observation(spark):
         "latitude decimal(6,3), longitude decimal(6,3), t2m_fahrenheit decimal(6,2), ingest_seq long")
     found = grid.grid_error_map(cells).collect()
     assert [(r.model_name, r.lead_days, r.n, r.mean_error, r.mae) for r in found] == [("GFS", 1, 2, 0.5, 1.5)]
+
+
+def test_mask_is_built_once(spark, sf001, monkeypatch):
+    first = plans.demand_weight_mask(spark, sf001)
+    built = []
+    monkeypatch.setattr(artifacts, "demand_weight_mask", lambda *a: built.append(1) or grid.demand_weight_mask(*a))
+    again = plans.demand_weight_mask(spark, sf001)
+    assert not built and artifacts.same_values(first, again)
+    # Other centres get a mask of their own.
+    t = Tables(spark, sf001)
+    other = artifacts.stored_mask(spark, t.demand_centres.withColumn("demand_weight", F.col("latitude")), t.weather_regions)
+    assert built and not artifacts.same_values(first, other)
