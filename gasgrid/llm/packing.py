@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from gasgrid.llm import bpe
 from gasgrid.llm.tables import read, rows, stored, texts, tokenizer_spec
 from gasgrid.llm.tokens import WORD_TOKENIZER
+from gasgrid.sources.tables import broadcast_if_small
 
-#: Groups in which pieces of one length are ranked, so that a frequent length isn't one task.
-RANK_GROUPS = 64
+#: Pieces of one length that are ranked together, about; a frequent length is dealt to many tasks.
+RANKED_TOGETHER = 100_000
 
 
 def cut_documents(docs: DataFrame, spec: str, end_token: int, room: int) -> DataFrame:
@@ -99,14 +100,17 @@ def pack(pieces: DataFrame, room: int) -> DataFrame:
     ``pieces`` must be a stored table: it is read again for the histogram and for the ranks.
     """
     spark = pieces.sparkSession
-    keyed = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(RANK_GROUPS)))
-    # At most room x RANK_GROUPS rows, whatever the input.
-    counts = keyed.groupBy("length", "part").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("length").orderBy("part").rowsBetween(
-        Window.unboundedPreceding, -1)
-    counts = counts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
     histogram = {r["length"]: r["n"] for r in
                  pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    # One row for each length, at most ``room``.
+    parts = spark.createDataFrame([(length, -(-n // RANKED_TOGETHER)) for length, n in histogram.items()],
+                                  "length long, parts long")
+    keyed = pieces.join(F.broadcast(parts), "length").withColumn(
+        "part", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.col("parts"))).drop("parts")
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    counts = stored(keyed.groupBy("length", "part").agg(F.count("*").alias("n")).withColumn(
+        "before", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n"), "piece-counts")
     slots, sequences, placed = [], 0, Counter()
     for count, pattern in packing_patterns(histogram, room):
         offset = 0
@@ -119,7 +123,7 @@ def pack(pieces: DataFrame, room: int) -> DataFrame:
         slots, "length long, first long, beyond long, sequence long, offset long")
     order = Window.partitionBy("length", "part").orderBy("doc_id", "start")
     ranked = keyed.withColumn("place", F.row_number().over(order)).join(
-        F.broadcast(counts.drop("n")), ["length", "part"]).withColumn(
+        broadcast_if_small(counts), ["length", "part"]).withColumn(
         "place", F.col("place") - 1 + F.col("before"))
     return ranked.join(F.broadcast(slots), "length").filter(
         (F.col("place") >= F.col("first")) & (F.col("place") < F.col("beyond"))).select(

@@ -13,6 +13,7 @@ text is rewritten, and then they are passed on.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,6 +95,26 @@ BASE = tuple(k.name for k in KINDS if k.always)
 SPAN = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
+#: Items that a fold puts in one array before it starts the next.
+SLICE = 512
+
+
+def fold(items: Column, start: Column, step: Callable[[Column, Column], Column],
+         emptied: Callable[[Column, Column], Column]) -> Column:
+    """States of a fold over an array, one for each slice of it.
+
+    What a state gathers in arrays is copied with every step, so a long text would take time in the square
+    of its matches. The fold of each slice starts from ``emptied``, the last state without what it gathered.
+    """
+    size = F.lit(SLICE)
+    # The items are bound to a name, or they would be computed again for each slice.
+    slices = F.get(F.transform(F.array(items), lambda all_items: F.transform(
+        F.sequence(F.lit(0), F.floor((F.greatest(F.size(all_items), F.lit(1)) - 1) / size).cast("int")),
+        lambda i: F.slice(all_items, i * size + 1, size))), F.lit(0))
+    return F.aggregate(slices, F.array(start), lambda so_far, part: F.concat(so_far, F.array(
+        F.aggregate(part, emptied(F.element_at(so_far, -1), part), step))))
+
+
 def spans_of(kind: Kind, text: str, matches: Column) -> Column:
     """Confirmed spans of one kind: the parts between the matches give the offsets.
 
@@ -141,8 +162,16 @@ def spans_of(kind: Kind, text: str, matches: Column) -> Column:
                 listed).alias("listed"),
             F.when(goes_on, so_far["found"]).otherwise(closed(so_far)).alias("found"))
 
-    return F.when(F.size(matches) > 0, F.aggregate(steps, start, step, closed)) \
-        .otherwise(F.array().cast(SPAN))
+    def emptied(so_far: Column, _=None) -> Column:
+        return so_far.withField("found", F.array().cast(SPAN))
+
+    def gathered(states: Column) -> Column:
+        rest = F.transform(F.slice(states, -1, 1), lambda x: closed(emptied(x)))
+        return F.flatten(F.concat(F.transform(states, lambda x: x["found"]), rest))
+
+    # Bound to a name again, as it is used twice.
+    found = F.get(F.transform(F.array(fold(steps, start, step, emptied)), gathered), F.lit(0))
+    return F.when(F.size(matches) > 0, found).otherwise(F.array().cast(SPAN))
 
 
 def find_spans(docs: DataFrame, text: str = "text", into: str = "spans") -> DataFrame:
@@ -162,18 +191,30 @@ def redacted(docs: DataFrame) -> DataFrame:
     found = find_spans(docs.select(F.struct("*").alias("row"), "text"))
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(
         s["start"].alias("start"), (-s["end"]).alias("back"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    nothing = F.array().cast("array<string>").alias("parts")
+    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("from"), F.lit("").alias("section"), nothing)
+
+    def next_section(so_far: Column, part: Column) -> Column:
+        """The text up to the last of the next spans: a short one is faster to cut than the whole."""
+        at = so_far["at"]
+        end = F.greatest(at, F.array_max(F.transform(part, lambda s: -s["back"])))
+        return F.struct(at.alias("at"), at.alias("from"), F.substring("text", at + 1, end - at).alias("section"),
+                        nothing)
 
     def step(so_far: Column, s: Column) -> Column:
-        at, end = so_far["at"], -s["back"]
-        return F.struct(F.greatest(at, end).alias("at"), F.when(
+        at, end, section = so_far["at"], -s["back"], so_far["section"]
+        return F.struct(F.greatest(at, end).alias("at"), so_far["from"].alias("from"), section.alias("section"), F.when(
             s["start"] >= at, F.concat(so_far["parts"], F.array(
-                F.substring("text", at + 1, s["start"] - at),
+                F.substring(section, at - so_far["from"] + 1, s["start"] - at),
                 F.concat(F.lit("<"), s["kind"], F.lit(">"))))).otherwise(
             so_far["parts"]).alias("parts"))
 
-    clean = F.aggregate(ordered, start, step, lambda x: F.concat(
-        F.array_join(x["parts"], ""), F.substr("text", x["at"] + 1)))
+    def written(states: Column) -> Column:
+        return F.concat(F.array_join(F.flatten(F.transform(states, lambda x: x["parts"])), ""),
+                        F.substr("text", F.element_at(states, -1)["at"] + 1))
+
+    states = fold(ordered, start, step, next_section)
+    clean = F.get(F.transform(F.array(states), written), F.lit(0))
     new = found.select("row", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")).alias("text"))
     return new.select(F.col("row").withField("text", F.col("text")).withField(
         "n_chars", F.length("text").cast("long")).alias("row")).select("row.*")

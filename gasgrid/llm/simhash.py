@@ -124,28 +124,49 @@ def nearby(column: str, radius: int) -> Column:
     return F.transform(changed, lambda x: x.bitwiseXOR(F.col(column)))
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id reachable over links."""
-    found = stored(fingerprints(docs, shingle), "simhash")
+def fingerprint_groups(found: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint``, the ``root`` of its group and ``component_id``, the group's smallest ``doc_id``."""
     nodes = stored(found.groupBy(F.col("fingerprint").alias("v")).agg(
         F.min("doc_id").alias("least")), "simhash-values")
     groups = connect(links(nodes.select("v"), max_bits))
     named = nodes.join(groups, nodes.v == groups.node, "left").select(
         "v", "least", F.coalesce("root", "v").alias("root"))
-    named = named.join(named.groupBy("root").agg(F.min("least").alias("component_id")), "root")
-    return found.join(named.select(F.col("v").alias("fingerprint"), "component_id"), "fingerprint") \
-        .select("doc_id", "fingerprint", "component_id")
+    return named.join(named.groupBy("root").agg(F.min("least").alias("component_id")), "root").select(
+        F.col("v").alias("fingerprint"), "root", "component_id")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id reachable over links."""
+    found = stored(fingerprints(docs, shingle), "simhash")
+    return found.join(fingerprint_groups(found, max_bits), "fingerprint").select(
+        "doc_id", "fingerprint", "component_id")
+
+
+def with_fingerprint(docs: DataFrame, shingle: int) -> DataFrame:
+    """The rows as they are, packed in ``row``, beside their fingerprint."""
+    def run(batches):
+        for batch in batches:
+            texts = pa.table(batch).column("text").to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), pa.array([simhash(t or "", shingle) for t in texts], pa.int64())],
+                ["row", "fingerprint"])
+
+    packed = docs.select(F.struct("*").alias("row"), "text")
+    return packed.mapInArrow(run, packed.select("row", F.lit(0).cast("long").alias("fingerprint")).schema)
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """The documents without near duplicates: the one with the smallest id stays of each group.
 
-    Of repeated rows with that id one stays. Rows without an id can't be told apart and stay.
+    Of repeated rows with that id one stays. Of a group in which no document has an id any one stays.
     """
-    kept = near_duplicate_groups(docs.filter("doc_id is not null"), shingle, max_bits).filter(
-        F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    numbered = docs.join(kept, "doc_id", "left_semi")
-    return numbered.dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+    found = stored(fingerprints(docs, shingle), "simhash")
+    groups = stored(fingerprint_groups(found, max_bits), "simhash-groups")
+    kept = found.join(groups, "fingerprint").filter(F.col("doc_id") == F.col("component_id")).select(
+        "doc_id").distinct()
+    nameless = with_fingerprint(docs.filter("doc_id is null"), shingle).join(
+        groups.filter("component_id is null"), "fingerprint").dropDuplicates(["root"]).select("row.*")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(nameless)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

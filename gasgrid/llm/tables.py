@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gasgrid.session import run_folder
 
 #: Bytes of text handed to Python at once, so very long texts don't pile up in one batch.
-BATCH_BYTES = "4m"
+BATCH_BYTES = "8m"
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -85,3 +85,13 @@ def test_masking_keeps_all_else(documents, odd_rows):
     assert by_id[51].text == "é😀 <email>"
     assert all(by_id[i].text == t for i, t in odd_rows if i in (1, 2, 3, 5, 6, 7, 8))
     assert redacted(documents([])).count() == 0
+
+
+def test_many_spans_in_one_text(documents):
+    # Made up: more addresses than one slice of the search holds, in a text that takes seconds if they are cheap.
+    n = 30_000
+    text = "".join(f"é user{i}@mail.example, 10.0.{i % 250}.7 " for i in range(n))
+    (r,) = find_spans(texts(documents([(1, text)]))).collect()
+    assert sorted((s.kind, s.start, s.end) for s in r.spans) == sorted(plain_spans(text))
+    (r,) = redacted(documents([(1, text)])).collect()
+    assert r.text == "é <email>, <ip> " * n

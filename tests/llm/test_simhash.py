@@ -69,5 +69,9 @@ def test_one_of_each_group_stays(documents, odd_rows):
     docs = documents([*odd_rows, (None, "no id at all")])
     kept = simhash.one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 1, 4, 5, 6, 7, 8]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 7, 8]
+    # Without an id, a copy of a document that has one goes too.
+    more = documents([*odd_rows, (None, "one word"), (None, "two words"), (None, "TWO  words"), (9, "two words more")])
+    assert sorted((r.doc_id or 0, r.text) for r in simhash.one_of_each_group(more).collect() if r.doc_id in (None, 4, 9)) in [
+        [(0, "no id at all"), (0, t), (4, "one word"), (9, "two words more")] for t in ("two words", "TWO  words")]
     assert simhash.one_of_each_group(documents([])).count() == 0
