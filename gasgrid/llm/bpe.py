@@ -20,6 +20,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 #: White space as the tokenizer files' patterns understand it (``str.split`` also cuts at
 #: U+001C to U+001F, which are not white space there).
@@ -30,6 +31,8 @@ BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L
                       r"|\s+(?![^\s])|\s+")
 #: Distinct pieces remembered by each worker before it starts afresh.
 REMEMBERED = 600_000
+#: Pieces that it still remembers when its next task begins.
+KEPT = 100_000
 NEVER = 1 << 60
 
 
@@ -232,6 +235,13 @@ class Pieces(dict):
             self[piece] = found
         return found
 
+    def keep(self, most: int) -> None:
+        """Forget all but the pieces met first, which are the frequent ones."""
+        for known in (self, self.words):
+            first = dict(islice(known.items(), most))
+            known.clear()
+            known.update(first)
+
     def trim(self) -> None:
         if len(self) > REMEMBERED:
             self.clear()
@@ -304,14 +314,13 @@ class Counts(dict):
 def coder_of(spec: str) -> Iterator[BytePairCoder]:
     """The coder of a tokenizer file's text for one task.
 
-    The worker keeps the coder for its next task, but not the pieces met: later stages need the memory.
+    The worker keeps the coder for its next task, but few of the pieces met: later stages need the memory.
     """
     coder = load(spec)
     try:
         yield coder
     finally:
-        coder.memory = Pieces(coder)
-        coder.forget()
+        coder.memory.keep(KEPT)
 
 
 @functools.lru_cache(maxsize=2)

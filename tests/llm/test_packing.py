@@ -6,8 +6,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
+from gasgrid.llm import packing
 from gasgrid.llm.packing import pack_documents, packing_patterns
 from gasgrid.llm.tables import tokenizer_spec
 from gasgrid.llm.tokens import WORD_TOKENIZER
@@ -40,7 +42,9 @@ def test_frequent_lengths_fill_packs():
         assert sum(count for count, _ in patterns) <= most
 
 
-def test_pieces_cover_documents_and_sequences(documents, odd_rows):
+@pytest.mark.parametrize("together", [3, 100_000])
+def test_pieces_cover_documents_and_sequences(documents, odd_rows, monkeypatch, together):
+    monkeypatch.setattr(packing, "RANKED_TOGETHER", together)
     dice = random.Random(7)
     words = "pipeline storage weather forecast cold".split()
     rows = [r for r in odd_rows if r[0] != 4] + [

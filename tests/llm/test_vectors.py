@@ -28,6 +28,26 @@ def test_equals_full_comparison(spark, monkeypatch):
         assert sorted(best) == [(n + 1, i, scores[i]) for n, i in enumerate(ids) for _ in range(times)]
 
 
+def test_bounds_hold_and_eliminate():
+    dice = np.random.default_rng(8)
+    x = np.floor(dice.normal(size=(500, 20)) * 99)
+    pivots = x[:16]
+    near = np.sqrt(np.column_stack([(x ** 2).sum(1), ((x[:, None] - pivots) ** 2).sum(2)]))
+    at = vectors.placed(near, pivots)
+    most, true = at @ at.T, x @ x.T
+    assert (most > true - 1e-3).all() and np.abs(np.diag(most) - np.diag(true)).max() < 1e-3
+    assert (most >= np.sort(true, 1)[:, -6:-5]).mean() < 0.5
+
+
+def test_vectors_without_directions(spark):
+    # All zero, and all on one line: fewer pivots than asked for.
+    for rows in ([(i, [0.0, 0.0]) for i in range(0, 200, 50)], [(i, [i / 50, i / 50]) for i in range(0, 200, 50)]):
+        whole = vectors.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+        found = vectors.top_products(whole, F.col("vec_id") == 50, 2).orderBy("rank").collect()
+        assert [(r.vec_id, r.score) for r in found] == ([(0, 0), (100, 0)] if rows[1][1] == [0.0, 0.0] else [
+            (150, 2 * 256 * 768), (100, 2 * 256 * 512)])
+
+
 def test_empty_and_single(spark):
     schema = "vec_id long, embedding array<float>"
     for rows in ([], [(50, [1.0, 2.0])]):
