@@ -2,8 +2,8 @@
 
 Patterns propose spans, checks confirm them (Luhn for card numbers, the mod-97 rule for account
 numbers, number ranges and digit counts), and words shortly before or after a span raise its score; the
-members of a list share theirs. Spans of the first four kinds that pass their check always stay; the others need the threshold. Everything is
-DataFrame expressions; the patterns never backtrack over a run of characters, so a text that is one
+members of a list share theirs. Spans of the first four kinds that pass their check always stay; the others
+need the threshold. Everything is DataFrame expressions; the patterns never backtrack over a run of characters, so a text that is one
 long run costs no more than ordinary prose.
 
 Offsets count code points, ends exclusive. Defined results: a null or empty text has no spans;

@@ -10,8 +10,8 @@ Queries and candidates are packed in blocks, and each pair of blocks is one row
 broadcast but the pivots, and memory holds two blocks at a time. Products are integers and exact.
 
 Defined results: null vectors and vectors with null or non-finite components take no part; shorter
-vectors are filled up with zeros; a query that stands twice gets its matches twice; a query is never its own candidate, nor are other rows with its id;
-ties go to the smaller id; an empty table gives an empty result.
+vectors are filled up with zeros; a query that stands twice gets its matches twice; a query is never its own
+candidate, nor are other rows with its id; ties go to the smaller id; an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -1,6 +1,9 @@
 """Notices are told apart by their exact wording; odd texts have none."""
 
-from gasgrid.llm.licences import NOTICES, find_notices
+import random
+
+from gasgrid.llm import licences
+from gasgrid.llm.licences import NOTICES, Notices, find_notices
 
 
 def test_each_notice_is_found_in_prose(documents, odd_rows):
@@ -40,3 +43,33 @@ def test_like_wording_is_not_enough(documents):
             (3, "the GNU General Public License is a license"), (4, "permission " * 50_000)]
     assert find_notices(documents(rows)).count() == 0
     assert find_notices(documents([])).count() == 0
+
+
+def test_short_and_reworded_notices(documents):
+    # Made-up lines as they stand in real files.
+    lines = {"# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0", "The MIT License (MIT)": "MIT",
+             "/* SPDX-License-Identifier: BSD-3-Clause */": "BSD-3-Clause", "This is free software under the GNU GPL v2.": "GPL-2.0",
+             "This project is licensed under the terms of the MIT license.": "MIT",
+             "The code has been licensed under the Apache License (Version 2.0), see below": "Apache-2.0",
+             "Permission is hereby granted, free of charge, to all persons obtaining a copy of this software and "
+             "its associated documentation files": "MIT"}
+    found = {r.doc_id: r.licence for r in find_notices(documents(list(enumerate(lines)))).collect()}
+    assert found == dict(enumerate(lines.values()))
+
+
+def test_ranking_loses_nothing(monkeypatch):
+    """The wordings ranked by compression against a comparison with all of them, word by word."""
+    dice = random.Random(4)
+    every, prose = [t for ts in NOTICES.values() for t in ts], "one a file see copyright and some this more".split()
+
+    def reworded(text):
+        words = text.split()
+        words.insert(dice.randrange(1, len(words)), dice.choice(prose))
+        return " ".join(words)
+
+    texts = ["\n".join(" ".join(dice.choices(prose, k=40)) + "\n" + reworded(t) for t in dice.sample(every, 3))
+             for _ in range(60)]
+    names = lambda: [[(line, name) for line, _, name, _ in Notices().find(t)] for t in texts]
+    ranked = names()
+    monkeypatch.setattr(licences, "COMPARED", 10_000)
+    assert ranked == names() and sum(map(len, ranked)) > 120
