@@ -70,9 +70,10 @@ NOTICES = {
 HINT = r"(?i)licen[cs]|permission|redistribut|public domain|\bCC0?\b|\bA?L?GPL"
 WORD = re.compile(r"[\w+]+(?:[.-][\w+]+)*")
 #: Short forms; the identifiers themselves are added below.
-SHORT = {"MIT": ["The MIT License"], "Apache-2.0": ["Apache License 2.0"], "GPL-2.0": ["GNU GPL v2", "GPLv2"],
-         "GPL-3.0": ["GNU GPL v3", "GPLv3"], "LGPL-2.1": ["GNU LGPL v2.1"], "LGPL-3.0": ["GNU LGPL v3"],
-         "AGPL-3.0": ["GNU AGPL v3"]}
+SHORT = {"MIT": ["The MIT License"], "Apache-2.0": ["Apache License 2.0"],
+         "GPL-2.0": ["under the GNU GPL v2", "licensed under the GPLv2"],
+         "GPL-3.0": ["under the GNU GPL v3", "licensed under the GPLv3"], "LGPL-2.1": ["under the GNU LGPL v2.1"],
+         "LGPL-3.0": ["under the GNU LGPL v3"], "AGPL-3.0": ["under the GNU AGPL v3"]}
 #: Words that tell licences apart, beside all that hold a digit.
 NAMES = frozenset("apache mit bsd isc gnu gpl lgpl agpl lesser library affero mozilla mpl cc by by-sa by-nc by-nc-sa "
                   "by-nd".split())
