@@ -139,6 +139,15 @@ def standardized_ridge(m: dict, alpha: float) -> tuple[np.ndarray, np.ndarray, n
     return mu, scale, beta, ybar
 
 
+def price_coefficients(m: dict, ridge_alpha: float = 0.5) -> tuple[np.ndarray, np.ndarray]:
+    """Least-squares and ridge coefficients, intercept first, from the moments of (1, price terms)."""
+    rest = {"n": m["n"], "sy": m["sy"], "syy": m["syy"], "sx": m["sx"][1:], "sxy": m["sxy"][1:],
+            "sxx": m["sxx"][1:, 1:], "lo": m["lo"][1:], "hi": m["hi"][1:]}
+    mean, scale, beta, level = standardized_ridge(rest, ridge_alpha)
+    ridge = beta / scale
+    return np.linalg.pinv(m["sxx"]) @ m["sxy"], np.append(level - ridge @ mean, ridge)
+
+
 def price_sensitivity_fit(features: DataFrame, min_rows: int = 15, ridge_alpha: float = 0.5):
     """OLS with HC3 p-values and a ridge companion; None when too few rows.
 
@@ -152,7 +161,7 @@ def price_sensitivity_fit(features: DataFrame, min_rows: int = 15, ridge_alpha:
     if n < min_rows:
         return None
     xtx_pinv = np.linalg.pinv(m["sxx"])
-    beta = xtx_pinv @ m["sxy"]
+    beta, ridge = price_coefficients(m, ridge_alpha)
     # Second pass: HC3 meat sum of x x' e² / (1 - h)², with h = x' B x.
     pred = linear_expr(xs, beta)
     e = F.col("target") - pred
@@ -175,15 +184,9 @@ def price_sensitivity_fit(features: DataFrame, min_rows: int = 15, ridge_alpha:
     pvals = [math.erfc(abs(b / s) / math.sqrt(2.0)) if s > 0 else float("nan") for b, s in zip(beta, se)]
     sst = m["syy"] - m["sy"] ** 2 / n
     r2 = 1.0 - (r["sse"] or 0.0) / sst if sst > 0 else 0.0
-    # Ridge companion on the eight standardised features.
-    mf = {"n": n, "sy": m["sy"], "syy": m["syy"], "sx": m["sx"][1:], "sxy": m["sxy"][1:], "sxx": m["sxx"][1:, 1:],
-          "lo": m["lo"][1:], "hi": m["hi"][1:]}
-    mu, scale, rb, ybar = standardized_ridge(mf, ridge_alpha)
-    ridge_coef = rb / scale
-    ridge_icept = ybar - float(np.dot(ridge_coef, mu))
     terms = ["intercept"] + PRICE_TERMS
     return {"terms": terms, "coef": list(map(float, beta)), "p": pvals,
-            "ridge": [ridge_icept] + list(map(float, ridge_coef)), "r2": float(r2), "n": n}
+            "ridge": list(map(float, ridge)), "r2": float(r2), "n": n}
 
 
 def fit_table(spark, fit, rounded: bool = True) -> DataFrame:

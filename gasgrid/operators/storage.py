@@ -7,12 +7,10 @@ then and takes the newest per week and region.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gasgrid.functions.calendar import (MASK_WINTER_MONTHS, TRADING_WINTER_MONTHS, in_months,
+from gasgrid.functions.calendar import (MASK_WINTER_MONTHS, TRADING_WINTER_MONTHS,
                                         iso_week, iso_year, season_label, season_start,
                                         season_target)
 from gasgrid.functions.stats import percentile_regime, rank_percentile
@@ -79,16 +77,17 @@ def storage_history_columns(latest: DataFrame, per: tuple[str, ...] = ()) -> Dat
         .alias("five_year_avg_bcf"))
 
 
-def same_week_percentile(latest: DataFrame, history: int = 10) -> DataFrame:
+def same_week_percentile(latest: DataFrame, history: int = 10, per: tuple[str, ...] = ()) -> DataFrame:
     """Percentile of each level among the newest ``history`` same-ISO-week levels before it.
 
     History rows are earlier latest vintages of the same region and ISO week
     with a non-NULL level. Non-NULL rows read a bounded row frame over the
     non-NULL subset; rows with a NULL level only need the history count.
+    ``per`` names columns that tell several histories apart.
     """
     lvl = F.col("working_gas_bcf")
     base = latest.withColumn("_wk", iso_week(F.col("report_date")))
-    w = Window.partitionBy("region", "_wk").orderBy("report_date")
+    w = Window.partitionBy(*per, "region", "_wk").orderBy("report_date")
     known = (base.filter(lvl.isNotNull())
              .withColumn("_hist", F.collect_list(lvl.cast("double")).over(w.rowsBetween(-history, -1)))
              .withColumn("history_count", F.size("_hist"))
@@ -230,3 +229,36 @@ def revision_history(storage: DataFrame, tolerance: str = "0.001") -> DataFrame:
             .select(F.lit("storage_weekly").alias("table_name"), *WEEK_KEY, "field_name", "old_value",
                     "new_value", (F.col("new_value") - F.col("old_value")).cast("decimal(18,3)").alias("delta"),
                     "published_at", F.col("revision_number").cast("int").alias("revision_number")))
+
+
+def season_end_scenarios(latest: DataFrame) -> DataFrame:
+    """Where each level would end its season if the remaining weeks went as in each earlier year.
+
+    The change of an earlier year is read at the same distance of whole weeks, k times 364 days before. Both
+    its ends are looked up by region and date, so the work is one row per report and earlier year.
+    """
+    level = latest.filter(F.col("working_gas_bcf").isNotNull()).select("region", "report_date", "working_gas_bcf")
+    target = season_target(F.col("report_date"), TRADING_WINTER_MONTHS)
+    left = 7 * F.floor(F.datediff(target, "report_date") / 7).cast("int")
+    rows = level.withColumns({"target_date": target, "_left": left})
+    first = level.groupBy("region").agg(F.min("report_date").alias("_first"))
+    years = F.floor(F.datediff("report_date", "_first") / 364).cast("int")
+    asked = rows.join(first, "region").filter(years > 0).select(
+        "region", "report_date", "working_gas_bcf", "_left", F.explode(F.sequence(F.lit(1), years)).alias("_k"))
+
+    def at(name: str) -> DataFrame:
+        return level.select("region", F.col("report_date").alias(f"_{name}"), F.col("working_gas_bcf").alias(f"_{name}_bcf"))
+
+    asked = asked.withColumn("_then", F.date_sub("report_date", 364 * F.col("_k")))
+    asked = asked.withColumn("_end", F.date_add("_then", F.col("_left")))
+    scenario = F.col("working_gas_bcf") + F.col("_end_bcf") - F.col("_then_bcf")
+    found = asked.join(at("then"), ["region", "_then"]).join(at("end"), ["region", "_end"]).groupBy(
+        "region", "report_date").agg(
+        F.count(F.lit(1)).alias("years"), F.min(scenario).alias("low_bcf"), F.avg(scenario.cast("double")).alias("mean_bcf"),
+        F.max(scenario).alias("high_bcf"))
+    outcome = at("end").withColumnRenamed("_end_bcf", "outcome_bcf")
+    return (rows.join(found, ["region", "report_date"], "left").withColumn("_end", F.date_add("report_date", F.col("_left")))
+            .join(outcome, ["region", "_end"], "left")
+            .select("report_date", "region", "working_gas_bcf", "target_date",
+                    F.coalesce("years", F.lit(0)).cast("int").alias("years"), F.col("low_bcf").cast("decimal(18,3)"),
+                    "mean_bcf", F.col("high_bcf").cast("decimal(18,3)"), "outcome_bcf"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gasgrid.functions.calendar import friday_strictly_before, week_monday
-from gasgrid.operators import (alerts, archive, bias, calendar, consensus, grid, master, models, prices, signals,
+from gasgrid.operators import (alerts, archive, backtest, bias, calendar, consensus, grid, master, models, prices, signals,
                                storage)
 from gasgrid.operators.accuracy import drift_monitor, model_scorecard, recent_residual
 from gasgrid.plans.inputs import DEFAULT_AS_OF, StoreTables
@@ -30,7 +30,7 @@ from gasgrid.sources.tables import as_instant_col
 
 _TYPES = {"string": T.StringType(), "date": T.DateType(), "timestamp": T.TimestampType(),
           "int": T.IntegerType(), "bigint": T.LongType(), "smallint": T.ShortType(),
-          "boolean": T.BooleanType(), "double": T.DoubleType()}
+          "boolean": T.BooleanType(), "double": T.DoubleType(), "array<double>": T.ArrayType(T.DoubleType())}
 
 
 def _type(name: str) -> T.DataType:
@@ -65,6 +65,7 @@ JOB_SCHEMAS = {
         "actual_bcf decimal(18,3), actual_signal smallint, signal_correct boolean, "
         "euro_estimate_bcf decimal(10,3), gefs_estimate_bcf decimal(10,3), aifs_estimate_bcf decimal(10,3), "
         "forecast_uncertainty_score decimal(5,3)"),
+    "price_models": _schema("quarter date, n_train bigint, ols array<double>, ridge array<double>"),
     "rejected_fields": _schema(
         "model_name string, forecast_init_date timestamp, valid_date date, lead_days int, missing_cells bigint, "
         "repeated_cells bigint, off_grid_rows bigint, null_temperatures bigint"),
@@ -208,6 +209,15 @@ def signal_log_job(spark: SparkSession, data_dir: str, store_root: str | None =
     return store.read("signal_log").select(*SIGNAL_LOG_COLUMNS)
 
 
+def price_backtest_job(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """The price model refitted each quarter on earlier releases, against the fixed rule; the fits are stored."""
+    store = open_store(spark, data_dir, store_root, "prices")
+    r = ReleaseInputs(spark, data_dir, StoreTables(store))
+    predicted, fits = backtest.price_backtest(r.snapshots, r.storage, r.t.consensus_weekly, r.t.estimate_log)
+    store.append_new("price_models", fits, ["quarter"])
+    return predicted
+
+
 # -- the landing zone -------------------------------------------------------------
 
 #: Tables that the landing run fills, and the feeds each one comes from.

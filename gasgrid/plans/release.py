@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasgrid.operators import consensus as cons_ops
-from gasgrid.operators import prices, signals, storage
+from gasgrid.operators import backtest, prices, signals, storage
 from gasgrid.plans.inputs import DEFAULT_AS_OF, Tables
 from gasgrid.sources import landed
 
@@ -129,6 +129,12 @@ def surprise_price_trend(spark: SparkSession, data_dir: str, as_of: dt.date = DE
     return signals.surprise_price_trend(ReleaseInputs(spark, data_dir).price_history(as_of))
 
 
+def trade_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit and loss of trading every release on its signals, before the report and after it."""
+    r = ReleaseInputs(spark, data_dir)
+    return backtest.trade_backtest(r.snapshots, r.storage, r.t.consensus_weekly, r.t.estimate_log)
+
+
 def latest_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest release-day call with its label."""
     return signals.latest_signal(ReleaseInputs(spark, data_dir).release())

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gasgrid.operators import calendar, consensus, gaps, storage
 from gasgrid.plans.inputs import DEFAULT_AS_OF, Tables
@@ -45,6 +44,11 @@ def seasonal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.seasonal_report(storage.latest_vintage(Tables(spark, data_dir).storage_weekly))
 
 
+def season_end_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where storage could end the season if its remaining weeks went as in each earlier year."""
+    return storage.season_end_scenarios(storage.latest_vintage(Tables(spark, data_dir).storage_weekly))
+
+
 def regime_vs_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regime from the deviation of the level from its five-year average."""
     return storage.regime_vs_average(history(spark, data_dir))
@@ -307,3 +311,23 @@ stretches AS (SELECT *, count(*) FILTER (WHERE NOT missing) OVER (PARTITION BY s
 SELECT source, series, min(day) AS gap_start, max(day) AS gap_end, count(*) AS missing
 FROM stretches WHERE missing GROUP BY source, series, present
 """
+
+SEASON_END_SCENARIOS_SQL = """
+WITH l AS (SELECT report_date, region, working_gas_bcf AS level FROM storage_weekly
+           QUALIFY row_number() OVER (PARTITION BY report_date, region
+                                      ORDER BY published_at DESC, revision_number DESC) = 1),
+r AS (SELECT *, CASE WHEN month(report_date) >= 11 THEN make_date(year(report_date) + 1, 4, 1)
+                     WHEN month(report_date) <= 3 THEN make_date(year(report_date), 4, 1)
+                     ELSE make_date(year(report_date), 11, 1) END AS target_date
+      FROM l WHERE level IS NOT NULL),
+h AS (SELECT *, CAST((target_date - report_date) // 7 * 7 AS INT) AS days FROM r),
+s AS (SELECT h.report_date, h.region, h.level + b.level - a.level AS scenario
+      FROM h JOIN l a ON a.region = h.region AND a.report_date < h.report_date AND (h.report_date - a.report_date) % 364 = 0
+             JOIN l b ON b.region = h.region AND b.report_date = a.report_date + h.days
+      WHERE a.level IS NOT NULL AND b.level IS NOT NULL)
+SELECT h.report_date, h.region, h.level AS working_gas_bcf, h.target_date, count(s.scenario) AS years,
+       min(s.scenario) AS low_bcf, avg(s.scenario) AS mean_bcf, max(s.scenario) AS high_bcf, any_value(o.level) AS outcome_bcf
+FROM h LEFT JOIN s USING (report_date, region)
+LEFT JOIN l o ON o.region = h.region AND o.report_date = h.report_date + h.days
+GROUP BY ALL
+"""

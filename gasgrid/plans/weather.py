@@ -133,6 +133,12 @@ def forecast_run_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.forecast_run_change(_inputs(spark, data_dir)[0])
 
 
+def weather_outlook_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degree days each region can expect, their range over all models, and the model to trust."""
+    forecasts, actuals = _inputs(spark, data_dir)
+    return outlook.weather_outlook(bias.correct_forecasts(forecasts, forecasts, actuals), actuals)
+
+
 def recent_drift_log(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The newest fifty drift checks of the last thirty days."""
     return accuracy.recent_drift_log(drift_monitor(spark, data_dir, as_of), as_of)

@@ -38,7 +38,8 @@ def test_consensus_feeds(spark, holidays):
     frame = spark.createDataFrame([(day(r), f, "C", p, b) for r, f, p, b in rows], LANDED)
     stored = spark.createDataFrame([(day("2026-02-13"), t, "Manual"), (day("2026-01-09"), t, None)],
                                    "report_date date, published_at timestamp, source_name string")
-    found = {(str(r.report_date), r.source_name): tuple(r)[2:6] for r in landed.consensus_ingest(frame, stored, holidays).collect()}
+    found = {(str(r.report_date), r.source_name): tuple(r)[2:6]
+             for r in landed.consensus_ingest(frame, stored, holidays).collect()}
     assert found == {("2026-01-09", "Barchart"): (D("-50.500"), D(-40), None, 12),
                      ("2026-01-16", "Refinitiv"): (D(-51), None, None, None),
                      ("2026-01-23", "Refinitiv"): (D(-52), D(1), None, None),
@@ -127,9 +128,11 @@ def test_archived_forecasts(spark, mask):
 
 
 def test_archived_observations(spark, mask):
-    grid = cells(spark, ("ACTUAL", "2026-01-05", "2026-01-05", 0, 30, "10", "0", 1), ("ACTUAL", "2026-01-05", "2026-01-05", 0, 31, "30", "0", 2),
+    grid = cells(spark, ("ACTUAL", "2026-01-05", "2026-01-05", 0, 30, "10", "0", 1),
+                 ("ACTUAL", "2026-01-05", "2026-01-05", 0, 31, "30", "0", 2),
                  ("ACTUAL", "2026-01-06", "2026-01-06", 0, 30, "10", "0", 3),             # stored before
-                 ("ACTUAL", "2026-01-12", "2026-01-12", 0, 30, "10", "0", 4), ("GFS", "2026-01-05", "2026-01-05", 0, 30, "1", "0", 5))
+                 ("ACTUAL", "2026-01-12", "2026-01-12", 0, 30, "10", "0", 4),
+                 ("GFS", "2026-01-05", "2026-01-05", 0, 30, "1", "0", 5))
     regional = spark.createDataFrame([("ACTUAL", day("2026-01-06"), 0, day("2026-01-06"), 0, "texas", D(1), D(1))], REGIONAL)
     (r,) = archive.archive_actuals(grid, regional, mask, day("2026-03-27")).collect()
     assert (r.forecast_date, r.valid_date, r.lead_days, r.model_version, r.pop_weighted_hdd) == (
