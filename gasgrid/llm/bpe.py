@@ -32,7 +32,7 @@ BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L
 #: Distinct pieces remembered by each worker before it starts afresh.
 REMEMBERED = 600_000
 #: Pieces that it still remembers when its next task begins.
-KEPT = 100_000
+KEPT = 300_000
 NEVER = 1 << 60
 
 
