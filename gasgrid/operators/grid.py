@@ -3,8 +3,8 @@
 The raw grid is the large table; everything here reduces it in one pass:
 
 1. Deduplicate: keep the last-written row (highest ``ingest_seq``) per model,
-   run, valid time and cell. Written as ``max_by`` in a grouped aggregate, so
-   repeated copies of a hot run collapse map-side before the shuffle.
+   run, valid time and cell. Rows are dealt out by field and part of the grid,
+   so each task sorts a small share, also of a run that landed many times.
 2. Join each cell to its demand weights and regions. The mask has one row per
    cell and region of a fixed 105 x 237 grid, whatever the data volume, so it
    is broadcast after a size check.
@@ -17,7 +17,7 @@ per-axis kernel factors (see ``demand_weight_mask``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gasgrid.functions.calendar import MASK_WINTER_MONTHS, in_months
@@ -119,24 +119,31 @@ def mask_by_region(mask: DataFrame, regions: DataFrame, names: list[str] = WRITT
                     "region", "winter_weight", "summer_weight"))
 
 
+# Tasks that share the raw grid at least, however few the session asks for. Up to 200, Spark hands rows on
+# without holding them in memory.
+GRID_TASKS = 200
+
+
+def spread_cells(grid: DataFrame, parts: int, *keys: str) -> DataFrame:
+    """Rows dealt out by ``keys`` and, within them, by cell into ``parts``; ``_part`` numbers the shares.
+
+    A run that landed again and again so never meets in one task.
+    """
+    tasks = max(GRID_TASKS, int(grid.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    part = F.xxhash64(*keys, F.pmod(F.xxhash64("latitude", "longitude"), F.lit(parts)))
+    return grid.withColumn("_part", part).repartition(tasks, "_part")
+
+
 def dedupe_cells(grid: DataFrame) -> DataFrame:
     """Last-written row per model, run, valid time and cell (highest ingest_seq).
 
-    Rows equal in ingest_seq are copies, so taking each column at the highest
-    ingest_seq separately gives one consistent row. With fixed-width columns
-    the buffers fit a hash aggregate, which combines copies map-side. Text columns,
-    such as the few model versions, travel as 64-bit codes for that and are read back after.
+    Rows equal in ingest_seq are copies, so any of them will do. Nearly all cells differ, so rows are dealt out
+    first and sorted in small shares: a map of all cells of a large file would take many times its size. Most
+    cells of a field stay together, which keeps later sums per field short.
     """
-    others = [c for c in grid.columns if c not in CELL_KEY]
-    text = [c for c, kind in grid.dtypes if kind == "string" and c in others]
-    coded = grid.withColumns({c: F.when(F.col(c).isNotNull(), F.xxhash64(c)) for c in text})
-    aggs = [(F.max(c) if c == "ingest_seq" else F.max_by(c, F.col("ingest_seq"))).alias(c) for c in others]
-    found = coded.groupBy(*CELL_KEY).agg(*aggs)
-    for c in text:
-        words = broadcast_if_small(grid.select(c).filter(F.col(c).isNotNull()).distinct().select(
-            F.xxhash64(c).alias("_code"), F.col(c).alias("_text")))
-        found = found.join(words, F.col(c) == F.col("_code"), "left").drop(c, "_code").withColumnRenamed("_text", c)
-    return found.select(*grid.columns)
+    last = Window.partitionBy("_part", *CELL_KEY).orderBy(F.desc("ingest_seq"))
+    rows = spread_cells(grid, 8, "model_name", "forecast_init_date", "time")
+    return rows.withColumn("_copy", F.row_number().over(last)).filter("_copy = 1").select(*grid.columns)
 
 
 def run_season(ts: Column) -> Column:

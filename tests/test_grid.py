@@ -134,6 +134,19 @@ def test_error_map_pairs_the_last_written_forecast_and_observation(spark):
     assert [(r.model_name, r.lead_days, r.n, r.mean_error, r.mae) for r in found] == [("GFS", 1, 2, 0.5, 1.5)]
 
 
+def test_run_landed_many_times_is_shared_by_tasks(spark):
+    """Made up: one field of 2,000 cells that landed five times."""
+    t = dt.datetime(2026, 2, 10)
+    cells = grid.cell_grid(spark).limit(2000).select(
+        F.lit("GFS").alias("model_name"), F.lit(t).alias("forecast_init_date"), F.lit(t).alias("time"),
+        F.col("latitude").cast("decimal(6,3)").alias("latitude"), F.col("longitude").cast("decimal(6,3)").alias("longitude"))
+    landed = cells.crossJoin(spark.range(1, 6).select(F.col("id").alias("ingest_seq")))
+    shares = grid.dedupe_cells(landed).groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("n"), F.min("ingest_seq").alias("first")).collect()
+    assert sum(r.n for r in shares) == 2000 and {r.first for r in shares} == {5}
+    assert max(r.n for r in shares) < 1000
+
+
 def test_mask_is_built_once(spark, sf001, monkeypatch):
     first = plans.demand_weight_mask(spark, sf001)
     built = []
