@@ -248,13 +248,17 @@ def grid_mean_degree_days(grid: DataFrame, regions: list[str] = WRITTEN_REGIONS)
 
 
 def grid_error_map(grid: DataFrame) -> DataFrame:
-    """Temperature error of each model per lead and cell, against the last-written observation."""
+    """Temperature error of each model per lead and cell, against the last-written observation.
+
+    The few observations are what a task holds; the forecasts pass by them unsorted.
+    """
     cells = dedupe_cells(grid.select(*CELL_KEY, "valid_date", "lead_days", "t2m_fahrenheit", "ingest_seq"))
     place = ["valid_date", "latitude", "longitude"]
     observed = (cells.filter((F.col("model_name") == "ACTUAL") & (F.col("lead_days") == 0))
                 .groupBy(*place).agg(F.max_by("t2m_fahrenheit", "ingest_seq").alias("observed")))
     error = (F.col("t2m_fahrenheit") - F.col("observed")).cast("double")
-    pairs = cells.filter(F.col("model_name") != "ACTUAL").join(observed, place).withColumn("error", error)
+    pairs = cells.filter(F.col("model_name") != "ACTUAL").join(observed.hint("shuffle_hash"), place).withColumn(
+        "error", error)
     return (pairs.filter(F.col("error").isNotNull()).groupBy("model_name", "lead_days", "latitude", "longitude")
             .agg(F.count(F.lit(1)).alias("n"), F.avg("error").alias("mean_error"),
                  F.avg(F.abs("error")).alias("mae")))

@@ -134,6 +134,17 @@ def test_error_map_pairs_the_last_written_forecast_and_observation(spark):
     assert [(r.model_name, r.lead_days, r.n, r.mean_error, r.mae) for r in found] == [("GFS", 1, 2, 0.5, 1.5)]
 
 
+def test_error_map_does_not_sort_forecasts_to_pair_them(spark, sf001, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")      # as if there were many observations
+    try:
+        plans.grid_error_map(spark, sf001).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_run_landed_many_times_is_shared_by_tasks(spark):
     """Made up: one field of 2,000 cells that landed five times."""
     t = dt.datetime(2026, 2, 10)
