@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gasgrid.operators import accuracy, bias, grid
-from gasgrid.sources.tables import SCHEMAS
+from gasgrid.session import shared_dir
+from gasgrid.sources.tables import SCHEMAS, broadcast_if_small
 from gasgrid.streaming.sink import EpochSink, newest, run_available, stream_reader
 
 ROLLUP_SCHEMA = T.StructType([
@@ -31,6 +32,8 @@ ROLLUP_SCHEMA = T.StructType([
     T.StructField("pop_weighted_cdd", T.DoubleType())])
 ROLLUP_FIELD = ["model_name", "forecast_date", "init_hour", "valid_date", "lead_days"]
 ROLLUP_KEY = [*ROLLUP_FIELD, "region"]
+# Fields of one batch up to which all tasks get their list (about 80 bytes each).
+TOUCHED_FIELDS = 500_000
 
 
 def with_withdrawn(rollup: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -46,32 +49,34 @@ def stream_regional_rollup(spark: SparkSession, source: str, mask_regions: DataF
                            sink_path: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Regional degree days per 12-hour model cycle as grid rows land.
 
-    The landing copy is partitioned by model and run date, so a batch reads
-    back only the partitions of the runs it touched, not everything landed.
+    The landing copy holds the columns that the rollup needs, partitioned by run date, so a batch reads
+    back only the days of the runs it touched, not everything landed. Which fields it touched is a short
+    list that every task gets: no run's cells have to meet in one task, however often it landed.
     """
     schema = SCHEMAS["grid_forecasts"]
-    landing_schema = T.StructType(list(schema.fields) + [T.StructField("run_date", T.DateType())])
-    cells = EpochSink(spark, landing, landing_schema, partition_by=["model_name", "run_date"])
+    needed = [*grid.CELL_KEY, "valid_date", "lead_days", "hdd_raw", "cdd_raw", "ingest_seq"]
+    cells = EpochSink(spark, landing, T.StructType(
+        [*(schema[c] for c in needed), T.StructField("run_date", T.DateType())]), partition_by=["run_date"])
     out = EpochSink(spark, sink_path, T.StructType(
         [*ROLLUP_SCHEMA.fields, T.StructField("withdrawn", T.BooleanType())]))
     stream = stream_reader(spark, schema, source, max_files)
+    shared_dir(spark)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.withColumn("run_date", F.to_date("forecast_init_date"))
-        cells.write(batch, epoch)
+        landed = batch.select(*needed, F.to_date("forecast_init_date").alias("run_date"))
+        cells.write(grid.spread_cells(landed, 16, "run_date"), epoch)
+        fields = batch.select(*grid.FIELD_KEY).distinct().checkpoint()
+        days = [r.day for r in fields.select(F.to_date("forecast_init_date").alias("day")).distinct().collect()]
         # Fields touched by this batch, keyed by model and 12-hour cycle window.
-        touched = (batch.select("model_name", F.window("forecast_init_date", "12 hours").start.alias("_cycle"),
-                                "valid_date", "lead_days").distinct())
-        # The join on the partition columns lets Spark read just the runs that the batch touched.
-        runs = batch.select("model_name", "run_date").distinct()
-        landed_rows = cells.read().filter(F.col("_epoch") <= epoch).join(
-            runs, ["model_name", "run_date"], "left_semi")
-        rows = (landed_rows.drop("_epoch", "run_date")
-                .withColumn("_cycle", F.window("forecast_init_date", "12 hours").start)
-                .join(touched, ["model_name", "_cycle", "valid_date", "lead_days"], "left_semi").drop("_cycle"))
-        fields = batch.select("model_name", F.col("run_date").alias("forecast_date"),
-                              F.hour("forecast_init_date").alias("init_hour"), "valid_date", "lead_days").distinct()
-        earlier = out.read(before_epoch=epoch).join(fields, ROLLUP_FIELD, "left_semi")
+        cycle = F.window("forecast_init_date", "12 hours").start
+        touched = fields.select("model_name", cycle.alias("_cycle"), "valid_date", "lead_days").distinct()
+        rows = (cells.read().filter((F.col("_epoch") <= epoch) & F.col("run_date").isin(days))
+                .withColumn("_cycle", cycle)
+                .join(broadcast_if_small(touched, TOUCHED_FIELDS), ["model_name", "_cycle", "valid_date", "lead_days"],
+                      "left_semi").select(*needed))
+        written = fields.select("model_name", F.to_date("forecast_init_date").alias("forecast_date"),
+                                F.hour("forecast_init_date").alias("init_hour"), "valid_date", "lead_days").distinct()
+        earlier = out.read(before_epoch=epoch).join(written, ROLLUP_FIELD, "left_semi")
         out.write(with_withdrawn(grid.regional_degree_days(rows, mask_regions), earlier), epoch)
 
     run_available(stream, handle, checkpoint)

@@ -146,3 +146,21 @@ def test_regional_rollup_stream_counts_late_rows(spark, sf001):
     assert before > len(g1) == len(w1) > 0
     for a, b in zip(g1, w1):
         assert a[:7] == b[:7] and abs(a[7] - b[7]) < 1e-9 and abs(a[8] - b[8]) < 1e-9
+
+
+def test_landed_run_is_shared_by_tasks(spark, sf001):
+    """Made up: one file holds one field of 2,000 cells that landed three times."""
+    t = dt.datetime(2026, 2, 10)
+    rows = grid.cell_grid(spark).limit(2000).crossJoin(spark.range(1, 4)).select(
+        F.lit(t).alias("time"), F.lit(t).alias("forecast_init_date"), F.lit(t.date()).alias("valid_date"),
+        F.lit(1).alias("lead_days"), F.lit("GFS").alias("model_name"),
+        *(F.col(c).cast("decimal(6,3)").alias(c) for c in ("latitude", "longitude")),
+        F.col("id").cast("decimal(6,2)").alias("hdd_raw"), F.lit(0).cast("decimal(6,2)").alias("cdd_raw"),
+        F.col("id").alias("ingest_seq"))
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(rows, "ingest_seq", 1, f"{run}/src")
+    got = weather.stream_regional_rollup(spark, f"{run}/src", grid_plans.mask_regions(spark, sf001), f"{run}/landing",
+                                         f"{run}/sink", f"{run}/cp")
+    assert {round(r.pop_weighted_hdd, 9) for r in got.collect()} == {3}
+    shares = [r["count"] for r in spark.read.parquet(f"{run}/landing").groupBy(F.input_file_name()).count().collect()]
+    assert sum(shares) == 6000 and max(shares) < 3000
