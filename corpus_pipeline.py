@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gasgrid.llm import packing, personal_data, simhash, tokens, toxicity
 from gasgrid.llm.tables import read, stored, tokenizer_spec
 
+#: Pieces of text whose token ids a worker remembers; the other stages run in the same workers.
+REMEMBERED = 100_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Toxic documents go; the model learns from the stored labels."""
@@ -29,7 +32,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All texts as pieces of 4,096-token sequences."""
-    return packing.pack_documents(docs, tokenizer_spec(tokens.WORD_TOKENIZER))
+    return packing.pack_documents(docs, tokenizer_spec(tokens.WORD_TOKENIZER), remembered=REMEMBERED)
 
 
 STAGES = [

@@ -29,10 +29,9 @@ SEPARATORS = re.compile("[\x1c-\x1f]").search
 #: The pre-token pattern of byte-level files whose ``ByteLevel`` step splits by itself.
 BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+"
                       r"|\s+(?![^\s])|\s+")
-#: Distinct pieces remembered by each worker before it starts afresh.
+#: Distinct pieces remembered by each worker before it starts afresh, unless it is told another number.
+#: Half of them it still remembers when its next task begins.
 REMEMBERED = 600_000
-#: Pieces that it still remembers when its next task begins.
-KEPT = 300_000
 NEVER = 1 << 60
 
 
@@ -219,7 +218,7 @@ class Pieces(dict):
 
     def __init__(self, coder: BytePairCoder):
         super().__init__()
-        self.coder = coder
+        self.coder, self.most = coder, REMEMBERED
         self.words: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
@@ -243,9 +242,9 @@ class Pieces(dict):
             known.update(first)
 
     def trim(self) -> None:
-        if len(self) > REMEMBERED:
+        if len(self) > self.most:
             self.clear()
-        if len(self.words) > REMEMBERED:
+        if len(self.words) > self.most:
             self.words.clear()
         if len(self.coder.states) > REMEMBERED:
             self.coder.forget()
@@ -311,16 +310,18 @@ class Counts(dict):
 
 
 @contextlib.contextmanager
-def coder_of(spec: str) -> Iterator[BytePairCoder]:
-    """The coder of a tokenizer file's text for one task.
+def coder_of(spec: str, remembered: int = REMEMBERED) -> Iterator[BytePairCoder]:
+    """The coder of a tokenizer file's text for one task, in which it remembers so many pieces.
 
     The worker keeps the coder for its next task, but few of the pieces met: later stages need the memory.
     """
     coder = load(spec)
+    coder.memory.most = remembered
     try:
         yield coder
     finally:
-        coder.memory.keep(KEPT)
+        coder.memory.keep(remembered // 2)
+        coder.memory.most = REMEMBERED
 
 
 @functools.lru_cache(maxsize=2)

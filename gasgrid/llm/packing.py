@@ -29,14 +29,15 @@ from gasgrid.sources.tables import broadcast_if_small
 RANKED_TOGETHER = 100_000
 
 
-def cut_documents(docs: DataFrame, spec: str, end_token: int, room: int) -> DataFrame:
+def cut_documents(docs: DataFrame, spec: str, end_token: int, room: int,
+                  remembered: int = bpe.REMEMBERED) -> DataFrame:
     """Pieces of at most ``room`` tokens: ``doc_id``, ``start``, ``length``, ``ids_crc32`` and
     ``doc_tokens``, the document's length with its end token."""
     sent = docs.sparkSession.sparkContext.broadcast(spec)
     last = end_token.to_bytes(4, "little")
 
     def run(batches):
-        with bpe.coder_of(sent.value) as coder:
+        with bpe.coder_of(sent.value, remembered) as coder:
             for ids, batch in rows(batches):
                 take, out = [], ([], [], [], [])
                 for i, text in enumerate(batch):
@@ -131,8 +132,11 @@ def pack(pieces: DataFrame, room: int) -> DataFrame:
         "offset")
 
 
-def pack_documents(docs: DataFrame, spec: str, end_token: int = 2, room: int = 4096) -> DataFrame:
-    return pack(stored(cut_documents(docs, spec, end_token, room), "pieces"), room)
+def pack_documents(docs: DataFrame, spec: str, end_token: int = 2, room: int = 4096,
+                   remembered: int = bpe.REMEMBERED) -> DataFrame:
+    """All documents packed. A worker remembers the ids of ``remembered`` pieces of text (about 0.4 MB for
+    1,000): more save time, fewer leave memory to other stages. The result is the same."""
+    return pack(stored(cut_documents(docs, spec, end_token, room, remembered), "pieces"), room)
 
 
 def packed_documents(spark: SparkSession, folder: str,

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -37,7 +38,7 @@ ALPHA, BETA, L1, L2 = 1.0, 1.0, 4.0, 0.1
 THRESHOLD = 0.7
 #: Letters at the start of a word that are features too.
 BEGINNINGS = (3, 4, 5, 7)
-#: Words whose hashes a task remembers before it starts afresh (about 400 bytes each).
+#: Words whose hashes a task remembers before it starts afresh (about 200 bytes each).
 REMEMBERED = 100_000
 #: Odd multipliers that tell the kinds of features apart.
 NEIGHBOURS, SKIPPED = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -45,11 +46,11 @@ WORDS = re.compile(r"\w+").findall
 
 
 class Hashes(dict):
-    """Hashes of a word and of its beginnings."""
+    """Hashes of a word and of its beginnings, as 64-bit numbers in a row."""
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         digest = xxhash.xxh64_intdigest
-        found = digest(word), *(digest(word[:n], n) for n in BEGINNINGS)
+        found = array("Q", [digest(word), *(digest(word[:n], n) for n in BEGINNINGS)]).tobytes()
         if len(self) > REMEMBERED:
             self.clear()
         self[word] = found
@@ -59,7 +60,7 @@ class Hashes(dict):
 def features(text: str, known: Hashes) -> np.ndarray:
     """The different hashed features of a whole text."""
     words = WORDS(text.lower())
-    h = np.array([known[w] for w in words], np.uint64).reshape(-1, 1 + len(BEGINNINGS))
+    h = np.frombuffer(b"".join([known[w] for w in words]), np.uint64).reshape(-1, 1 + len(BEGINNINGS))
     one = h[:, 0]
     with np.errstate(over="ignore"):
         pairs = one[:-1] * NEIGHBOURS + one[1:]

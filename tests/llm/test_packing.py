@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from gasgrid.llm import packing
+from gasgrid.llm import bpe, packing
 from gasgrid.llm.packing import pack_documents, packing_patterns
 from gasgrid.llm.tables import tokenizer_spec
 from gasgrid.llm.tokens import WORD_TOKENIZER
@@ -76,3 +76,16 @@ def test_pieces_cover_documents_and_sequences(documents, odd_rows, monkeypatch,
 def test_repeated_rows_are_packed_each(documents):
     found = pack_documents(documents([(4, "one word")] * 9), tokenizer_spec(WORD_TOKENIZER)).collect()
     assert sorted((r.sequence_id, r.offset) for r in found) == [(0, 3 * i) for i in range(9)]
+
+
+def test_worker_remembers_as_many_pieces_as_it_is_told():
+    spec = tokenizer_spec(WORD_TOKENIZER)
+    library = Tokenizer.from_str(spec)
+    # Made-up words, ten to a text, each text twice.
+    texts = [" ".join(f"w{chr(97 + i % 26)}{i * 10 + k}x," for k in range(10)) for i in range(100)] * 2
+    with bpe.coder_of(spec, remembered=50) as coder:
+        for text in texts:
+            ids = np.frombuffer(bpe.encode(coder, text), "<u4").tolist()
+            assert ids == library.encode(text, add_special_tokens=False).ids
+            assert len(coder.memory) <= 60
+    assert len(coder.memory) <= 25 and len(coder.memory.words) <= 25

@@ -1,8 +1,9 @@
 """Held-out accuracy on made-up texts, and defined scores for odd rows."""
 
 import random
+import tracemalloc
 
-from gasgrid.llm.toxicity import document_toxicity, held_out, learn, score, without_toxic
+from gasgrid.llm.toxicity import Hashes, document_toxicity, held_out, learn, score, without_toxic
 
 # Made up: neutral and (mildly) insulting words.
 CALM, RUDE = "river garden lamp bread table window paper cloud".split(), "idiot moron stupid trash".split()
@@ -56,3 +57,14 @@ def test_without_labels_nothing_is_toxic(spark, documents, odd_rows):
     assert {r.score for r in score(docs, []).collect()} == {0.0}
     assert without_toxic(docs, labels).count() == len(odd_rows)
     assert held_out() is not None
+
+
+def test_remembered_words_take_little_memory():
+    words, known = [f"word{i}" for i in range(20_000)], Hashes()
+    tracemalloc.start()
+    try:
+        for word in words:
+            known[word]
+        assert tracemalloc.get_traced_memory()[0] < 200 * len(words)
+    finally:
+        tracemalloc.stop()
