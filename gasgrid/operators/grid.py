full_grid_weighted_degree_days: the grid is shuffled once, not twice

Symptom: the field check read, shuffled and deduplicated the whole grid a second time to look for repeated cells, even if no field had any, and shuffled a bitmap for every part of a field.
Evidence: on 0.08 GB (6 million grid rows) one stage wrote 158 MB for the dedupe and another wrote 132 MB that nothing read; the bitmaps took 35 MB and a sort of all rows.
Fix: deduplicated rows of one valid time are all different cells, so they are counted in a plain aggregate. Only the runs of fields that mix several valid times are read again and counted cell by cell; the list of these runs is broadcast only after a size check.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 650 -> 505 s, shuffle 2.96 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.47 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 127 -> 111 MB; at 6 GB of input CPU 2715 -> 1995 s, shuffle 17.76 -> 8.94 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 2.83 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 773 -> 505 MB; with hot keys, at 1 GB of input CPU 673 -> 519 s, shuffle 2.96 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.47 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 127 -> 111 MB.

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from gasgrid.functions.calendar import MASK_WINTER_MONTHS, in_months
 from gasgrid.session import shared_dir
+from gasgrid.sources.store import same_key
 from gasgrid.sources.tables import broadcast_if_small
 
 # Forecast box: 24..50 N, -125..-66 E at 0.25 degrees.
@@ -194,33 +195,51 @@ def cell_number(latitude: Column, longitude: Column) -> Column:
 FIELD_FAULTS = ["missing_cells", "repeated_cells", "off_grid_rows", "null_temperatures"]
 
 
+def numbered(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("_cell", cell_number(F.col("latitude"), F.col("longitude")))
+
+
+def count_cells(rows: DataFrame, fields: DataFrame) -> DataFrame:
+    """Different mask cells of ``fields`` and how many of them repeat, counted cell by cell.
+
+    Only the runs of these fields are read. Nothing repeats in a field whose key has a NULL: its rows may
+    belong to several fields.
+    """
+    run = ["model_name", "forecast_init_date"]
+    runs = broadcast_if_small(fields.select(*run).distinct())
+    cells = numbered(dedupe_cells(rows.alias("g").join(runs.alias("r"), same_key(run, "g", "r"), "left_semi")))
+    named = F.lit(True)
+    for k in FIELD_KEY:
+        named = named & F.col(k).isNotNull()
+    return (cells.filter(F.col("_cell").isNotNull()).groupBy(*FIELD_KEY, "_cell").count()
+            .groupBy(*FIELD_KEY).agg(F.count(F.lit(1)).alias("_cells"),
+                                     F.count_if(named & (F.col("count") > 1)).alias("_repeated")))
+
+
 def field_check(grid: DataFrame, weights: DataFrame | None = None, sums: tuple[Column, ...] = ()) -> DataFrame:
     """Every field against the mask's cells: what is missing, repeated, off the grid or without a value.
 
     A field is ``accepted`` if it holds each mask cell exactly once, with a temperature. ``sums`` are further
     aggregates of the same pass, over the cells joined with ``weights`` (by ``_cell``).
 
-    One bitmap per field marks the cells that it covers. It is filled before the shuffle, so a field of
-    25,000 cells moves as a few small rows. Only fields with more rows than covered cells, if there are any,
-    are read again to count the cells that repeat.
+    Deduplicated rows of one valid time are all different cells, so counting them is enough. Only fields that
+    mix several times, if there are any, are read again to tell their cells apart.
     """
-    cells = dedupe_cells(grid.select(*CELL_KEY, "valid_date", "lead_days", "t2m_fahrenheit", "ingest_seq"))
-    cells = cells.withColumn("_cell", cell_number(F.col("latitude"), F.col("longitude")))
+    rows = grid.select(*CELL_KEY, "valid_date", "lead_days", "t2m_fahrenheit", "ingest_seq")
+    cells = numbered(dedupe_cells(rows))
     weighted = cells if weights is None else cells.join(F.broadcast(weights), "_cell", "left")
     on_grid = F.col("_cell").isNotNull()
-    covered = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("_cell") + 1)))
+    one_time = (F.count("time") == F.count(F.lit(1))) & (F.min("time") == F.max("time"))
     shared_dir(grid.sparkSession)
     counts = weighted.groupBy(*FIELD_KEY).agg(
-        covered.alias("_covered"), F.count("_cell").alias("_rows"), F.count_if(~on_grid).alias("off_grid_rows"),
+        one_time.alias("_one_time"), F.count("_cell").alias("_rows"), F.count_if(~on_grid).alias("off_grid_rows"),
         F.count_if(on_grid & F.col("t2m_fahrenheit").isNull()).alias("null_temperatures"), *sums).checkpoint()
-    crowded = counts.filter(F.col("_rows") > F.col("_covered")).select(*FIELD_KEY)
-    repeated = (cells.filter(on_grid).join(crowded, FIELD_KEY, "left_semi").groupBy(*FIELD_KEY, "_cell").count()
-                .filter("count > 1").groupBy(*FIELD_KEY).agg(F.count(F.lit(1)).alias("repeated_cells")))
-    found = counts.join(repeated, FIELD_KEY, "left").withColumns({
-        "missing_cells": F.lit(N_CELLS).cast("bigint") - F.col("_covered"),
-        "repeated_cells": F.coalesce("repeated_cells", F.lit(0).cast("bigint"))})
+    counted = count_cells(rows, counts.filter(~F.col("_one_time")))
+    found = counts.alias("f").join(counted.alias("c"), same_key(FIELD_KEY, "f", "c"), "left").select(
+        "f.*", (F.lit(N_CELLS) - F.coalesce("_cells", "_rows")).alias("missing_cells"),
+        F.coalesce("_repeated", F.lit(0).cast("bigint")).alias("repeated_cells"))
     whole = (F.col("missing_cells") == 0) & (F.col("repeated_cells") == 0) & (F.col("null_temperatures") == 0)
-    return found.withColumn("accepted", whole).drop("_covered", "_rows")
+    return found.withColumn("accepted", whole).drop("_one_time", "_rows")
 
 
 def full_grid_weighted_degree_days(grid: DataFrame, mask: DataFrame, base: float = 65.0) -> DataFrame:

@@ -84,6 +84,42 @@ def test_field_check_says_what_is_wrong(spark):
                      "repeated": (0, 2, 0, 0, False), "empty": (0, 0, 0, 2, False), "landed_again": (0, 0, 0, 0, True)}
 
 
+CELLS = ("model_name string, forecast_init_date timestamp, valid_date date, lead_days int, time timestamp, "
+         "latitude decimal(6,3), longitude decimal(6,3), t2m_fahrenheit decimal(6,2), ingest_seq long")
+
+
+def test_fields_of_one_time_are_read_once(spark):
+    """Made up: a few cells of a field, one of them landed twice."""
+    t = dt.datetime(2026, 1, 5)
+    rows = spark.createDataFrame([("GFS", t, t.date(), 0, t, D(24 + i % 5), D("-90"), D(50), i) for i in range(6)], CELLS)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    found = grid.field_check(rows.mapInArrow(counted, rows.schema)).collect()
+    assert [(r.missing_cells, r.repeated_cells) for r in found] == [(grid.N_CELLS - 5, 0)]
+    assert read.value == 6
+
+
+def test_cells_of_unnamed_fields_and_times(spark):
+    """Made up: cells at several times or at none, in fields with and without a whole key."""
+    t = dt.datetime(2026, 1, 5)
+    times = [t, t + dt.timedelta(hours=6), None]
+    keys = [("GFS", t, 0), ("GFS", t, None), ("GFS", None, 0), (None, t, 0)]
+    rows = [(model, run, t.date(), lead, time, D(24 + i), D("-90"), D(50), 1)
+            for i, (model, run, lead) in enumerate(keys) for time in times]
+    rows += [("AIFS", t, t.date(), 0, time, D(24), D("-90"), D(50), 1) for time in times[1:]]
+    rows += [("OFF", t, t.date(), 0, time, D(24), None, None, 1) for time in times]
+    found = {(r.model_name, r.forecast_init_date, r.lead_days):
+             (grid.N_CELLS - r.missing_cells, r.repeated_cells, r.off_grid_rows)
+             for r in grid.field_check(spark.createDataFrame(rows, CELLS)).collect()}
+    assert found == {("GFS", t, 0): (1, 1, 0), ("GFS", t, None): (1, 0, 0), ("GFS", None, 0): (1, 0, 0),
+                     (None, t, 0): (1, 0, 0), ("AIFS", t, 0): (1, 1, 0), ("OFF", t, 0): (0, 0, 3)}
+
+
 def test_rejected_fields_are_stored_and_reported(spark, sf001):
     root = tempfile.mkdtemp(prefix="store-", dir="/tmp")
     found = jobs.grid_field_check(spark, sf001, store_root=root)
