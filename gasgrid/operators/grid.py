grid_field_check: rows are dealt out without their temperatures

Symptom: the field check moves every grid row once to deduplicate it, and that is nearly all of its shuffle.
Evidence: on 0.08 GB (6 million grid rows) the dedupe wrote 158 of 169 MB. Each row took its temperature along, though the check only asks whether there is one.
Fix: a flag for an empty temperature travels instead; the value itself is pruned unless weighted sums use it. The columns of the field key stand next to the valid time, so repeated values compress better.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 620 -> 514 s, shuffle 3.06 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.47 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 126 -> 109 MB; at 6 GB of input CPU 2476 -> 1936 s, shuffle 17.75 -> 7.32 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 2.83 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 738 -> 504 MB; with hot keys, at 1 GB of input CPU 574 -> 490 s, shuffle 3.06 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.47 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 126 -> 109 MB.

@@ -225,7 +225,10 @@ def field_check(grid: DataFrame, weights: DataFrame | None = None, sums: tuple[C
     Deduplicated rows of one valid time are all different cells, so counting them is enough. Only fields that
     mix several times, if there are any, are read again to tell their cells apart.
     """
-    rows = grid.select(*CELL_KEY, "valid_date", "lead_days", "t2m_fahrenheit", "ingest_seq")
+    # Whether there is a temperature is all that the check itself needs; the value travels only if ``sums`` use it.
+    # Columns that change together stand together, as they compress better so.
+    rows = grid.select(*FIELD_KEY, "time", F.col("t2m_fahrenheit").isNull().alias("_empty"), "latitude", "longitude",
+                       "t2m_fahrenheit", "ingest_seq")
     cells = numbered(dedupe_cells(rows))
     weighted = cells if weights is None else cells.join(F.broadcast(weights), "_cell", "left")
     on_grid = F.col("_cell").isNotNull()
@@ -233,7 +236,7 @@ def field_check(grid: DataFrame, weights: DataFrame | None = None, sums: tuple[C
     shared_dir(grid.sparkSession)
     counts = weighted.groupBy(*FIELD_KEY).agg(
         one_time.alias("_one_time"), F.count("_cell").alias("_rows"), F.count_if(~on_grid).alias("off_grid_rows"),
-        F.count_if(on_grid & F.col("t2m_fahrenheit").isNull()).alias("null_temperatures"), *sums).checkpoint()
+        F.count_if(on_grid & F.col("_empty")).alias("null_temperatures"), *sums).checkpoint()
     counted = count_cells(rows, counts.filter(~F.col("_one_time")))
     found = counts.alias("f").join(counted.alias("c"), same_key(FIELD_KEY, "f", "c"), "left").select(
         "f.*", (F.lit(N_CELLS) - F.coalesce("_cells", "_rows")).alias("missing_cells"),

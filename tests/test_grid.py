@@ -104,6 +104,20 @@ def test_fields_of_one_time_are_read_once(spark):
     assert read.value == 6
 
 
+def test_field_check_hands_on_no_temperatures(spark, sf001, monkeypatch):
+    plans_seen = []
+
+    def seen(df, *_):
+        plans_seen.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return df
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", seen)
+    grid.field_check(Tables(spark, sf001).grid_forecasts)
+    dealt_out = plans_seen[0].split("RepartitionByExpression")[1].splitlines()[1]
+    assert "isnull(t2m_fahrenheit" in dealt_out
+    assert dealt_out.count("t2m_fahrenheit") == 1
+
+
 def test_cells_of_unnamed_fields_and_times(spark):
     """Made up: cells at several times or at none, in fields with and without a whole key."""
     t = dt.datetime(2026, 1, 5)
