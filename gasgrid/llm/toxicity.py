@@ -66,7 +66,9 @@ def features(text: str, known: Hashes) -> np.ndarray:
         pairs = one[:-1] * NEIGHBOURS + one[1:]
         skips = one[:-2] * SKIPPED + one[2:]
     every = np.concatenate([h.ravel(), pairs, skips])
-    return np.unique((every >> np.uint64(44)).astype(np.int32))
+    # np.unique hashes integers before it sorts them, which takes ten times as long for one text.
+    found = np.sort((every >> np.uint64(44)).astype(np.int32))
+    return np.concatenate([found[:1], found[1:][found[1:] != found[:-1]]])
 
 
 def fit_ftrl(samples: list[tuple[np.ndarray, int]]) -> tuple[np.ndarray, float]:

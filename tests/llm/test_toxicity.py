@@ -3,7 +3,9 @@
 import random
 import tracemalloc
 
-from gasgrid.llm.toxicity import Hashes, document_toxicity, held_out, learn, score, without_toxic
+import numpy as np
+
+from gasgrid.llm.toxicity import Hashes, document_toxicity, features, held_out, learn, score, without_toxic
 
 # Made up: neutral and (mildly) insulting words.
 CALM, RUDE = "river garden lamp bread table window paper cloud".split(), "idiot moron stupid trash".split()
@@ -59,6 +61,15 @@ def test_without_labels_nothing_is_toxic(spark, documents, odd_rows):
     assert held_out() is not None
 
 
+def test_features_of_a_text_are_sorted_and_differ():
+    known = Hashes()
+    for text, least in (("", 0), ("...", 0), ("lamp", 5), ("lamp lamp", 6), ("river garden " * 50, 12)):
+        found = features(text, known)
+        assert found.dtype == np.int32 and found.tolist() == sorted(set(found.tolist())) and len(found) >= least
+    once, often = (set(features("river garden " * n, known).tolist()) for n in (2, 50))
+    assert once == often
+
+
 def test_remembered_words_take_little_memory():
     words, known = [f"word{i}" for i in range(20_000)], Hashes()
     tracemalloc.start()
